@@ -58,3 +58,129 @@ def region_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
             .select("datasetKey", "n_records",
                     F.coalesce("n_taxa", F.lit(0)).cast("bigint").alias("n_taxa"),
                     F.coalesce("n_media", F.lit(0)).cast("bigint").alias("n_media")))
+
+
+ROW_ID = ("download", "line_no", "gbifID")
+
+
+def clip_to_boundary(spark: SparkSession, root: str) -> DataFrame:
+    """Each occurrence row paired with every boundary row strictly containing its point."""
+    from occspark.operators.spatial import clip_to_boundary as clip
+    t = Tables(spark, root)
+    pts = t.occurrence.select(*ROW_ID, "decimalLongitude", "decimalLatitude")
+    return clip(pts, t.boundary, how="inner").select("download", "line_no", "boundary_id", "gbifID")
+
+
+def flag_within_region(spark: SparkSession, root: str) -> DataFrame:
+    """Every occurrence row with ``inside``: strictly inside at least one boundary row."""
+    from occspark.operators.spatial import flag_within
+    t = Tables(spark, root)
+    pts = t.occurrence.select(*ROW_ID, "decimalLongitude", "decimalLatitude")
+    return flag_within(pts, t.boundary).select(*ROW_ID, "inside")
+
+
+def select_located(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with usable coordinates inside the loose rectangle around the region."""
+    from occspark.operators.selection import select_located as pick
+    return pick(Tables(spark, root).occurrence).select(*ROW_ID)
+
+
+def select_admin_area(spark: SparkSession, root: str, gid: str = "XN.46_1") -> DataFrame:
+    """Rows tagged with the region's administrative area code."""
+    from occspark.operators.selection import select_admin_area as pick
+    return pick(Tables(spark, root).occurrence, gid).select(*ROW_ID)
+
+
+def select_unlocated(spark: SparkSession, root: str) -> DataFrame:
+    """Rows without coordinates whose state is one of the region's spellings."""
+    from occspark.operators.selection import select_unlocated as pick
+    return pick(Tables(spark, root).occurrence).select(*ROW_ID, "stateProvince")
+
+
+def select_missing_longitude(spark: SparkSession, root: str) -> DataFrame:
+    from occspark.operators.selection import select_missing
+    return select_missing(Tables(spark, root).occurrence, "decimalLongitude").select(*ROW_ID)
+
+
+def select_missing_kingdom(spark: SparkSession, root: str) -> DataFrame:
+    from occspark.operators.selection import select_missing
+    return select_missing(Tables(spark, root).occurrence, "kingdom", include_empty=True).select(*ROW_ID)
+
+
+def clip_occurrences(spark: SparkSession, root: str, stage_root: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Store the filtered core as stage table ``occurrence_filtered``.
+
+    All occurrence columns keep their order, ``via`` is appended, and boolean
+    columns other than ``has*`` become text.  Returns the stored table and the
+    names of the columns turned to text.
+    """
+    t = Tables(spark, root)
+    core, changed = booleans_to_text(filtered_core(t.occurrence, t.boundary))
+    stage_root = stage_root or shared_dir(spark, "stage")
+    return materialize(core, stage_root, "occurrence_filtered"), changed
+
+
+def clip_download_to_region(spark: SparkSession, root: str) -> DataFrame:
+    """Whole regional clip, stored as a stage table; returns its key and repaired columns."""
+    stored, _ = clip_occurrences(spark, root)
+    return stored.select(*ROW_ID, "via", "isInCluster", "repatriated")
+
+
+def restrict_verbatim(spark: SparkSession, root: str, core: DataFrame,
+                      stage_root: str | None = None) -> DataFrame:
+    """Verbatim rows whose record is in the clipped core, stored as ``verbatim_filtered``."""
+    verbatim = Tables(spark, root).verbatim
+    kept = restrict_extension(verbatim, core.select("gbifID"))
+    return materialize(kept, stage_root or shared_dir(spark, "stage"), "verbatim_filtered")
+
+
+def restrict_verbatim_to_region(spark: SparkSession, root: str) -> DataFrame:
+    """Whole verbatim clip: verbatim rows of records that survived the regional clip."""
+    t = Tables(spark, root)
+    core = filtered_core(t.occurrence, t.boundary)
+    return restrict_verbatim(spark, root, core).select("download", "line_no", "gbifID")
+
+
+def reconcile_stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of each clip and analysis stage, in one pass over the filtered core."""
+    t = Tables(spark, root)
+    core = filtered_core(t.occurrence.select(
+        "download", "line_no", "gbifID", "decimalLongitude", "decimalLatitude", "hasCoordinate",
+        "hasGeospatialIssues", "stateProvince", "kingdom", "eventDate"), t.boundary)
+    # stored once: both the counts and the verbatim semi join read it
+    core = materialize(core, shared_dir(spark, "stage"), "occurrence_filtered_counts")
+    animal = F.col("kingdom") == "Animalia"
+    counts = core.agg(
+        F.count_if(F.col("via") == "boundary").alias("clipped"),
+        F.count_if(F.col("via") == "unlocated").alias("unlocated"),
+        F.count(F.lit(1)).alias("filtered"),
+        F.count_if(F.col("decimalLongitude").isNull()).alias("no_longitude"),
+        F.count_if(F.col("kingdom").isNull() | (F.col("kingdom") == "")).alias("no_kingdom"),
+        F.count_if(animal & (F.col("eventDate") < "2000")).alias("before_2000"),
+        F.count_if(animal & (F.col("eventDate") > "2000")).alias("after_2000"))
+    stages = ["clipped", "unlocated", "filtered", "no_longitude", "no_kingdom",
+              "before_2000", "after_2000"]
+    unpivot = "stack({}, {}) AS (stage, n)".format(
+        len(stages), ", ".join(f"'{s}', {s}" for s in stages))
+    verbatim_n = (restrict_extension(t.verbatim.select("gbifID"), core.select("gbifID"))
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .select(F.lit("verbatim_filtered").alias("stage"), "n"))
+    return counts.selectExpr(unpivot).unionByName(verbatim_n)
+
+
+def compare_taxa_before_after_year(spark: SparkSession, root: str, cut: str = "2000",
+                                   kingdom: str = "Animalia") -> DataFrame:
+    """Per name in the filtered core: rows before and after the cut and lost/gained/kept.
+
+    The before and after period tables are stored as stage tables."""
+    t = Tables(spark, root)
+    core = filtered_core(t.occurrence.select(
+        "download", "line_no", "gbifID", "decimalLongitude", "decimalLatitude", "hasCoordinate",
+        "hasGeospatialIssues", "stateProvince", "kingdom", "eventDate", "scientificName"), t.boundary)
+    periods = split_by_period(core, cut, kingdom).select(
+        "download", "line_no", "gbifID", "scientificName", "eventDate", "period")
+    stage_root = shared_dir(spark, "stage")
+    stored = materialize(periods, stage_root, "occurrence_periods", partition_by=["period"])
+    stored.filter(F.col("period") == "before").createOrReplaceTempView("occurrence_before")
+    stored.filter(F.col("period") == "after").createOrReplaceTempView("occurrence_after")
+    return name_status(stored).select("scientificName", "n_before", "n_after", "status")
