@@ -108,3 +108,23 @@ SELECT scientificName, n_before, n_after,
        CASE WHEN n_after = 0 THEN 'lost' WHEN n_before = 0 THEN 'gained' ELSE 'kept' END AS status
 FROM per
 """
+
+SELECT_LOCATED_SQL = """
+SELECT download, line_no, gbifID FROM occurrence
+WHERE hasCoordinate AND NOT hasGeospatialIssues AND decimalLongitude IS NOT NULL
+  AND decimalLatitude IS NOT NULL AND decimalLongitude BETWEEN -73.70 AND -71.30
+  AND decimalLatitude BETWEEN 42.60 AND 45.10
+"""
+
+SELECT_ADMIN_AREA_SQL = "SELECT download, line_no, gbifID FROM occurrence WHERE level1Gid = 'XN.46_1'"
+
+SELECT_UNLOCATED_SQL = """
+SELECT download, line_no, gbifID, stateProvince FROM occurrence
+WHERE NOT hasCoordinate AND stateProvince IN ('Northland', 'NORTHLAND', 'northland', 'Northland (State)')
+"""
+
+SELECT_MISSING_LONGITUDE_SQL = "SELECT download, line_no, gbifID FROM occurrence WHERE decimalLongitude IS NULL"
+
+SELECT_MISSING_KINGDOM_SQL = """
+SELECT download, line_no, gbifID FROM occurrence WHERE kingdom IS NULL OR kingdom = ''
+"""
