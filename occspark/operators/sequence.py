@@ -47,3 +47,14 @@ def number_within_key(df: DataFrame, key_cols: list[str], order_cols: list[str],
            .join(blocks, on=[*key_cols, "_block"], how="inner")
            .withColumn(seq_col, (F.col("_offset") + F.col("_tag") - F.col("_first") + 1).cast("bigint")))
     return out.drop("_tag", "_block", "_first", "_offset")
+
+
+def rank_rows(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
+              partitions: int | None = None) -> DataFrame:
+    """Add a 1-based rank over the whole frame in ``order_cols`` order (ties get distinct ranks).
+
+    Uses the same range-partitioned numbering as :func:`number_within_key`, so
+    no single task ever holds all rows.
+    """
+    keyed = df.withColumn("_all", F.lit(0))
+    return number_within_key(keyed, ["_all"], order_cols, rank_col, partitions).drop("_all")
