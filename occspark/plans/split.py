@@ -22,6 +22,7 @@ from occspark.operators.routing import (datasets_with_media, id_index, orphan_co
                                         orphans, route)
 from occspark.operators.sequence import number_within_key
 from occspark.session import shared_dir
+from occspark.sinks.delimited import path_exists
 from occspark.sinks.split import tsv_line, write_lines, write_split
 from occspark.sources.tables import Tables
 
@@ -66,17 +67,82 @@ class SplitOutput:
     summary: dict
 
 
+# Columns the split keeps per valid row, enough to rebuild every index after an append.
+ROW_TABLE_COLUMNS = [*SPLIT_COLUMNS, "collectionCode", "institutionCode"]
+
+
+def _batch(n: int) -> str:
+    return f"batch={n:05d}"
+
+
 def split_core(spark: SparkSession, occurrence: DataFrame, out: str | None = None) -> SplitOutput:
-    """Run the whole occurrence split into ``out`` (a new shared folder by default)."""
+    """Run the whole occurrence split into ``out`` (a new shared folder by default).
+
+    Writes the quarantine, one occurrence file per dataset, the indexes, a
+    summary report and the row table that later appends continue from.
+    """
     out = out or shared_dir(spark, "split")
     valid, _ = validate_keys(occurrence)
-    write_quarantine(occurrence, f"{out}/occurrence_error")
-    write_split(valid, out, "occurrence", occurrence.columns)
+    write_quarantine(occurrence, f"{out}/occurrence_error/{_batch(0)}")
+    write_split(valid, f"{out}/occurrence/{_batch(0)}", occurrence.columns)
     index = id_index(occurrence)
-    write_index_tables(occurrence, index, out)
+    write_index_tables(occurrence, index, f"{out}/index/{_batch(0)}")
     summary = split_summary(occurrence).first().asDict()
-    _write_report(spark, out, "summary", summary)
-    return SplitOutput(out, numbered_split(valid), index, summary)
+    _write_report(spark, out, f"summary/{_batch(0)}", summary)
+    numbered = number_within_key(valid.select("datasetKey", "gbifID", *ORDER, "collectionCode",
+                                              "institutionCode"), ["datasetKey"], list(ORDER))
+    numbered.select(*ROW_TABLE_COLUMNS).write.mode("errorifexists").parquet(f"{out}/rows/{_batch(0)}")
+    rows = spark.read.parquet(f"{out}/rows").select(*SPLIT_COLUMNS)
+    return SplitOutput(out, rows, index, summary)
+
+
+def append_split(spark: SparkSession, later: DataFrame, later_sidecars: DataFrame | None,
+                 out: str) -> DataFrame:
+    """Append a later download to the split in ``out``; returns all split rows afterwards.
+
+    Rows of downloads the split already holds are skipped, so running the
+    append twice changes nothing.  Positions continue after each dataset's
+    last line, only datasets new to the split get a header, the indexes are
+    rebuilt as a new batch from the row table, existing sidecars are kept and
+    each new download's ``metadata.xml`` is stored as ``metadata.<download>.xml``.
+    """
+    existing = spark.read.parquet(f"{out}/rows")
+    held = existing.select("download").distinct()
+    valid_new = validate_keys(later)[0].join(held, "download", "left_anti")
+    if valid_new.isEmpty():
+        return existing.select(*SPLIT_COLUMNS)
+    batch = (existing.agg(F.max("batch")).first()[0] or 0) + 1
+    base = existing.groupBy("datasetKey").agg(F.max("seq").alias("_base"))
+    new_keys = valid_new.select("datasetKey").distinct().join(base, "datasetKey", "left_anti")
+    write_split(valid_new, f"{out}/occurrence/{_batch(batch)}", later.columns, header_keys=new_keys)
+    write_quarantine(later.join(held, "download", "left_anti"), f"{out}/occurrence_error/{_batch(batch)}")
+    numbered = number_within_key(valid_new.select("datasetKey", "gbifID", *ORDER, "collectionCode",
+                                                  "institutionCode"), ["datasetKey"], list(ORDER))
+    numbered = (numbered.join(F.broadcast(base) if base.count() <= 1_000_000 else base, "datasetKey", "left")
+                .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))))
+    numbered.select(*ROW_TABLE_COLUMNS).write.mode("errorifexists").parquet(f"{out}/rows/{_batch(batch)}")
+    rows = spark.read.parquet(f"{out}/rows")
+    write_index_tables(rows, id_index(rows), f"{out}/index/{_batch(batch)}")
+    if later_sidecars is not None:
+        store_sidecars(spark, later_sidecars, out, batch)
+    return rows.select(*SPLIT_COLUMNS)
+
+
+def store_sidecars(spark: SparkSession, sidecars: DataFrame, out: str, batch: int) -> None:
+    """Add sidecar documents to the split, keeping those already stored.
+
+    A later download's ``metadata.xml`` becomes ``metadata.<download>.xml``;
+    other paths are added only when the split lacks them."""
+    folder = f"{out}/sidecars"
+    renamed = sidecars.withColumn(
+        "path", F.when((F.col("path") == "metadata.xml") & (F.lit(batch) > 0),
+                       F.concat(F.lit("metadata."), F.col("download").cast("string"), F.lit(".xml")))
+        .otherwise(F.col("path")))
+    if path_exists(spark, folder):
+        renamed = renamed.join(spark.read.parquet(folder).select("path"), "path", "left_anti")
+    docs = renamed.groupBy("path").agg(F.min_by(F.struct("download", "datasetKey", "content"), "download").alias("d"))
+    (docs.select("path", "d.download", "d.datasetKey", "d.content")
+     .write.mode("errorifexists").parquet(f"{folder}/{_batch(batch)}"))
 
 
 def split_occurrence_by_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -127,11 +193,11 @@ def split_extension(spark: SparkSession, extension: DataFrame, index: DataFrame,
     """
     if ordered:
         routed = route(extension, index)
-        write_split(routed, out, member, extension.columns, order=ORDER)
+        write_split(routed, f"{out}/{member}", extension.columns, order=ORDER)
     else:
         tagged = extension.withColumn("_n", F.monotonically_increasing_id())
         routed = route(tagged, index)
-        write_split(routed, out, member, extension.columns, order=("_n",))
+        write_split(routed, f"{out}/{member}", extension.columns, order=("_n",))
         routed = routed.drop("_n")
     return routed, orphans(extension, index)
 

@@ -45,6 +45,13 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def header_line(columns: list[str], sep: str) -> str:
     def q(name: str) -> str:
         return '"' + name.replace('"', '""') + '"' if any(ch in name for ch in (sep, '"', "\n", "\r")) else name

@@ -1,8 +1,9 @@
 """Per-dataset split files.
 
-Layout: ``<out>/<member>/datasetKey=<key>/part-NNNNN-*.txt``.  A dataset's
-file is the concatenation of its parts in part-number order; the first line
-of the first part is the single header.  Rows are range-partitioned on
+Layout: ``<out>/<member>/batch=<n>/datasetKey=<key>/part-NNNNN-*.txt``.  A
+dataset's file is the concatenation of its parts in (batch, part-number)
+order; the first line of its first part is the single header.  Later
+downloads are appended as new batches.  Rows are range-partitioned on
 (dataset, header first, input order), so one very large dataset is written by
 many tasks in parallel, and Spark's commit protocol makes a retried task
 leave no partial part behind.
@@ -27,24 +28,27 @@ def tsv_line(columns: list[str]) -> F.Column:
     return F.concat_ws("\t", *[tsv_field(F.col(f"`{c}`")) for c in columns])
 
 
-def with_header_rows(lines: DataFrame, key: str, header: str, order: list[str]) -> DataFrame:
-    """Add one header line per key, ranked before the key's data lines."""
+def with_header_rows(lines: DataFrame, key: str, header: str, order: list[str],
+                     header_keys: DataFrame | None = None) -> DataFrame:
+    """Add one header line per key (or per key of ``header_keys``), ranked before its data lines."""
     data = lines.select(key, F.lit(1).alias("_rank"), *order, "line")
-    heads = (lines.select(key).distinct()
-             .select(key, F.lit(0).alias("_rank"),
-                     *[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in order],
-                     F.lit(header).alias("line")))
+    keys = lines.select(key).distinct() if header_keys is None else header_keys.select(key).distinct()
+    heads = keys.select(key, F.lit(0).alias("_rank"),
+                        *[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in order],
+                        F.lit(header).alias("line"))
     return data.unionByName(heads)
 
 
-def write_split(rows: DataFrame, out: str, member: str, columns: list[str],
+def write_split(rows: DataFrame, path: str, columns: list[str],
                 key: str = "datasetKey", order: tuple[str, ...] = ("download", "line_no"),
-                partitions: int | None = None) -> str:
-    """Write one ``member`` file per dataset with one header line; returns the member folder."""
+                partitions: int | None = None, header_keys: DataFrame | None = None) -> str:
+    """Write the rows of each dataset under ``path/datasetKey=<key>/`` with one header line.
+
+    ``header_keys`` limits headers to those datasets (for appends to an existing split).
+    """
     lines = rows.select(key, *order, tsv_line(columns).alias("line"))
-    ranked = with_header_rows(lines, key, "\t".join(columns), list(order))
+    ranked = with_header_rows(lines, key, "\t".join(columns), list(order), header_keys)
     ordered = sorted_by_key(ranked, [key], ["_rank", *order], partitions)
-    path = f"{out.rstrip('/')}/{member}"
     ordered.select("line", key).write.mode("errorifexists").partitionBy(key).text(path)
     return path
 
