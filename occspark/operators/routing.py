@@ -18,11 +18,18 @@ ORDER = ("download", "line_no")
 def id_index(occurrence: DataFrame, order: tuple[str, ...] = ORDER,
              key: str = "datasetKey", id_col: str = "gbifID") -> DataFrame:
     """(gbifID, datasetKey, n_keys): dataset of the last valid line per id and the number
-    of distinct datasets that claimed the id.  Partial aggregation runs map-side."""
+    of distinct datasets that claimed the id.
+
+    Ids are nearly unique, so a map-side partial aggregate would save little;
+    the narrow rows are shuffled once on the id and both aggregation levels
+    run inside that partitioning.
+    """
     valid = valid_rows(occurrence.select(id_col, key, *order), key)
-    return valid.groupBy(id_col).agg(
-        F.max_by(key, F.struct(*order)).alias(key),
-        F.count_distinct(key).alias("n_keys"))
+    per_pair = (valid.repartition(id_col).groupBy(id_col, key)
+                .agg(F.max(F.struct(*order)).alias("_last")))
+    return per_pair.groupBy(id_col).agg(
+        F.max_by(key, "_last").alias(key),
+        F.count(F.lit(1)).alias("n_keys"))
 
 
 def route(extension: DataFrame, index: DataFrame, id_col: str = "gbifID",
