@@ -221,5 +221,5 @@ def relink_resources(overrides: DataFrame, resources: DataFrame, providers: Data
         "_pub")
     plan = plan.join(prov_guid, "provider_uid", "left")
     return plan.select("uid", "guid", "action", "reason", "provider_uid", "institution_uid", "collection_uid",
-                       (F.col("action") == "update") & F.col("_prov_guid").eqNullSafe(F.col("_pub"))
+                       ((F.col("action") == "update") & F.col("_prov_guid").eqNullSafe(F.col("_pub")))
                        .alias("refresh_provider"))
