@@ -69,3 +69,29 @@ def test_ledger_views(spark):
     assert resumed == {"k1": "failed", "k5": None}
     n = {r["datasetKey"]: r["n_events"] for r in latest_status(ledger, "s").collect()}
     assert n == {"k1": 2, "k2": 2, "k3": 2}
+
+
+def test_relink_resources(spark, resources):
+    # dataset A is published by organization O1; B by O2; D is gone from the registry
+    datasets = spark.createDataFrame([(A, "o1"), (B, "o2")], "key string, publishingOrganizationKey string")
+    providers = spark.createDataFrame(
+        [("dp1", "o1", NOW, NOW), ("dp3", "o1", NOW, NOW), ("dp2", "o2", NOW, NOW), ("dp9", None, NOW, NOW)],
+        "uid string, guid string, dateCreated timestamp, lastUpdated timestamp")
+    overrides = spark.createDataFrame(
+        [("dr1", None, "in1", None), ("dr2", "dp9", None, "co7"), ("dr4", None, None, None),
+         ("dr8", None, None, None)],
+        "uid string, provider_uid string, institution_uid string, collection_uid string")
+    plan = {r["uid"]: r.asDict() for r in
+            cat.relink_resources(overrides, resources, providers, datasets).collect()}
+    assert set(plan) == {"dr1", "dr2", "dr4", "dr8"}
+    # no override: the publisher's lowest-numbered provider, refreshed since it is the publisher
+    assert (plan["dr1"]["action"], plan["dr1"]["provider_uid"], plan["dr1"]["institution_uid"],
+            plan["dr1"]["refresh_provider"]) == ("update", "dp1", "in1", True)
+    # a named provider is linked as is and not overwritten with another publisher's details
+    assert (plan["dr2"]["action"], plan["dr2"]["provider_uid"], plan["dr2"]["collection_uid"],
+            plan["dr2"]["refresh_provider"]) == ("update", "dp9", "co7", False)
+    assert (plan["dr4"]["action"], plan["dr4"]["reason"]) == ("skip", "unknown_dataset")
+    assert (plan["dr8"]["action"], plan["dr8"]["reason"]) == ("skip", "unknown_resource")
+    assert [f.name for f in cat.relink_resources(overrides, resources, providers, datasets).schema] == [
+        "uid", "guid", "action", "reason", "provider_uid", "institution_uid", "collection_uid",
+        "refresh_provider"]
