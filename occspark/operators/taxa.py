@@ -8,7 +8,7 @@ and null are in neither period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from occspark.functions.names import canonical_parts
@@ -91,22 +91,27 @@ def distinct_taxa(df: DataFrame, order: tuple[str, ...] = ("download", "line_no"
     return first.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
+def canonical_columns(df: DataFrame, name: str = "scientificName", rank: str = "taxonRank",
+                      author: str = "scientificNameAuthorship") -> list[Column]:
+    """The columns of :func:`canonicalize_names` as expressions over ``df``, in output order."""
+    canonical, parsed = canonical_parts(F.col(name), F.col(rank))
+    existing = F.col(author) if author in df.columns else F.lit(None).cast("string")
+    filled = F.coalesce(F.nullif(existing, F.lit("")), parsed)
+    cols = [canonical.alias(name) if c == name else
+            filled.alias(author) if c == author else F.col(f"`{c}`")
+            for c in df.columns]
+    if author not in df.columns:
+        cols.append(filled.alias(author))
+    return cols
+
+
 def canonicalize_names(df: DataFrame, name: str = "scientificName", rank: str = "taxonRank",
                        author: str = "scientificNameAuthorship") -> DataFrame:
     """Replace ``name`` with its canonical form; fill ``author`` only where null or empty.
 
     The authorship column is appended when the input lacks it.
     """
-    canonical, parsed = canonical_parts(F.col(name), F.col(rank))
-    existing = F.col(author) if author in df.columns else F.lit(None).cast("string")
-    filled = F.coalesce(F.nullif(existing, F.lit("")), parsed)
-    out = df.withColumn("_canonical", canonical).withColumn("_author", filled)
-    cols = [F.col("_canonical").alias(name) if c == name else
-            F.col("_author").alias(author) if c == author else F.col(f"`{c}`")
-            for c in df.columns]
-    if author not in df.columns:
-        cols.append(F.col("_author").alias(author))
-    return out.select(*cols)
+    return df.select(*canonical_columns(df, name, rank, author))
 
 
 def taxon_checklist(df: DataFrame, key: str = "datasetKey", taxon: str = "taxonKey",

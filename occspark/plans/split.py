@@ -41,8 +41,7 @@ def write_quarantine(occurrence: DataFrame, path: str) -> str:
     rejected = quarantine(occurrence)
     cols = occurrence.columns
     line = F.concat_ws("\t", tsv_line(cols), F.col("quote_count").cast("string"))
-    return write_lines(rejected.select(*ORDER, line.alias("line")), path, list(ORDER),
-                       header="\t".join([*cols, "quote_count"]))
+    return write_lines(rejected, path, list(ORDER), header="\t".join([*cols, "quote_count"]), line=line)
 
 
 def write_index_tables(occurrence: DataFrame, index: DataFrame, out: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occspark.functions.names import canonical_parts
@@ -12,9 +12,9 @@ from occspark.functions.text import quote_nonnumeric
 from occspark.operators.quality import valid_rows
 from occspark.operators.repair import booleans_to_text as bools_to_text
 from occspark.operators.selection import preview
-from occspark.operators.taxa import (TAXON_COLUMNS, approx_distinct_taxa, canonicalize_names,
-                                     distinct_taxa, split_by_period, taxa_only_in,
-                                     taxon_checklist, taxon_turnover)
+from occspark.operators.taxa import (TAXON_COLUMNS, approx_distinct_taxa, canonical_columns,
+                                     canonicalize_names, distinct_taxa, split_by_period,
+                                     taxa_only_in, taxon_checklist, taxon_turnover)
 from occspark.session import shared_dir
 from occspark.sinks.delimited import export_delimited, write_small_file
 from occspark.sinks.split import write_lines
@@ -54,9 +54,15 @@ def dataset_taxon_checklist(spark: SparkSession, root: str) -> DataFrame:
     return taxon_checklist(occ)
 
 
+def quoted_line(df: DataFrame, fields: list[str]) -> Column:
+    """The fields of ``df`` joined by one tab, non-numeric values quoted, null as empty."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return F.concat_ws("\t", *[quote_nonnumeric(F.col(f"`{c}`"), types[c]) for c in fields])
+
+
 def quoted_lines(df: DataFrame, fields: list[str]) -> DataFrame:
-    """``line``: the fields joined by one tab, non-numeric values quoted, null as empty."""
-    return df.withColumn("line", F.concat_ws("\t", *[quote_nonnumeric(F.col(f"`{c}`")) for c in fields]))
+    """``df`` with ``line``: its fields rendered by :func:`quoted_line`."""
+    return df.withColumn("line", quoted_line(df, fields))
 
 
 # Fields of the quoted name export, in output order.
@@ -66,10 +72,9 @@ QUOTED_EXPORT_FIELDS = ["gbifID", "scientificName", "scientificNameAuthorship",
 def export_quote_nonnumeric(spark: SparkSession, root: str) -> DataFrame:
     """Render and write rows as tab-separated lines with non-numeric values quoted."""
     occ = Tables(spark, root).occurrence.select("download", "line_no", *QUOTED_EXPORT_FIELDS)
-    lines = quoted_lines(occ, QUOTED_EXPORT_FIELDS).select("download", "line_no", "line")
-    write_lines(lines, f"{shared_dir(spark, 'export')}/quoted", ["download", "line_no"],
-                header="\t".join(QUOTED_EXPORT_FIELDS))
-    return lines
+    write_lines(occ, f"{shared_dir(spark, 'export')}/quoted", ["download", "line_no"],
+                header="\t".join(QUOTED_EXPORT_FIELDS), line=quoted_line(occ, QUOTED_EXPORT_FIELDS))
+    return quoted_lines(occ, QUOTED_EXPORT_FIELDS).select("download", "line_no", "line")
 
 
 def canonicalize_scientific_names(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +84,12 @@ def canonicalize_scientific_names(spark: SparkSession, root: str) -> DataFrame:
     occ = Tables(spark, root).occurrence
     named = canonicalize_names(occ)
     out = shared_dir(spark, "names")
-    lines = quoted_lines(named, named.columns).select("download", "line_no", "line")
-    write_lines(lines, f"{out}/occurrence", ["download", "line_no"], header="\t".join(named.columns))
+    # rendered from the input columns after the sort, so names are parsed once per written row
+    types = {f.name: f.dataType for f in named.schema.fields}
+    rendered = F.concat_ws("\t", *[quote_nonnumeric(c, types[n])
+                                   for c, n in zip(canonical_columns(occ), named.columns)])
+    write_lines(occ, f"{out}/occurrence", ["download", "line_no"], header="\t".join(named.columns),
+                line=rendered)
     canonical, _ = canonical_parts(F.col("scientificName"), F.col("taxonRank"))
     report = occ.agg(F.count(F.lit(1)).alias("rows_read"),
                      F.count_if(~canonical.eqNullSafe(F.col("scientificName"))).alias("names_changed")

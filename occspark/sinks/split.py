@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from occspark.functions.text import tsv_field
@@ -28,43 +28,44 @@ def tsv_line(columns: list[str]) -> F.Column:
     return F.concat_ws("\t", *[tsv_field(F.col(f"`{c}`")) for c in columns])
 
 
-def with_header_rows(lines: DataFrame, key: str, header: str, order: list[str],
-                     header_keys: DataFrame | None = None) -> DataFrame:
-    """Add one header line per key (or per key of ``header_keys``), ranked before its data lines."""
-    data = lines.select(key, F.lit(1).alias("_rank"), *order, "line")
-    keys = lines.select(key).distinct() if header_keys is None else header_keys.select(key).distinct()
-    heads = keys.select(key, F.lit(0).alias("_rank"),
-                        *[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in order],
-                        F.lit(header).alias("line"))
-    return data.unionByName(heads)
-
-
 def write_split(rows: DataFrame, path: str, columns: list[str],
                 key: str = "datasetKey", order: tuple[str, ...] = ("download", "line_no"),
                 partitions: int | None = None, header_keys: DataFrame | None = None) -> str:
     """Write the rows of each dataset under ``path/datasetKey=<key>/`` with one header line.
 
-    ``header_keys`` limits headers to those datasets (for appends to an existing split).
+    Rows are partitioned and sorted on their typed columns and rendered to
+    text only afterwards, so the range partitioner's sampling pass never
+    renders a line.  ``header_keys`` limits headers to those datasets (for
+    appends to an existing split).
     """
-    lines = rows.select(key, *order, tsv_line(columns).alias("line"))
-    ranked = with_header_rows(lines, key, "\t".join(columns), list(order), header_keys)
+    needed = list(dict.fromkeys([key, *order, *columns]))
+    data = rows.select(*[F.col(f"`{c}`") for c in needed]).withColumn("_rank", F.lit(1))
+    keys = rows.select(key).distinct() if header_keys is None else header_keys.select(key).distinct()
+    heads = keys.select(key, F.lit(0).alias("_rank"))
+    ranked = data.unionByName(heads, allowMissingColumns=True)
     ordered = sorted_by_key(ranked, [key], ["_rank", *order], partitions)
-    ordered.select("line", key).write.mode("errorifexists").partitionBy(key).text(path)
+    line = F.when(F.col("_rank") == 0, F.lit("\t".join(columns))).otherwise(tsv_line(columns))
+    ordered.select(line.alias("line"), key).write.mode("errorifexists").partitionBy(key).text(path)
     return path
 
 
-def write_lines(lines: DataFrame, path: str, order: list[str], header: str | None = None,
-                partitions: int | None = None) -> str:
-    """Write a ``line`` column in ``order`` as ordered text parts, header first if given."""
-    body = lines.select(F.lit(1).alias("_rank"), *order, "line")
+def write_lines(rows: DataFrame, path: str, order: list[str], header: str | None = None,
+                partitions: int | None = None, line: Column | None = None) -> str:
+    """Write one text line per row in ``order`` as ordered text parts, header first if given.
+
+    ``line`` renders a row and is evaluated after the sort, so the range
+    partitioner's sampling pass never renders text; without it the frame's
+    ``line`` column is written.
+    """
+    render = F.col("line") if line is None else line
+    body = rows.withColumn("_rank", F.lit(1))
     if header is not None:
-        head = lines.sparkSession.createDataFrame([(0, header)], "_rank int, line string")
-        for c in order:
-            head = head.withColumn(c, F.lit(None).cast(lines.schema[c].dataType))
-        body = body.unionByName(head.select(*body.columns))
-    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        head = rows.sparkSession.createDataFrame([(0,)], "_rank int")
+        body = body.unionByName(head, allowMissingColumns=True)
+        render = F.when(F.col("_rank") == 0, F.lit(header)).otherwise(render)
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = body.repartitionByRange(n, "_rank", *order).sortWithinPartitions("_rank", *order)
-    ordered.select("line").write.mode("errorifexists").text(path)
+    ordered.select(render.alias("line")).write.mode("errorifexists").text(path)
     return path
 
 
