@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from occspark.sources.schemas import SCHEMAS
+
 TABLES = ("occurrence", "verbatim", "multimedia", "dataset", "organization",
           "installation", "catalog_resource", "catalog_provider", "sync_ledger",
           "sidecar", "boundary", "download")
@@ -14,8 +16,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` from folder ``root`` (``<root>/<name>.parquet``).
+
+    The core and extension tables are read with their declared schema."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 class Tables:

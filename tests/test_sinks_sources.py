@@ -134,3 +134,13 @@ def test_read_index_splits_at_last_colon(spark):
     path = _write("x:y:" + K1 + "|" + K2 + "\nBirds, wet:" + K2 + "\n", "codes.txt")
     got = {r["code"]: r["datasetKeys"] for r in read_index(spark, path, "code").collect()}
     assert got == {"x:y": [K1, K2], "Birds, wet": [K2]}
+
+
+def test_declared_schemas_match_the_tables(spark, data_dir):
+    from occspark.sources.schemas import SCHEMAS
+    from occspark.sources.tables import Tables
+    for sf in ("sf0.001", "sf0.01"):
+        root = os.path.join(data_dir, sf)
+        for name in SCHEMAS:
+            declared = getattr(Tables(spark, root), name)
+            assert declared.schema == spark.read.parquet(f"{root}/{name}.parquet").schema, (sf, name)
