@@ -131,3 +131,15 @@ def test_numbering_matches_brute_force(spark, partitions):
 def test_rank_rows(spark):
     df = spark.createDataFrame([("c",), ("a",), ("b",)], "g string")
     assert sorted((r["g"], r["rank"]) for r in rank_rows(df, ["g"]).collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_merge_parts_keeps_every_row_and_aligns_by_name(spark):
+    from occspark.operators.merge import merge_parts
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "gbifID bigint, type string")
+    b = spark.createDataFrame([("y", 2), (None, 3)], "type string, gbifID bigint")
+    merged = merge_parts([a, b])
+    assert merged.columns == ["gbifID", "type"]
+    assert sorted(merged.collect(), key=lambda r: (r[0], r[1] or "")) == [(1, "x"), (1, "x"), (2, "y"), (3, None)]
+    bad = spark.createDataFrame([(1,)], "gbifID bigint")
+    with pytest.raises(ValueError):
+        merge_parts([a, bad])
