@@ -1,5 +1,7 @@
 """Physical plans: pushed-down scans, broadcast of bounded sides, no Python in relational work."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from occspark.operators.quality import valid_rows
@@ -32,3 +34,32 @@ def test_id_index_is_one_shuffle_on_the_id(spark, sf001):
 def test_validation_stays_in_the_jvm(spark, sf001):
     plan = _plan(valid_rows(Tables(spark, sf001).occurrence).select("datasetKey"))
     assert "Python" not in plan and "RLIKE" in plan
+
+
+def test_packaged_archives_hold_each_dataset_in_input_order(spark, data_dir):
+    import zipfile
+
+    from occspark.operators.quality import valid_rows
+    from occspark.plans.archive import archive_members
+    from occspark.session import shared_dir
+    from occspark.sinks.package import package
+    from occspark.sinks.split import tsv_line
+    from occspark.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    work = shared_dir(spark, "test")
+    manifest = package(archive_members(t), f"{work}/archives", work, "zip", partitions=4,
+                       block_lines=50).collect()
+    occ = t.occurrence
+    expected = {}
+    for r in valid_rows(occ).select("datasetKey", "download", "line_no",
+                                    tsv_line(occ.columns).alias("line")).collect():
+        expected.setdefault(r["datasetKey"], []).append(((r["download"], r["line_no"]), r["line"]))
+    archives = {r["datasetKey"]: r["archive"].removeprefix("file:") for r in manifest}
+    assert set(archives) == set(expected)
+    header = "\t".join(occ.columns)
+    for key, rows in expected.items():
+        with zipfile.ZipFile(archives[key]) as z:
+            assert z.testzip() is None
+            text = z.read("occurrence.txt").decode("utf-8")
+        assert text == header + "\n" + "".join(line + "\n" for _, line in sorted(rows))

@@ -69,9 +69,9 @@ def test_archives_unpack_to_members(spark):
         members.append((key, 2, "multimedia.txt", 1, None, None, b"", 0))
         members.append((key, 5, "meta.xml", 1, None, None, b"<meta/>", None))
     df = spark.createDataFrame(members, MEMBER_SCHEMA)
-    for fmt in ("zip", "tgz"):
+    for fmt, block in (("zip", 200_000), ("tgz", 200_000), ("zip", 7), ("tgz", 7)):
         work = shared_dir(spark, "test")
-        manifest = package(df, f"{work}/archives", work, fmt, partitions=4).collect()
+        manifest = package(df, f"{work}/archives", work, fmt, partitions=4, block_lines=block).collect()
         assert {(r["datasetKey"], r["n_rows"]) for r in manifest if r["member"].endswith("occurrence.txt")} == \
             {(K1, 50), (K2, 3)}
         for key, n in ((K1, 50), (K2, 3)):
