@@ -45,17 +45,19 @@ def region_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     occ = valid_rows(t.occurrence.select("datasetKey", "gbifID", "taxonKey",
                                          "decimalLongitude", "decimalLatitude"))
     region = locate(occ, t.boundary, out="_ids", keep_all=False).filter(F.size("_ids") > 0)
-    region = region.select("datasetKey", "gbifID", "taxonKey")
-    records = region.groupBy("datasetKey").agg(F.count(F.lit(1)).alias("n_records"))
-    # distinct taxa as two aggregations: pairs first (spread over all tasks), then a count per dataset
-    taxa = (region.filter(F.col("taxonKey").isNotNull()).select("datasetKey", "taxonKey").distinct()
+    # One shuffle of the region rows; every figure below reads that exchange, so the
+    # occurrence scan and the boundary test run once.
+    triples = (region.groupBy("datasetKey", "gbifID", "taxonKey")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    records = triples.groupBy("datasetKey").agg(F.sum("_n").alias("n_records"))
+    taxa = (triples.filter(F.col("taxonKey").isNotNull()).select("datasetKey", "taxonKey").distinct()
             .groupBy("datasetKey").agg(F.count(F.lit(1)).alias("n_taxa")))
     media_per_id = t.multimedia.groupBy("gbifID").agg(F.count(F.lit(1)).alias("_m"))
-    media = (region.select("datasetKey", "gbifID").distinct()
+    media = (triples.select("datasetKey", "gbifID").distinct()
              .join(media_per_id, on="gbifID", how="inner")
              .groupBy("datasetKey").agg(F.sum("_m").alias("n_media")))
     return (records.join(taxa, "datasetKey", "left").join(media, "datasetKey", "left")
-            .select("datasetKey", "n_records",
+            .select("datasetKey", F.col("n_records").cast("bigint").alias("n_records"),
                     F.coalesce("n_taxa", F.lit(0)).cast("bigint").alias("n_taxa"),
                     F.coalesce("n_media", F.lit(0)).cast("bigint").alias("n_media")))
 
