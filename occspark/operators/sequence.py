@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from occspark.session import shared_dir
+
 # Blocks (key, partition) beyond this count are joined by shuffle instead of broadcast.
 BROADCAST_BLOCKS = 1_000_000
 
@@ -31,11 +33,16 @@ def number_within_key(df: DataFrame, key_cols: list[str], order_cols: list[str],
     """Add ``seq``: the 1-based position of each row within its key, in ``order_cols`` order.
 
     Ties in ``order_cols`` get distinct consecutive positions.  The tagged rows
-    are checkpointed to the session's shared checkpoint folder so that both
-    passes see the same tags, also after a lost executor.
+    are written once as a table in the session's shared checkpoint folder and
+    read back, so both passes see the same tags, also after a lost executor.
+    (A reliable ``checkpoint()`` would compute the sorted rows twice: once for
+    the action and once to write the checkpoint files.)
     """
     base = sorted_input if sorted_input is not None else sorted_by_key(df, key_cols, order_cols, partitions)
-    tagged = base.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark, 'positions')}/tagged"
+    base.withColumn("_tag", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
     block = F.shiftright(F.col("_tag"), 33)
     blocks = (tagged.groupBy(*key_cols, block.alias("_block"))
               .agg(F.min("_tag").alias("_first"), F.count(F.lit(1)).alias("_n")))
