@@ -12,9 +12,9 @@ from occspark.functions.text import quote_nonnumeric
 from occspark.operators.quality import valid_rows
 from occspark.operators.repair import booleans_to_text as bools_to_text
 from occspark.operators.selection import preview
-from occspark.operators.taxa import (TAXON_COLUMNS, approx_distinct_taxa, canonical_columns,
-                                     canonicalize_names, distinct_taxa, split_by_period,
-                                     taxa_only_in, taxon_checklist, taxon_turnover)
+from occspark.operators.taxa import (TAXON_COLUMNS, approx_distinct_taxa, canonicalize_names,
+                                     distinct_taxa, split_by_period, taxa_only_in,
+                                     taxon_checklist, taxon_turnover)
 from occspark.session import shared_dir
 from occspark.sinks.delimited import export_delimited, write_small_file
 from occspark.sinks.split import write_lines
@@ -84,12 +84,9 @@ def canonicalize_scientific_names(spark: SparkSession, root: str) -> DataFrame:
     occ = Tables(spark, root).occurrence
     named = canonicalize_names(occ)
     out = shared_dir(spark, "names")
-    # rendered from the input columns after the sort, so names are parsed once per written row
-    types = {f.name: f.dataType for f in named.schema.fields}
-    rendered = F.concat_ws("\t", *[quote_nonnumeric(c, types[n])
-                                   for c, n in zip(canonical_columns(occ), named.columns)])
+    # names are parsed after the sort, in their own projection, once per written row
     write_lines(occ, f"{out}/occurrence", ["download", "line_no"], header="\t".join(named.columns),
-                line=rendered)
+                line=quoted_line(named, named.columns), prepare=canonicalize_names)
     canonical, _ = canonical_parts(F.col("scientificName"), F.col("taxonRank"))
     report = occ.agg(F.count(F.lit(1)).alias("rows_read"),
                      F.count_if(~canonical.eqNullSafe(F.col("scientificName"))).alias("names_changed")

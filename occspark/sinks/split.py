@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,14 @@ def write_split(rows: DataFrame, path: str, columns: list[str],
 
 
 def write_lines(rows: DataFrame, path: str, order: list[str], header: str | None = None,
-                partitions: int | None = None, line: Column | None = None) -> str:
+                partitions: int | None = None, line: Column | None = None,
+                prepare: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Write one text line per row in ``order`` as ordered text parts, header first if given.
 
     ``line`` renders a row and is evaluated after the sort, so the range
     partitioner's sampling pass never renders text; without it the frame's
-    ``line`` column is written.
+    ``line`` column is written.  ``prepare`` transforms the sorted rows first
+    (keeping every column it is given); ``line`` then refers to its output.
     """
     render = F.col("line") if line is None else line
     body = rows.withColumn("_rank", F.lit(1))
@@ -65,6 +68,8 @@ def write_lines(rows: DataFrame, path: str, order: list[str], header: str | None
         render = F.when(F.col("_rank") == 0, F.lit(header)).otherwise(render)
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = body.repartitionByRange(n, "_rank", *order).sortWithinPartitions("_rank", *order)
+    if prepare is not None:
+        ordered = prepare(ordered)
     ordered.select(render.alias("line")).write.mode("errorifexists").text(path)
     return path
 
