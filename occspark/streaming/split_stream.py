@@ -25,6 +25,8 @@ from occspark.streaming.commits import commit, committed, is_committed, new_batc
 from occspark.sinks.split import tsv_line, write_lines, write_split
 
 ORDER = ["download", "line_no"]
+# Per-dataset position tables up to this many rows are broadcast; larger ones are shuffled.
+BROADCAST_COUNTS = 1_000_000
 
 
 def _process_batch(out: str, columns: list[str]):
@@ -36,9 +38,8 @@ def _process_batch(out: str, columns: list[str]):
         folder = new_batch_folder(out, batch_id)
         valid, _ = validate_keys(batch)
         rejects = quarantine(batch)
-        write_lines(rejects.select(*ORDER, F.concat_ws("\t", tsv_line(columns),
-                                                       F.col("quote_count").cast("string")).alias("line")),
-                    f"{folder}/occurrence_error", ORDER)
+        write_lines(rejects, f"{folder}/occurrence_error", ORDER,
+                    line=F.concat_ws("\t", tsv_line(columns), F.col("quote_count").cast("string")))
         if done:
             counts = spark.read.parquet(f"{done[-1][1]}/counts")
         else:
@@ -46,7 +47,10 @@ def _process_batch(out: str, columns: list[str]):
         new_keys = valid.select("datasetKey").distinct().join(counts, "datasetKey", "left_anti")
         write_split(valid, f"{folder}/occurrence", columns, header_keys=new_keys)
         numbered = number_within_key(valid.select("datasetKey", "gbifID", *ORDER), ["datasetKey"], ORDER)
-        numbered = (numbered.join(F.broadcast(counts.withColumnRenamed("n", "_base")), "datasetKey", "left")
+        base = counts.withColumnRenamed("n", "_base")
+        # one row per dataset seen so far: broadcast only while that stays small
+        base = F.broadcast(base) if base.count() <= BROADCAST_COUNTS else base
+        numbered = (numbered.join(base, "datasetKey", "left")
                     .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))).drop("_base"))
         numbered.write.parquet(f"{folder}/rows")
         stored = spark.read.parquet(f"{folder}/rows")
