@@ -206,9 +206,10 @@ def split_verbatim_by_dataset(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = shared_dir(spark, "split")
     routed, lost = split_extension(spark, t.verbatim, id_index(t.occurrence), out, "verbatim", True)
-    n_orphans = lost.count()
-    _write_report(spark, out, "verbatim_orphan_count", {"n_orphans": n_orphans})
+    # written once, then counted from the written table rather than joined again
     lost.write.mode("errorifexists").parquet(f"{out}/verbatim_orphans")
+    n_orphans = spark.read.parquet(f"{out}/verbatim_orphans").count()
+    _write_report(spark, out, "verbatim_orphan_count", {"n_orphans": n_orphans})
     rows = routed.select("datasetKey", "gbifID", *ORDER)
     return number_within_key(rows, ["datasetKey"], list(ORDER)).select(*SPLIT_COLUMNS)
 
