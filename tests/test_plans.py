@@ -63,3 +63,12 @@ def test_packaged_archives_hold_each_dataset_in_input_order(spark, data_dir):
             assert z.testzip() is None
             text = z.read("occurrence.txt").decode("utf-8")
         assert text == header + "\n" + "".join(line + "\n" for _, line in sorted(rows))
+
+
+def test_region_summary_reuses_one_exchange_of_region_rows(spark, sf001):
+    from occspark.plans.region import region_dataset_summary
+    df = region_dataset_summary(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "isFinalPlan=true" in plan
+    assert plan.count("ReusedExchange") >= 2
