@@ -105,6 +105,21 @@ class Words:
         return span_hashes(self._sums, self.start, end)
 
 
+def shingles(words: Words, texts: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and a 64-bit hash of every run of ``size`` words; a shorter text is one shingle of all its words."""
+    hashes, count = words.hashes(), np.bincount(words.doc, minlength=texts)
+    first = np.cumsum(count) - count
+    docs, found = [], []
+    for n in range(1, size + 1):
+        start = first[count == n] if n < size else np.flatnonzero(words.doc[:len(hashes) - n + 1] == words.doc[n - 1:]) if len(hashes) >= n else first[:0]
+        total = np.full(len(start), n, np.uint64)
+        for j in range(n):
+            total = total * _BASE + hashes[start + j]
+        docs.append(words.doc[start])
+        found.append(mixed(total))
+    return np.concatenate(docs), np.concatenate(found)
+
+
 def per_text(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Sum ``values`` (one for each byte) over each text."""
     sums = np.zeros(len(values) + 1, np.float64)
