@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occspark.llm import quality
+from occspark.llm import decontamination, lines, packing, quality, simhash
 from occspark.llm.tables import read_table, stored
 
 
@@ -15,8 +15,36 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).where(F.col("predicted") == 1).select(docs.columns)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take repeated lines out of the texts; no document is dropped."""
+    cleaned = lines.remove_repeated_lines(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near-duplicates keep the document with the smallest id."""
+    groups = simhash.near_duplicates(docs)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that contain benchmark items."""
+    found = decontamination.with_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("items") == 0).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenize what is left and lay it out in training sequences."""
+    return packing.pack_documents(docs)
+
+
 STAGES = [
     ("quality classifier", keep_good),
+    ("line dedup", drop_repeated_lines),
+    ("near-duplicate removal", keep_one_of_each_group),
+    ("benchmark decontamination", drop_benchmark_text),
+    ("packing", pack_sequences),
 ]
 
 
