@@ -105,6 +105,8 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEA
         graph.edges[own] = chosen = robust_prune(vectors, node, far, degree)
         # Link back; a node that gets too many edges is pruned again.
         source, target = np.repeat(own, degree)[chosen.ravel() >= 0], chosen[chosen >= 0]
+        if not len(target):
+            continue
         by = np.argsort(target, kind="stable")
         source, target = source[by], target[by]
         ends, first, count = np.unique(target, return_index=True, return_counts=True)
@@ -162,7 +164,7 @@ def search_graph(graph: Graph, queries: np.ndarray, beam: int = SEARCH_BEAM) ->
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """Rows with a vector of finite numbers that are not all zero."""
-    return vectors.where(F.col("embedding").isNotNull() & F.exists("embedding", lambda x: x != 0)
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.exists("embedding", lambda x: x != 0)
                          & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
 
 

@@ -45,7 +45,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def _powers(n: int, base: np.uint64, kept: dict = {}) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2**64; kept for the next batch."""
-    if len(kept.get(base, ())) < n:
+    if base not in kept or len(kept[base]) < n:
         table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         table[0] = 1
         kept[base] = np.multiply.accumulate(table)
