@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from occspark.session import shared_dir
-from occspark.sinks.delimited import export_delimited, read_delimited
+from occspark.sinks.delimited import export_delimited, load_delimited
 from occspark.sources.tables import Tables
 
 
@@ -15,6 +15,6 @@ def export_verbatim_delimited(spark: SparkSession, root: str) -> DataFrame:
     verbatim = Tables(spark, root).verbatim
     path = f"{shared_dir(spark, 'export')}/verbatim"
     export_delimited(verbatim, path, "\t", order=["download", "line_no"])
-    back = read_delimited(spark, path, verbatim.schema, "\t")
+    back = load_delimited(spark, path, verbatim.schema, "\t")
     return back.select("download", "line_no", "gbifID", "decimalLatitude", "decimalLongitude",
                        "occurrenceRemarks")

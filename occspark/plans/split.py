@@ -22,7 +22,7 @@ from occspark.operators.routing import (datasets_with_media, id_index, orphan_co
                                         orphans, route)
 from occspark.operators.sequence import number_within_key
 from occspark.session import shared_dir
-from occspark.sinks.delimited import path_exists
+from occspark.sinks.files import path_exists
 from occspark.sinks.split import tsv_line, write_lines, write_split
 from occspark.sources.tables import Tables
 

@@ -16,7 +16,8 @@ from occspark.operators.taxa import (TAXON_COLUMNS, approx_distinct_taxa, canoni
                                      distinct_taxa, split_by_period, taxa_only_in,
                                      taxon_checklist, taxon_turnover)
 from occspark.session import shared_dir
-from occspark.sinks.delimited import export_delimited, write_small_file
+from occspark.sinks.delimited import export_delimited
+from occspark.sinks.files import write_small_file
 from occspark.sinks.split import write_lines
 from occspark.sources.tables import Tables
 

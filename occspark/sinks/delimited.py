@@ -1,9 +1,7 @@
-"""Delimited text exports that keep null, empty, quotes, tabs and padding apart.
+"""Delimited text exports that keep null, empty, quotes, tabs, line breaks and padding apart.
 
-Files are written in parallel as ordered ``part-*`` files with the header in
-``_header`` beside them; the header followed by the parts in name order is
-the whole file.  Spark's readers skip names starting with '_', so a folder
-reads back as data rows only.
+Files are written in parallel as ordered ``part-*`` files; the first part begins
+with the only header line, so the parts in name order are the whole file.
 
 Quoting follows the database export format: null is an empty field, the
 empty string is ``""``, and a value holding the separator, a quote or a line
@@ -13,82 +11,75 @@ kept.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Reader sentinel for null: with it, an unquoted empty field reads as null and "" as ''.
-NULL_SENTINEL = "\u0000"
-
-
-def _write_options(sep: str) -> dict:
-    return {"sep": sep, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-            "encoding": "UTF-8", "lineSep": "\n", "header": False}
-
-
-def _read_options(sep: str) -> dict:
-    return {"sep": sep, "quote": '"', "escape": '"', "nullValue": NULL_SENTINEL,
-            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-            "encoding": "UTF-8", "multiLine": True, "header": False, "mode": "FAILFAST"}
+from occspark.sinks.files import data_files
+from occspark.sinks.split import write_lines
 
+# Microseconds and the zone are kept, which the default format drops.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file through Hadoop's file system API (any shared store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.create(hpath, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _options(sep: str) -> dict:
+    return {"sep": sep, "quote": '"', "escape": '"', "timestampFormat": TIMESTAMP_FORMAT, "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def header_line(columns: list[str], sep: str) -> str:
-    def q(name: str) -> str:
+    def quoted(name: str) -> str:
         return '"' + name.replace('"', '""') + '"' if any(ch in name for ch in (sep, '"', "\n", "\r")) else name
-    return sep.join(q(c) for c in columns) + "\n"
+    return sep.join(quoted(c) for c in columns)
 
 
-def export_delimited(df: DataFrame, path: str, sep: str = "\t",
-                     order: list[str] | None = None, partitions: int | None = None) -> str:
-    """Write ``df`` as UTF-8 delimited text: ``_header`` plus ordered parts.
+def delimited_line(df: DataFrame, sep: str) -> F.Column:
+    """One row of ``df`` as delimited text."""
+    fields = []
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        kind = field.dataType.typeName()
+        text = F.date_format(column, TIMESTAMP_FORMAT) if kind == "timestamp" else column.cast("string")
+        if kind in ("string", "char", "varchar"):
+            special = text.contains(sep) | text.contains('"') | text.contains("\n") | text.contains("\r") | (text == "")
+            text = F.when(special, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+        fields.append(F.coalesce(text, F.lit("")))
+    return F.concat_ws(sep, *fields)
 
-    With ``order`` the rows are range-partitioned and sorted on it, so the
-    parts in name order are in that order.
-    """
-    out = df
-    if order:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    out.write.mode("errorifexists").options(**_write_options(sep)).csv(path)
-    write_small_file(df.sparkSession, f"{path.rstrip('/')}/_header", header_line(df.columns, sep))
-    return path
 
+def export_delimited(df: DataFrame, path: str, sep: str = "\t", order: list[str] | None = None,
+                     partitions: int | None = None) -> str:
+    """Write ``df`` as UTF-8 delimited text in ``order`` (by default that of its first column)."""
+    return write_lines(df, path, order or df.columns[:1], header=header_line(df.columns, sep), partitions=partitions,
+                       line=delimited_line(df, sep))
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t",
-                   has_header: bool = False) -> DataFrame:
-    """Read text written by :func:`export_delimited` (or any file with the same rules)."""
-    opts = _read_options(sep)
-    opts["header"] = has_header
-    return spark.read.schema(schema).options(**opts).csv(path)
 
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t",
+                   has_header: bool = True, corrupt: str | None = None) -> list[DataFrame]:
+    """Read files written by :func:`export_delimited`, or any by the same rules, as one frame a scan.
 
-def import_force_null(spark: SparkSession, path: str, like: StructType, columns: list[str],
-                      sep: str = ",") -> DataFrame:
-    """Load a quoted delimited file (with a header line) using another table's schema.
-
-    An unquoted empty field is null; ``""`` is null in the listed columns and
-    the empty string elsewhere.
+    Only the first file in name order has a header, so it is a scan of its own.
+    Malformed records fail the read unless ``corrupt`` names a column of the schema for them.
     """
-    df = read_delimited(spark, path, like, sep, has_header=True)
-    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if c in columns else F.col(f"`{c}`")
-                       for c in df.columns])
+    # An unquoted empty field reads as null and "" as '': null is read as a text that no value can hold.
+    options = _options(sep) | {"nullValue": uuid.uuid4().hex, "encoding": "UTF-8", "multiLine": True, "enforceSchema": True}
+    options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt} if corrupt else {"mode": "FAILFAST"}
+    files = data_files(spark, path)
+    reads = [(files[:1], has_header), (files[1:], False)] if has_header else [(files, False)]
+    return [spark.read.schema(schema).options(**options, header=header).csv(some) for some, header in reads if some]
+
+
+def load_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t",
+                   has_header: bool = True) -> DataFrame:
+    """:func:`read_delimited` as one frame."""
+    first, *rest = read_delimited(spark, path, schema, sep, has_header)
+    for other in rest:
+        first = first.unionByName(other)
+    return first
+
+
+def force_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Empty strings as null in the listed columns."""
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if c in columns else F.col(f"`{c}`") for c in df.columns])

@@ -1,6 +1,7 @@
 """Line-oriented text sources: delimited occurrence files and raw extension lines.
 
-Positions are line numbers within each file.  Spark reads a large file in
+A source is a file or a folder of parts.  Positions run over all parts in name
+order, and only the first part needs a header.  Spark reads a large file in
 byte-range splits; inside a split the lines arrive in order and get
 consecutive tags from ``monotonically_increasing_id``.  A table of per-split
 line counts (one row per split) gives every split its offset, so numbering
@@ -14,38 +15,52 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from occspark.sinks.delimited import read_delimited
+from occspark.session import shared_dir
+from occspark.sinks.delimited import force_null, read_delimited
 
 # Splits beyond this count are joined back by shuffle instead of broadcast.
 BROADCAST_SPLITS = 1_000_000
 
 
-def with_line_numbers(scanned: DataFrame, out: str = "line_no_in_file") -> DataFrame:
-    """Number the records of a file scan 1-based per file, in file order.
+def with_line_numbers(scans: list[DataFrame], out: str = "pos", header: str | None = None) -> DataFrame:
+    """Number the records of file scans from 1, over all files in name order.
 
-    ``scanned`` must come straight from a file reader (it reads ``_metadata``).
-    The tagged records are checkpointed so both passes see the same tags.
+    ``scans`` must come straight from a file reader (it reads ``_metadata``).
+    With ``header`` the first record of a file is left out if its ``value`` is that text.
+    The tagged records are written once, so both passes see the same tags.
     """
-    tagged = (scanned.select("*", F.col("_metadata.file_path").alias("_file"),
-                             F.col("_metadata.file_block_start").alias("_start"))
-              .withColumn("_tag", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    spark = scans[0].sparkSession
+    tagged = None
+    for scan in scans:
+        some = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))
+        tagged = some if tagged is None else tagged.unionByName(some)
+    path = f"{shared_dir(spark, 'lines')}/tagged"
+    tagged.withColumn("_tag", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
+    is_head = F.lit(False) if header is None else (F.col("_start") == 0) & (F.min_by("value", "_tag") == header)
     blocks = (tagged.groupBy("_file", "_start")
-              .agg(F.min("_tag").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+              .agg(F.min("_tag").alias("_first"), F.count(F.lit(1)).alias("_n"), is_head.cast("int").alias("_head")))
+    # One row for each split of a file, so a single task sorts them.
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum(F.col("_n") - F.col("_head")).over(before), F.lit(0))).drop("_n")
     if blocks.count() <= BROADCAST_SPLITS:
         blocks = F.broadcast(blocks)
-    numbered = tagged.join(blocks, ["_file", "_start"], "inner").withColumn(
-        out, (F.col("_offset") + F.col("_tag") - F.col("_first") + 1).cast("bigint"))
-    return numbered.drop("_start", "_tag", "_first", "_offset")
+    place = F.col("_tag") - F.col("_first") + 1 - F.col("_head")
+    return (tagged.join(blocks, ["_file", "_start"]).where(place > 0)
+            .withColumn(out, (F.col("_offset") + place).cast("bigint"))
+            .drop("_file", "_start", "_tag", "_first", "_head", "_offset"))
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines split at LF only, so a stray CR inside a value stays data; a CR before the LF
-    (CRLF line ends) is dropped."""
+def _read_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The header line, and the lines after it with their positions.
+
+    Lines are split at LF only, so a stray CR inside a value stays data; a CR
+    before the LF (CRLF line ends) is dropped."""
     raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(F.regexp_replace("value", "\r\\z", "").alias("value"), "_metadata")
+    raw = raw.select(F.regexp_replace("value", "\r\\z", "").alias("value"), "_metadata")
+    first = raw.where("_metadata.file_block_start = 0 and _metadata.file_size > 0").agg(F.min("_metadata.file_path")).first()[0]
+    header = spark.read.option("lineSep", "\n").text(first).first()["value"].removesuffix("\r")
+    return header, with_line_numbers([raw], header=header)
 
 
 @dataclass
@@ -56,24 +71,26 @@ class CoreScan:
 
 
 def scan_core(spark: SparkSession, path: str, dialect: str = "raw") -> CoreScan:
-    """Read a tab-delimited file whose first line names the columns; every column is text.
+    """Read tab-delimited text whose first line names the columns; every column is text.
 
     Dialect ``raw`` treats quotes as data and reads an empty field as the empty
-    string; ``quoted`` reads files written by the delimited exporter.  The
-    schema always comes from the header, never from inference.  Lines with too
-    few or too many fields are kept and listed in ``malformed``.
+    string; ``quoted`` reads files written by the delimited exporter, where an empty
+    field is null and a quoted value may hold tabs and line breaks.  The schema always
+    comes from the header, never from inference.  Lines with too few or too many
+    fields are kept and listed in ``malformed``.
     """
-    lines = with_line_numbers(_read_lines(spark, path))
-    first_file = lines.agg(F.min("_file")).first()[0]
-    header_text = lines.filter((F.col("_file") == first_file) & (F.col("line_no_in_file") == 1)).first()["value"]
-    header = header_text.split("\t")
-    body = lines.filter(F.col("line_no_in_file") > 1).withColumn("pos", F.col("line_no_in_file") - 1)
-    if dialect == "quoted":
-        schema = ", ".join(f"`{c}` string" for c in header)
-        parsed = read_delimited(spark, path, schema, "\t", has_header=True)
-        return CoreScan(parsed, header, parsed.limit(0))
-    if dialect != "raw":
+    if dialect not in ("raw", "quoted"):
         raise ValueError(f"unknown dialect {dialect!r}")
+    if dialect == "quoted":
+        header = _read_lines(spark, path)[0].split("\t")
+        fields = ", ".join(f"`{c}` string" for c in [*header, "_corrupt"])
+        rows = with_line_numbers(read_delimited(spark, path, fields, corrupt="_corrupt"))
+        bad = rows.where("_corrupt is not null").select("pos", F.size(F.split("_corrupt", "\t", -1)).alias("n_fields"),
+                                                       F.col("_corrupt").alias("raw_line"))
+        n = F.when(F.col("_corrupt").isNull(), len(header)).otherwise(F.size(F.split("_corrupt", "\t", -1)))
+        return CoreScan(rows.select("pos", *[F.col(f"`{c}`") for c in header], n.alias("n_fields")), header, bad)
+    line, body = _read_lines(spark, path)
+    header = line.split("\t")
     fields = F.split(F.col("value"), "\t", -1)
     rows = body.select("pos", *[F.get(fields, i).alias(name) for i, name in enumerate(header)],
                        F.size(fields).alias("n_fields"))
@@ -90,20 +107,16 @@ class ExtensionScan:
 
 def scan_extension(spark: SparkSession, path: str) -> ExtensionScan:
     """Read an extension file as its record id and the untouched line; keep the header."""
-    lines = with_line_numbers(_read_lines(spark, path))
-    first_file = lines.agg(F.min("_file")).first()[0]
-    header = lines.filter((F.col("_file") == first_file) & (F.col("line_no_in_file") == 1)).first()["value"]
-    rows = (lines.filter(F.col("line_no_in_file") > 1)
-            .select((F.col("line_no_in_file") - 1).alias("pos"),
-                    F.substring_index("value", "\t", 1).alias("gbifID"),
-                    F.col("value").alias("raw_line")))
-    return ExtensionScan(rows, header)
+    header, lines = _read_lines(spark, path)
+    return ExtensionScan(lines.select("pos", F.substring_index("value", "\t", 1).alias("gbifID"),
+                                      F.col("value").alias("raw_line")), header)
 
 
 def import_with_positions(spark: SparkSession, path: str, like, columns: list[str], sep: str = ",") -> DataFrame:
-    """:func:`occspark.sinks.delimited.import_force_null` with ``pos``, the record number
-    after the header line."""
-    from occspark.sinks.delimited import import_force_null
-    df = import_force_null(spark, path, like, columns, sep)
-    numbered = with_line_numbers(df, "pos")
-    return numbered.drop("_file")
+    """Load quoted delimited text with a header line, using another table's schema.
+
+    An unquoted empty field is null; ``""`` is null in the listed columns and the empty
+    string elsewhere.  ``pos`` is the record's number after the header line.
+    """
+    numbered = with_line_numbers(read_delimited(spark, path, like, sep))
+    return force_null(numbered, columns)

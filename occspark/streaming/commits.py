@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from occspark.sinks.delimited import path_exists, write_small_file
+from occspark.sinks.files import path_exists, write_small_file
 
 
 def marker(out: str, batch_id: int) -> str:

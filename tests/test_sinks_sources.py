@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from occspark.operators.quality import validate_keys
 from occspark.plans.split import split_core
 from occspark.session import shared_dir
-from occspark.sinks.delimited import export_delimited, read_delimited
+from occspark.sinks.delimited import export_delimited, load_delimited
 from occspark.sinks.package import MEMBER_SCHEMA, package
-from occspark.sinks.split import part_files, read_assembled
+from occspark.sinks.split import part_files, read_assembled, tsv_line, write_lines
 from occspark.sources.documents import read_index
 from occspark.sources.text import import_with_positions, scan_core, scan_extension
 
@@ -22,7 +22,7 @@ K1 = "aaaaaaaa-0000-4000-8000-00000000000a"
 K2 = "bbbbbbbb-0000-4000-8000-00000000000b"
 
 # Made-up awkward text for the round trip: null vs empty, quotes, tabs, line breaks, padding, non-Latin.
-AWKWARD = [None, "", '""', 'say "hi"', "tab\tinside", "line\nbreak", "  padded  ", "Фёдор 北京", '"', "\\N", ","]
+AWKWARD = [None, "", '""', 'say "hi"', "tab\tinside", "line\nbreak", "  padded  ", "Фёдор 北京", '"', "\\N", ",", "a\rb", "a\r\nb", "\r", "\u0000"]
 
 
 def _local(path):
@@ -34,10 +34,14 @@ def test_delimited_round_trip(spark):
     df = spark.createDataFrame(rows, "id long, a string, b string")
     path = f"{shared_dir(spark, 'test')}/out"
     export_delimited(df, path, "\t", order=["id"])
-    back = read_delimited(spark, path, df.schema, "\t")
+    back = load_delimited(spark, path, df.schema, "\t")
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
-    header = open(os.path.join(_local(path), "_header"), encoding="utf-8").read()
-    assert header == "id\ta\tb\n"
+    first = open(part_files(_local(path))[0], encoding="utf-8").readline()
+    assert first == "id\ta\tb\n"
+    scan = scan_core(spark, path, dialect="quoted")
+    assert scan.header == ["id", "a", "b"] and scan.malformed.count() == 0
+    assert {int(r["id"]): (r["a"], r["b"]) for r in scan.rows.collect()} == {r[0]: r[1:] for r in rows}
+    assert sorted(r["pos"] for r in scan.rows.collect()) == list(range(1, len(rows) + 1))
 
 
 def test_split_files(spark):
@@ -89,6 +93,16 @@ def test_archives_unpack_to_members(spark):
                     assert t.extractfile(f"{key}/meta.xml").read() == b"<meta/>"
 
 
+def test_a_folder_of_parts_reads_back_every_row(spark):
+    core = spark.createDataFrame([(i, f"k{i}") for i in range(1000)], "gbifID long, datasetKey string")
+    path = f"{shared_dir(spark, 'test')}/parts"
+    write_lines(core, path, ["gbifID"], header="gbifID\tdatasetKey", partitions=7, line=tsv_line(core.columns))
+    assert len(part_files(_local(path))) > 1
+    rows = scan_core(spark, path).rows.collect()
+    assert sorted((r["pos"], r["gbifID"]) for r in rows) == [(i + 1, str(i)) for i in range(1000)]
+    assert sorted(r["pos"] for r in scan_extension(spark, path).rows.collect()) == list(range(1, 1001))
+
+
 def _write(text, name):
     folder = tempfile.mkdtemp(prefix="run-")
     path = os.path.join(folder, name)
