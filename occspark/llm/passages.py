@@ -178,7 +178,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
               .select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("stop")))
 
     marked = stored(_marked(texts, length).join(groups.select("doc_id"), "doc_id", "left_semi"), "marks")
-    recurring = marked.groupBy("mark").count().where("count > 1").select("mark")
+    # Counts are stored before they are joined back: a frequent mark is then split over tasks.
+    recurring = stored(marked.groupBy("mark").count().where("count > 1").select("mark"), "frequent-marks")
     marked = stored(marked.join(recurring, "mark"), "recurring-marks")
     homes = marked.groupBy("doc_id").agg(F.min("mark").alias("home"), F.count(F.lit(1)).alias("n"))
     homes = stored(homes, "homes")
@@ -187,7 +188,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     spread = homes.groupBy("home").agg(F.ceil(F.sum("n") / of_shard).alias("spread"))
     placed = homes.join(spread, "home").select("doc_id", F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "spread")), F.lit(shards)).alias("shard"))
     marked = stored(marked.join(placed, "doc_id"), "placed-marks")
-    shared = marked.groupBy("mark").agg((F.min("shard") != F.max("shard")).alias("shared"))
+    shared = stored(marked.groupBy("mark").agg((F.min("shard") != F.max("shard")).alias("shared")), "shared-marks")
     wanted = (marked.join(shared, "mark").groupBy("doc_id", "shard")
               .agg(F.collect_list("at").alias("at"), F.collect_list(F.when(F.col("shared"), F.col("at"))).alias("shared")))
 
