@@ -15,47 +15,45 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occspark.functions.text import tsv_field
 from occspark.operators.indexes import code_index, dataset_ids, index_lines, split_summary
 from occspark.operators.quality import quarantine, validate_keys
-from occspark.operators.routing import (datasets_with_media, id_index, orphan_counts,
-                                        orphans, route)
+from occspark.operators.routing import datasets_with_media, id_index, orphan_counts, route
 from occspark.operators.sequence import number_within_key
 from occspark.session import shared_dir
-from occspark.sinks.files import path_exists
+from occspark.sinks.commits import commit, committed, new_batch_folder
+from occspark.sinks.files import path_exists, write_small_file
 from occspark.sinks.split import tsv_line, write_lines, write_split
+from occspark.sinks.stage import stored
 from occspark.sources.tables import Tables
 
 ORDER = ("download", "line_no")
+# Tables with a row for each dataset are broadcast up to this size.
+BROADCAST_KEYS = 1_000_000
 SPLIT_COLUMNS = ["datasetKey", "seq", "gbifID", "download", "line_no"]
 
 
-def numbered_split(valid: DataFrame, key: str = "datasetKey") -> DataFrame:
-    """(datasetKey, seq, gbifID, download, line_no) for valid rows, seq in input order."""
-    rows = valid.select(key, "gbifID", *ORDER)
-    return number_within_key(rows, [key], list(ORDER)).select(*SPLIT_COLUMNS)
-
-
-def write_quarantine(occurrence: DataFrame, path: str) -> str:
+def write_quarantine(occurrence: DataFrame, path: str, with_header: bool = True) -> str:
     """Rejected rows as tab-separated lines with their quote count, after a header line."""
-    rejected = quarantine(occurrence)
     cols = occurrence.columns
     line = F.concat_ws("\t", tsv_line(cols), F.col("quote_count").cast("string"))
-    return write_lines(rejected, path, list(ORDER), header="\t".join([*cols, "quote_count"]), line=line)
+    header = "\t".join([*cols, "quote_count"]) if with_header else None
+    return write_lines(quarantine(occurrence), path, list(ORDER), header=header, line=line)
 
 
-def write_index_tables(occurrence: DataFrame, index: DataFrame, out: str) -> DataFrame:
-    """Write the four index files (one text folder per kind) and return their lines."""
-    lines = index_lines(index, dataset_ids(occurrence),
-                        code_index(occurrence, "collectionCode"),
-                        code_index(occurrence, "institutionCode"))
+def write_index_tables(index: DataFrame, ids: DataFrame | None, rows: DataFrame, out: str) -> DataFrame:
+    """Write index files (one text folder per kind) and return their lines.
+
+    Without ``ids`` there is no dataset file: a list of all ids of a dataset is one
+    line, and the row table of a split holds the same as rows.
+    """
+    lines = index_lines(index, ids if ids is not None else rows.select("datasetKey").limit(0).withColumn("ids", F.array().cast("array<bigint>")),
+                        code_index(rows, "collectionCode"), code_index(rows, "institutionCode"))
     lines.select("line", "kind").write.mode("errorifexists").partitionBy("kind").text(f"{out}/index")
     return lines
 
 
 def _write_report(spark: SparkSession, out: str, name: str, row: dict) -> None:
-    spark.createDataFrame([(json.dumps(row, sort_keys=True),)], "value string") \
-        .coalesce(1).write.mode("errorifexists").text(f"{out}/{name}")
+    write_small_file(spark, f"{out}/{name}.json", json.dumps(row, sort_keys=True))
 
 
 @dataclass
@@ -70,83 +68,126 @@ class SplitOutput:
 ROW_TABLE_COLUMNS = [*SPLIT_COLUMNS, "collectionCode", "institutionCode"]
 
 
-def _batch(n: int) -> str:
-    return f"batch={n:05d}"
+def split_folders(spark: SparkSession, out: str, member: str) -> list[str]:
+    """Where the committed batches of a split keep ``member``, oldest first.
 
+    A dataset's file is what these folders hold for it, one after the other.
+    """
+    folders = [f"{folder}/{member}" for _, folder in committed(spark, out)]
+    return [f for f in folders if path_exists(spark, f)]
 
-def split_core(spark: SparkSession, occurrence: DataFrame, out: str | None = None) -> SplitOutput:
-    """Run the whole occurrence split into ``out`` (a new shared folder by default).
 
-    Writes the quarantine, one occurrence file per dataset, the indexes, a
-    summary report and the row table that later appends continue from.
+def read_split(spark: SparkSession, out: str) -> DataFrame:
+    """The row table of a split: every valid row with its position in its dataset's file."""
+    return spark.read.parquet(*split_folders(spark, out, "rows"))
+
+
+def _add_batch(spark: SparkSession, occurrence: DataFrame, sidecars: DataFrame | None, out: str) -> SplitOutput:
+    """Split ``occurrence`` into a new batch after those that ``out`` has.
+
+    The batch goes to a folder of its own and counts once its commit is written, last
+    of all.  A run that stops on the way leaves ``out`` as it was, and can be repeated.
     """
-    out = out or shared_dir(spark, "split")
+    number = len(committed(spark, out))
+    folder = new_batch_folder(out, number)
+    earlier = read_split(spark, out) if number else None
     valid, _ = validate_keys(occurrence)
-    write_quarantine(occurrence, f"{out}/occurrence_error/{_batch(0)}")
-    write_split(valid, f"{out}/occurrence/{_batch(0)}", occurrence.columns)
-    index = id_index(occurrence)
-    write_index_tables(occurrence, index, f"{out}/index/{_batch(0)}")
-    summary = split_summary(occurrence).first().asDict()
-    _write_report(spark, out, f"summary/{_batch(0)}", summary)
-    numbered = number_within_key(valid.select("datasetKey", "gbifID", *ORDER, "collectionCode",
-                                              "institutionCode"), ["datasetKey"], list(ORDER))
-    numbered.select(*ROW_TABLE_COLUMNS).write.mode("errorifexists").parquet(f"{out}/rows/{_batch(0)}")
-    rows = spark.read.parquet(f"{out}/rows").select(*SPLIT_COLUMNS)
-    return SplitOutput(out, rows, index, summary)
+    numbered = number_within_key(valid.select("datasetKey", "gbifID", *ORDER, "collectionCode", "institutionCode"), ["datasetKey"], list(ORDER))
+    new_keys = None
+    if earlier is not None:
+        base = stored(earlier.groupBy("datasetKey").agg(F.max("seq").alias("_base")), "positions")
+        new_keys = valid.select("datasetKey").distinct().join(base, "datasetKey", "left_anti")
+        numbered = (numbered.join(F.broadcast(base) if base.count() <= BROADCAST_KEYS else base, "datasetKey", "left")
+                    .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))))
+    numbered.select(*ROW_TABLE_COLUMNS).write.parquet(f"{folder}/rows")
+    write_split(valid, f"{folder}/occurrence", occurrence.columns, header_keys=new_keys)
+    write_quarantine(occurrence, f"{folder}/occurrence_error", with_header=not number)
+
+    # Everything below comes from the row table, not from the wide rows.
+    rows = spark.read.parquet(f"{folder}/rows")
+    rows = rows if earlier is None else earlier.unionByName(rows)
+    index = id_index(rows)
+    write_index_tables(index, None, rows, folder)
+    rejected = sum(spark.read.text(f).count() for f in [*split_folders(spark, out, "occurrence_error"), f"{folder}/occurrence_error"]) - 1
+    summary = split_summary(rows).first().asDict()
+    summary |= {"n_rejected": rejected, "n_rows": summary["n_valid"] + rejected}
+    _write_report(spark, folder, "summary", summary)
+    occurrence.select("download").distinct().write.parquet(f"{folder}/downloads")
+    if sidecars is not None:
+        store_sidecars(spark, sidecars, folder, split_folders(spark, out, "sidecars"), later=number > 0)
+    commit(spark, out, number, folder)
+    return SplitOutput(out, rows.select(*SPLIT_COLUMNS), index, summary)
+
+
+def split_core(spark: SparkSession, occurrence: DataFrame, out: str | None = None,
+               sidecars: DataFrame | None = None) -> SplitOutput:
+    """Run the whole occurrence split into ``out`` (a new shared folder by default).
+
+    Writes one occurrence file per dataset, the quarantine, the indexes, a summary, the
+    sidecars if given, and the row table that later appends continue from.
+    """
+    return _add_batch(spark, occurrence, sidecars, out or shared_dir(spark, "split"))
 
 
 def append_split(spark: SparkSession, later: DataFrame, later_sidecars: DataFrame | None,
                  out: str) -> DataFrame:
     """Append a later download to the split in ``out``; returns all split rows afterwards.
 
-    Rows of downloads the split already holds are skipped, so running the
-    append twice changes nothing.  Positions continue after each dataset's
-    last line, only datasets new to the split get a header, the indexes are
-    rebuilt as a new batch from the row table, existing sidecars are kept and
-    each new download's ``metadata.xml`` is stored as ``metadata.<download>.xml``.
+    Downloads that the split already holds are skipped, so running the append twice
+    changes nothing.  Positions continue after each dataset's last line, only datasets
+    new to the split get a header, the newest batch holds the indexes of all rows,
+    existing sidecars are kept and each new download's ``metadata.xml`` is stored as
+    ``metadata.<download>.xml``.
     """
-    existing = spark.read.parquet(f"{out}/rows")
-    held = existing.select("download").distinct()
-    valid_new = validate_keys(later)[0].join(held, "download", "left_anti")
-    if valid_new.isEmpty():
-        return existing.select(*SPLIT_COLUMNS)
-    batch = (existing.agg(F.max("batch")).first()[0] or 0) + 1
-    base = existing.groupBy("datasetKey").agg(F.max("seq").alias("_base"))
-    new_keys = valid_new.select("datasetKey").distinct().join(base, "datasetKey", "left_anti")
-    write_split(valid_new, f"{out}/occurrence/{_batch(batch)}", later.columns, header_keys=new_keys)
-    write_quarantine(later.join(held, "download", "left_anti"), f"{out}/occurrence_error/{_batch(batch)}")
-    numbered = number_within_key(valid_new.select("datasetKey", "gbifID", *ORDER, "collectionCode",
-                                                  "institutionCode"), ["datasetKey"], list(ORDER))
-    numbered = (numbered.join(F.broadcast(base) if base.count() <= 1_000_000 else base, "datasetKey", "left")
-                .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))))
-    numbered.select(*ROW_TABLE_COLUMNS).write.mode("errorifexists").parquet(f"{out}/rows/{_batch(batch)}")
-    rows = spark.read.parquet(f"{out}/rows")
-    write_index_tables(rows, id_index(rows), f"{out}/index/{_batch(batch)}")
-    if later_sidecars is not None:
-        store_sidecars(spark, later_sidecars, out, batch)
-    return rows.select(*SPLIT_COLUMNS)
-
-
-def store_sidecars(spark: SparkSession, sidecars: DataFrame, out: str, batch: int) -> None:
-    """Add sidecar documents to the split, keeping those already stored.
+    # One number for each download that was ever added.
+    held = [r["download"] for r in spark.read.parquet(*split_folders(spark, out, "downloads")).distinct().collect()]
+    later = later.where(~F.col("download").isin(held))
+    if not later.isEmpty():
+        if later_sidecars is not None:
+            later_sidecars = later_sidecars.where(~F.col("download").isin(held))
+        _add_batch(spark, later, later_sidecars, out)
+    return read_split(spark, out).select(*SPLIT_COLUMNS)
+
+
+def store_sidecars(spark: SparkSession, sidecars: DataFrame, folder: str, earlier: list[str], later: bool) -> None:
+    """Add sidecar documents to a batch, keeping those that ``earlier`` ones stored.
 
     A later download's ``metadata.xml`` becomes ``metadata.<download>.xml``;
     other paths are added only when the split lacks them."""
-    folder = f"{out}/sidecars"
     renamed = sidecars.withColumn(
-        "path", F.when((F.col("path") == "metadata.xml") & (F.lit(batch) > 0),
+        "path", F.when((F.col("path") == "metadata.xml") & F.lit(later),
                        F.concat(F.lit("metadata."), F.col("download").cast("string"), F.lit(".xml")))
         .otherwise(F.col("path")))
-    if path_exists(spark, folder):
-        renamed = renamed.join(spark.read.parquet(folder).select("path"), "path", "left_anti")
+    if earlier:
+        renamed = renamed.join(spark.read.parquet(*earlier).select("path"), "path", "left_anti")
     docs = renamed.groupBy("path").agg(F.min_by(F.struct("download", "datasetKey", "content"), "download").alias("d"))
-    (docs.select("path", "d.download", "d.datasetKey", "d.content")
-     .write.mode("errorifexists").parquet(f"{folder}/{_batch(batch)}"))
+    docs.select("path", "d.download", "d.datasetKey", "d.content").write.mode("errorifexists").parquet(f"{folder}/sidecars")
 
 
-def split_occurrence_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+def refresh_split(spark: SparkSession, current: DataFrame, later: DataFrame, out: str) -> DataFrame:
+    """Write a split in which every record stands once, as the last valid line of both tables has it.
+
+    Returns gbifID, datasetKey, download, line_no, previous_key and change ('added',
+    'updated', 'moved' or 'kept').  Invalid lines never replace a record; those of
+    ``later`` are quarantined.  Records that ``later`` lacks stay.
+    """
+    both = (validate_keys(current)[0].withColumn("_later", F.lit(False))
+            .unionByName(validate_keys(later)[0].withColumn("_later", F.lit(True))))
+    place = F.struct(*ORDER, "datasetKey")
+    last = (both.groupBy("gbifID").agg(F.max(place).alias("now"), F.max(F.when(~F.col("_later"), place)).alias("before"), F.max("_later").alias("sent"))
+            .select("gbifID", "now.datasetKey", "now.download", "now.line_no", F.col("before.datasetKey").alias("previous_key"),
+                    F.when(F.col("before").isNull(), "added").when(~F.col("sent"), "kept")
+                    .when(F.col("now.datasetKey") != F.col("before.datasetKey"), "moved").otherwise("updated").alias("change")))
+    last = stored(last, "latest-records")
+    rows = both.drop("_later").join(last.select("gbifID", *ORDER), ["gbifID", *ORDER], "left_semi").dropDuplicates(["gbifID"])
+    write_split(rows, f"{out}/occurrence", current.columns)
+    write_quarantine(later, f"{out}/occurrence_error")
+    return last
+
+
+def split_occurrence_by_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole split job; returns every valid row with its position in its dataset's file."""
-    return split_core(spark, Tables(spark, root).occurrence).rows
+    return split_core(spark, Tables(spark, root).occurrence, out).rows
 
 
 def quarantine_invalid_occurrences(spark: SparkSession, root: str) -> DataFrame:
@@ -179,52 +220,63 @@ def summarize_split(spark: SparkSession, root: str) -> DataFrame:
 def write_index_files(spark: SparkSession, root: str) -> DataFrame:
     """Render and write the id, dataset, collection and institution index files."""
     occ = Tables(spark, root).occurrence
-    out = shared_dir(spark, "index")
-    return write_index_tables(occ, id_index(occ), out)
+    return write_index_tables(id_index(occ), dataset_ids(occ), occ, shared_dir(spark, "index"))
+
+
+def refresh_split_from_later_download(spark: SparkSession, root: str, later_from: int = 3, out: str | None = None) -> DataFrame:
+    """Refresh the split of earlier downloads so that each record stands once, in its latest form."""
+    occ = Tables(spark, root).occurrence
+    later = F.col("download") >= later_from
+    return refresh_split(spark, occ.where(~later), occ.where(later), out or shared_dir(spark, "refreshed"))
 
 
-def split_extension(spark: SparkSession, extension: DataFrame, index: DataFrame, out: str,
-                    member: str, ordered: bool) -> tuple[DataFrame, DataFrame]:
-    """Route an extension to datasets, write its per-dataset files; return (routed, orphans).
+def split_extension(extension: DataFrame, index: DataFrame, out: str, member: str,
+                    order: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """Route an extension to datasets and write its per-dataset files; return (routed rows, orphan count).
 
-    An extension without line numbers keeps its scan order through a tag taken
-    before the routing shuffle.
+    The extension meets the index once; the stored result gives the files, the orphans
+    (``<member>_orphans``) and all that follows.  Without ``order`` rows keep their scan
+    order through a tag taken before the shuffle.
     """
-    if ordered:
-        routed = route(extension, index)
-        write_split(routed, f"{out}/{member}", extension.columns, order=ORDER)
-    else:
-        tagged = extension.withColumn("_n", F.monotonically_increasing_id())
-        routed = route(tagged, index)
-        write_split(routed, f"{out}/{member}", extension.columns, order=("_n",))
-        routed = routed.drop("_n")
-    return routed, orphans(extension, index)
-
-
-def split_verbatim_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    rows = extension if order else extension.withColumn("_n", F.monotonically_increasing_id())
+    routed = stored(rows.join(index.select("gbifID", "datasetKey"), "gbifID", "left"), member)
+    found, lost = routed.where("datasetKey is not null"), routed.where("datasetKey is null")
+    write_split(found, f"{out}/{member}", extension.columns, order=order or ("_n",))
+    lost.select(*extension.columns).write.parquet(f"{out}/{member}_orphans")
+    n_orphans = lost.count()
+    _write_report(extension.sparkSession, out, f"{member}_orphan_count", {"n_orphans": n_orphans})
+    return found, n_orphans
+
+
+def split_verbatim_by_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route verbatim rows to datasets, write per-dataset files and report orphans."""
     t = Tables(spark, root)
-    out = shared_dir(spark, "split")
-    routed, lost = split_extension(spark, t.verbatim, id_index(t.occurrence), out, "verbatim", True)
-    # written once, then counted from the written table rather than joined again
-    lost.write.mode("errorifexists").parquet(f"{out}/verbatim_orphans")
-    n_orphans = spark.read.parquet(f"{out}/verbatim_orphans").count()
-    _write_report(spark, out, "verbatim_orphan_count", {"n_orphans": n_orphans})
-    rows = routed.select("datasetKey", "gbifID", *ORDER)
-    return number_within_key(rows, ["datasetKey"], list(ORDER)).select(*SPLIT_COLUMNS)
+    routed, _ = split_extension(t.verbatim, id_index(t.occurrence), out or shared_dir(spark, "split"), "verbatim", ORDER)
+    return number_within_key(routed.select("datasetKey", "gbifID", *ORDER), ["datasetKey"], list(ORDER)).select(*SPLIT_COLUMNS)
 
 
-def split_multimedia_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+def split_multimedia_by_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route media rows to datasets, write per-dataset files and the list of datasets with media."""
     t = Tables(spark, root)
-    out = shared_dir(spark, "split")
-    routed, lost = split_extension(spark, t.multimedia, id_index(t.occurrence), out, "multimedia", False)
-    with_media = datasets_with_media(routed)
-    with_media.select("datasetKey").write.mode("errorifexists").text(f"{out}/multimedia_datasetKeys")
-    _write_report(spark, out, "multimedia_orphan_count", {"n_orphans": lost.count()})
+    out = out or shared_dir(spark, "split")
+    routed, _ = split_extension(t.multimedia, id_index(t.occurrence), out, "multimedia")
+    datasets_with_media(routed).select("datasetKey").write.mode("errorifexists").text(f"{out}/multimedia_datasetKeys")
     return routed.select("datasetKey", "gbifID", "type", "identifier", "publisher")
 
 
+def media_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset with routed media: media rows by type and format, and the share of its records with media."""
+    t = Tables(spark, root)
+    index = id_index(t.occurrence).select("gbifID", "datasetKey")
+    # Media are counted per record before the join, so a record meets the index once.
+    media = t.multimedia.groupBy("gbifID", "type", "format").agg(F.count(F.lit(1)).alias("n"))
+    routed = stored(index.join(media, "gbifID", "left"), "media-types")
+    records = routed.groupBy("datasetKey", "gbifID").agg(F.max(F.col("n").isNotNull()).alias("media"))
+    shares = records.groupBy("datasetKey").agg((F.count_if("media") / F.count(F.lit(1))).alias("share_with_media"))
+    counts = routed.where("n is not null").groupBy("datasetKey", "type", "format").agg(F.sum("n").alias("n_media"))
+    return counts.join(shares, "datasetKey").select("datasetKey", "type", "format", "n_media", "share_with_media")
+
+
 def find_extension_orphans(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return orphan_counts({"verbatim": t.verbatim, "multimedia": t.multimedia}, id_index(t.occurrence))

@@ -1,27 +1,46 @@
 """Stage tables: named intermediate results stored as Parquet.
 
-Each store writes a new folder and points the session's view of that name at
-it, so replacing a stage never deletes what an earlier run wrote and a
-reader of the old version is never disturbed.
+Each store writes a new folder and then points ``<root>/<name>.current`` at it.
+Replacing a stage so never deletes what an earlier run wrote, a reader of the
+old version is never disturbed, and a new session finds the current one.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from occspark.session import shared_dir
+from occspark.sinks.files import write_small_file
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, so it is computed once."""
+    path = f"{shared_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as stage ``name`` under ``root`` and return it read back (lineage cut).
+    """Write ``df`` as the current version of stage ``name`` under ``root``; return it read back.
 
-    The temp view ``name`` now refers to the new version.
+    The temp view ``name`` refers to the new version too.
     """
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    spark, root = df.sparkSession, root.rstrip("/")
+    version = f"{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    writer.parquet(f"{root}/{version}")
+    write_small_file(spark, f"{root}/{name}.current", version, replace=True)
+    current = read_stage(spark, root, name)
+    current.createOrReplaceTempView(name)
+    return current
+
+
+def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a stage table, from any session."""
+    root = root.rstrip("/")
+    version = spark.read.text(f"{root}/{name}.current").first()["value"]
+    return spark.read.parquet(f"{root}/{version}")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from occspark.streaming.commits import commit, committed, is_committed, new_batch_folder
+from occspark.sinks.commits import commit, committed, is_committed, new_batch_folder
 
 
 def ledger_status_stream(events: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from occspark.operators.quality import quarantine, validate_keys
 from occspark.operators.sequence import number_within_key
-from occspark.streaming.commits import commit, committed, is_committed, new_batch_folder
+from occspark.sinks.commits import commit, committed, is_committed, new_batch_folder
 from occspark.sinks.split import tsv_line, write_lines, write_split
 
 ORDER = ["download", "line_no"]

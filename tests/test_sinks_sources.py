@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from occspark.operators.quality import validate_keys
-from occspark.plans.split import split_core
+from occspark.plans.split import append_split, refresh_split, split_core, split_folders
 from occspark.session import shared_dir
 from occspark.sinks.delimited import export_delimited, load_delimited
 from occspark.sinks.package import MEMBER_SCHEMA, package
@@ -52,7 +52,7 @@ def test_split_files(spark):
     out = split_core(spark, core)
     valid = [r for r in rows if r[3] in (K1, K2)]
     for key in (K1, K2):
-        folder = os.path.join(_local(out.folder), "occurrence", "batch=00000", f"datasetKey={key}")
+        folder = os.path.join(_local(split_folders(spark, out.folder, "occurrence")[0]), f"datasetKey={key}")
         lines = read_assembled(folder)
         assert lines[0] == "\t".join(core.columns)            # exactly one header, first
         assert lines.count(lines[0]) == 1
@@ -65,6 +65,56 @@ def test_split_files(spark):
     assert out.rows.count() == len(valid)
 
 
+def _files(spark, out, member="occurrence"):
+    """All lines of each dataset's file, or of the quarantine."""
+    found = {}
+    for folder in split_folders(spark, out, member):
+        for sub in sorted(os.listdir(_local(folder))) if member == "occurrence" else [""]:
+            if sub.startswith("datasetKey=") or not sub:
+                found.setdefault(sub[11:], []).extend(read_assembled(os.path.join(_local(folder), sub)))
+    return found
+
+
+def test_append_equals_one_split_after_any_stop(spark, monkeypatch):
+    cols = "gbifID long, download int, line_no long, datasetKey string, collectionCode string, institutionCode string"
+    rows = [(i, 1 + i // 20, i, [K1, K2, "bad"][i % 3] if i < 40 else [K1, K1.upper(), None][i % 3], "c", "i") for i in range(60)]
+    rows += [(100, 4, 1, "only rejects", "c", "i")]
+    core = spark.createDataFrame(rows, cols)
+    side = spark.createDataFrame([(d, "metadata.xml", None, bytes([d])) for d in (1, 3, 4)] + [(3, f"dataset/{K1}.xml", K1, b"x")],
+                                 "download int, path string, datasetKey string, content binary")
+    whole, out = shared_dir(spark, "test"), shared_dir(spark, "test")
+    split_core(spark, core, whole)
+    split_core(spark, core.where("download < 3"), out, side.where("download < 3"))
+    for step in ("write_split", "write_quarantine", "write_index_tables", "store_sidecars", "commit"):
+        with monkeypatch.context() as patched:
+            def stop(*args, **named):
+                raise KeyboardInterrupt
+            patched.setattr(f"occspark.plans.split.{step}", stop)
+            with pytest.raises(KeyboardInterrupt):
+                append_split(spark, core.where("download = 3"), side.where("download = 3"), out)
+    for download in (3, 3, 4, 4):
+        again = append_split(spark, core.where(F.col("download") == download), side.where(F.col("download") == download), out)
+    expected = sorted(map(tuple, spark.read.parquet(*split_folders(spark, whole, "rows")).select(again.columns).collect()))
+    assert sorted(map(tuple, again.collect())) == expected
+    assert _files(spark, out) == _files(spark, whole)
+    assert _files(spark, out, "occurrence_error") == _files(spark, whole, "occurrence_error")
+    kept = {r["path"]: bytes(r["content"]) for r in spark.read.parquet(*split_folders(spark, out, "sidecars")).collect()}
+    assert kept == {"metadata.xml": b"\x01", "metadata.3.xml": b"\x03", "metadata.4.xml": b"\x04", f"dataset/{K1}.xml": b"x"}
+
+
+def test_refresh_moves_and_updates_records(spark):
+    cols = "gbifID long, download int, line_no long, datasetKey string"
+    current = spark.createDataFrame([(1, 1, 1, K1), (2, 1, 2, K1), (3, 1, 3, K1), (3, 1, 4, K1)], cols)
+    later = spark.createDataFrame([(2, 3, 1, K2), (3, 3, 2, K1), (4, 3, 3, K2), (1, 3, 4, "bad")], cols)
+    out = shared_dir(spark, "test")
+    found = {r["gbifID"]: (r["change"], r["previous_key"], r["line_no"]) for r in refresh_split(spark, current, later, out).collect()}
+    assert found == {1: ("kept", K1, 1), 2: ("moved", K1, 1), 3: ("updated", K1, 2), 4: ("added", None, 3)}
+    files = {k: read_assembled(os.path.join(_local(out), "occurrence", f"datasetKey={k}")) for k in (K1, K2)}
+    assert [line.split("\t")[0] for line in files[K1]] == ["gbifID", "1", "3"]
+    assert [line.split("\t")[0] for line in files[K2]] == ["gbifID", "2", "4"]
+    assert len(read_assembled(os.path.join(_local(out), "occurrence_error"))) == 2
+
+
 def test_archives_unpack_to_members(spark):
     members = []
     for key, n in ((K1, 50), (K2, 3)):
