@@ -67,6 +67,21 @@ def map_resources(datasets: DataFrame, region: str, base_url: str) -> DataFrame:
         F.col("publishingOrganizationKey"))
 
 
+def request_bodies(datasets: DataFrame, region: str, base_url: str) -> DataFrame:
+    """The nested body of the request that creates or updates each dataset's resource, one column a field."""
+    suffix, empty, nothing = F.lit(f" ({region})"), F.array().cast("array<string>"), F.lit(None).cast("string")
+    connection = F.struct(F.lit("DwCA").alias("protocol"), F.concat(F.lit(base_url.rstrip("/") + "/"), "key", F.lit(".zip")).alias("url"),
+                          F.array(F.lit("gbifID")).alias("termsForUniqueKey"))
+    fields = {
+        "guid": F.col("key"), "name": F.concat("title", suffix), "pubDescription": F.concat("description", suffix),
+        "websiteUrl": F.col("homepage"), "rights": F.col("license"), "citation": F.col("citation.text"), "address": nothing,
+        "networkMembership": nothing, "hubMembership": empty, "taxonomyCoverageHints": empty, "attributions": empty,
+        "resourceType": F.lit(RESOURCE_TYPE), "status": F.lit(RESOURCE_STATUS), "gbifDataset": F.lit(True),
+        "contentTypes": F.array(F.lit("point occurrence data"), F.lit("gbif import")), "connectionParameters": connection,
+    }
+    return datasets.select(*[column.alias(name) for name, column in fields.items()])
+
+
 def map_providers(organizations: DataFrame, installations: DataFrame) -> DataFrame:
     """Registry organizations as catalog provider records: first phone, first email and a
     website (first non-empty homepage, else the first installation endpoint)."""
@@ -136,18 +151,25 @@ def link_providers(plan: DataFrame, publishers: DataFrame, providers_after: Data
 def next_snapshot(current: DataFrame, plan: DataFrame, records: DataFrame, now_col=None) -> DataFrame:
     """Catalog after applying a plan: untouched rows, updated rows with fresh values, new rows.
 
-    ``records`` holds the mapped values by ``guid``; columns the catalog has and
-    the records lack keep their current value.  Conflicts change nothing.
+    ``records`` holds the mapped values by ``guid``, and a value that the registry has
+    cleared is cleared here too.  Columns that the records lack keep their current value,
+    and so does a provider link when the publisher has no provider.  Conflicts change nothing.
     """
     now = now_col if now_col is not None else F.current_timestamp()
     upd = plan.filter(F.col("action") == "update").select("uid", "guid")
     new = plan.filter(F.col("action") == "create").select("uid", "guid")
     rec_cols = [c for c in records.columns if c in current.columns and c not in ("uid", "guid")]
-    rec = records.select("guid", *[F.col(c).alias(f"_new_{c}") for c in rec_cols])
+    rec = records.select("guid", F.lit(True).alias("_known"), *[F.col(c).alias(f"_new_{c}") for c in rec_cols])
+
+    def fresh(c: str):
+        if c == "provider_uid":
+            return F.coalesce(f"_new_{c}", c)
+        return F.when(F.col("_known"), F.col(f"_new_{c}")).otherwise(F.col(c))
+
     touched = current.join(upd.select("uid"), "uid", "left_semi")
     untouched = current.join(upd.select("uid"), "uid", "left_anti")
     updated = touched.join(rec, "guid", "left").select(*[
-        F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in rec_cols else
+        fresh(c).alias(c) if c in rec_cols else
         now.alias(c) if c == "lastUpdated" else F.col(c) for c in current.columns])
     created = new.join(rec, "guid", "left").select(*[
         F.col("uid") if c == "uid" else F.col("guid") if c == "guid" else

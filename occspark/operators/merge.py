@@ -11,7 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from occspark.sinks.split import tsv_line, write_lines
+from occspark.sources.text import scan_core
 
 
 def merge_parts(parts: Iterable[DataFrame]) -> DataFrame:
@@ -24,3 +27,12 @@ def merge_parts(parts: Iterable[DataFrame]) -> DataFrame:
         if sorted(frame.columns) != sorted(columns):
             raise ValueError(f"part {i} has columns {frame.columns}, expected {columns}")
     return reduce(lambda a, b: a.unionByName(b), frames).select(*[f"`{c}`" for c in columns])
+
+
+def merge_text_parts(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
+    """Merge tab-delimited files, each with a header, into one with a single header; return its rows as text."""
+    scans = [scan_core(spark, path) for path in paths]
+    header = scans[0].header
+    rows = merge_parts([scan.rows.select(*[f"`{c}`" for c in scan.header]) for scan in scans])
+    write_lines(rows, out, header[:1], header="\t".join(header), line=tsv_line(header))
+    return scan_core(spark, out).rows.select(*[f"`{c}`" for c in header])

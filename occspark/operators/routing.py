@@ -74,8 +74,12 @@ def restrict_extension(extension: DataFrame, core: DataFrame, id_col: str = "gbi
     return extension.join(core.select(id_col), on=id_col, how="left_semi")
 
 
-def trace_records(extension: DataFrame, index: DataFrame, ids: DataFrame,
+def trace_records(extension: DataFrame, occurrence: DataFrame, ids: DataFrame,
                   id_col: str = "gbifID", key: str = "datasetKey") -> DataFrame:
-    """Extension rows of the given ids with the dataset their id routes to (null if none)."""
-    hits = extension.join(ids.select(id_col).distinct(), on=id_col, how="left_semi")
+    """Extension rows of the given ids with the dataset their id routes to (null if none).
+
+    Only the core rows of these ids are indexed."""
+    ids = ids.select(id_col).distinct()
+    hits = extension.join(ids, on=id_col, how="left_semi")
+    index = id_index(occurrence.join(ids, on=id_col, how="left_semi"))
     return hits.join(index.select(id_col, key), on=id_col, how="left")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Spellings of the study area's state name accepted for records without coordinates.
 REGION_SPELLINGS = ("Northland", "NORTHLAND", "northland", "Northland (State)")
 
+# Administrative area code of the study area.
+ADMIN_AREA = "XN.46_1"
+
 # Loose rectangle around the study area used by the coarse download query.
 LOOSE_AREA = {"lon_min": -73.70, "lon_max": -71.30, "lat_min": 42.60, "lat_max": 45.10}
 

@@ -21,10 +21,13 @@ BROADCAST_BLOCKS = 1_000_000
 
 def sorted_by_key(df: DataFrame, key_cols: list[str], order_cols: list[str],
                   partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort on (keys, order); partition ``i`` precedes ``i + 1``."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Range-partition and sort on (keys, order); partition ``i`` precedes ``i + 1``.
+
+    Without ``partitions`` the session decides, and adaptive execution merges small neighbours.
+    """
     cols = [*key_cols, *order_cols]
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols)
 
 
 def number_within_key(df: DataFrame, key_cols: list[str], order_cols: list[str],

@@ -84,11 +84,14 @@ def distinct_taxa(df: DataFrame, order: tuple[str, ...] = ("download", "line_no"
     """One whole taxon row per ``taxonKey`` (nulls form one group), taken from the group's
     first row in input order.
 
-    ``min_by`` keeps one candidate per group on each task, so a very common
-    taxon costs no more than a rare one.
+    The first place of each taxon is found on three narrow columns; only those rows are
+    then fetched whole, so no wide row is sorted or compared.
     """
-    first = df.groupBy(key).agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("_row"))
-    return first.select(*[F.col("_row")[c].alias(c) for c in columns])
+    place = F.struct(*order)
+    first = df.groupBy(key).agg(F.min(place).alias("_first"))
+    same = df[key].eqNullSafe(F.col("_key"))
+    rows = df.withColumn("_place", place).join(first.withColumnRenamed(key, "_key"), same & (F.col("_place") == F.col("_first")))
+    return rows.dropDuplicates(["_key"]).select(*columns)
 
 
 def canonical_columns(df: DataFrame, name: str = "scientificName", rank: str = "taxonRank",

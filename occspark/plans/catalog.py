@@ -3,6 +3,8 @@ with the registry and the harvest, and write the next catalog snapshots."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from occspark.operators import catalog as cat
 from occspark.operators.ledger import ledger_events, pending_resume, pending_retry
 from occspark.operators.quality import harvest_keys
 from occspark.session import shared_dir
+from occspark.sinks.files import path_exists
+from occspark.sinks.stage import materialize, read_stage
 from occspark.sources.tables import Tables
 
 # Study area named in catalog texts, and where the split archives are published.
@@ -88,45 +92,69 @@ def upsert_resources(spark: SparkSession, root: str) -> DataFrame:
     return plan.select("guid", "action", "uid", "provider_uid")
 
 
-def sync_datasets(spark: SparkSession, t: Tables, datasets: DataFrame, out: str,
-                  providers: DataFrame | None = None, resources: DataFrame | None = None,
-                  ledger: DataFrame | None = None) -> DataFrame:
-    """Sync the given registry datasets: one action per publisher and per dataset.
+def sync_datasets(t: Tables, datasets: DataFrame, out: str) -> DataFrame:
+    """Sync the given registry datasets: one action per publisher and per dataset; returns the plan.
 
-    Writes the plan, the next provider and resource snapshots, and ledger rows
-    for stage 'catalog_sync'; returns the plan.  Pass the written snapshots
-    back in to run again: a second run creates nothing.
+    ``out`` keeps the catalog's provider and resource snapshots and the ledger as stage
+    tables.  The first run starts from the given tables and later ones from what the run
+    before left, so a second run creates nothing.  Datasets in conflict are not synced
+    and get no ledger row, so a resume meets them again.
     """
-    providers = providers if providers is not None else t.catalog_provider
-    resources = resources if resources is not None else t.catalog_resource
-    ledger = ledger if ledger is not None else t.sync_ledger
+    spark = t.spark
+    run = f"{out}/run-{uuid.uuid4().hex[:12]}"
+
+    def current(name: str) -> DataFrame:
+        return read_stage(spark, out, name) if path_exists(spark, f"{out}/{name}.current") else getattr(t, name)
+
+    providers, resources, ledger = (current(n) for n in ("catalog_provider", "catalog_resource", "sync_ledger"))
     orgs = t.organization.select(F.col("key").alias("guid"))
     publishers = (datasets.select(F.col("publishingOrganizationKey").alias("guid")).distinct()
                   .join(orgs, "guid", "left_semi"))
-    prov_plan = cat.provider_plan(publishers, providers)
-    _write(prov_plan, out, "provider_plan")
-    prov_plan = spark.read.parquet(f"{out}/provider_plan")
+    _write(cat.provider_plan(publishers, providers), run, "provider_plan")
+    prov_plan = spark.read.parquet(f"{run}/provider_plan")
     res_plan = cat.resource_plan(datasets.select(F.col("key").alias("guid")), resources)
-    res_plan = cat.link_providers(res_plan, datasets, prov_plan)
-    _write(res_plan, out, "resource_plan")
-    res_plan = spark.read.parquet(f"{out}/resource_plan")
-    _write(cat.next_snapshot(providers, prov_plan, _provider_records(t)), out, "catalog_provider")
-    _write(cat.next_snapshot(resources, res_plan, _resource_records(t, res_plan)), out, "catalog_resource")
-    synced = datasets.select(F.col("key").alias("datasetKey"))
-    _write(ledger_events(synced, ledger, "catalog_sync", "ok"), out, "sync_ledger")
-    plan = (prov_plan.select(F.lit("provider").alias("entity"), "guid", "action", "uid",
+    _write(cat.link_providers(res_plan, datasets, prov_plan), run, "resource_plan")
+    res_plan = spark.read.parquet(f"{run}/resource_plan")
+    synced = res_plan.filter(F.col("action") != "conflict").select(F.col("guid").alias("datasetKey"))
+    events = ledger.unionByName(ledger_events(synced, ledger, "catalog_sync", "ok"), allowMissingColumns=True)
+    materialize(cat.next_snapshot(providers, prov_plan, _provider_records(t)), out, "catalog_provider")
+    materialize(cat.next_snapshot(resources, res_plan, _resource_records(t, res_plan)), out, "catalog_resource")
+    materialize(events, out, "sync_ledger")
+    return (prov_plan.select(F.lit("provider").alias("entity"), "guid", "action", "uid",
                              F.lit(None).cast("string").alias("provider_uid"))
             .unionByName(res_plan.select(F.lit("resource").alias("entity"), "guid", "action", "uid",
                                          "provider_uid")))
-    return plan
 
 
-def sync_catalog(spark: SparkSession, root: str) -> DataFrame:
+def known_datasets(t: Tables, occurrence: DataFrame) -> DataFrame:
+    """Registry datasets that a harvest holds records of."""
+    return t.dataset.join(harvest_keys(occurrence).withColumnRenamed("datasetKey", "key"), "key", "left_semi")
+
+
+def sync_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole catalog sync for the harvest's datasets known to the registry."""
     t = Tables(spark, root)
-    keys = harvest_keys(t.occurrence)
-    datasets = t.dataset.join(keys.withColumnRenamed("datasetKey", "key"), "key", "left_semi")
-    return sync_datasets(spark, t, datasets, shared_dir(spark, "sync"))
+    return sync_datasets(t, known_datasets(t, t.occurrence), out or shared_dir(spark, "sync"))
+
+
+def build_catalog_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One create or update request per harvested dataset, with its full body.
+
+    Writes each body as a JSON document (``requests``) and the datasets that several
+    catalog resources claim (``conflicts``), which get no request."""
+    t = Tables(spark, root)
+    out = out or shared_dir(spark, "requests")
+    datasets = known_datasets(t, t.occurrence)
+    matches = cat.match_cardinality(t.catalog_resource)
+    bodies = cat.request_bodies(datasets, REGION, ARCHIVE_BASE_URL)
+    found = bodies.join(matches.select("guid", "n", "min_uid"), "guid", "left")
+    _write(found.where("n > 1").select("guid", "n"), out, "conflicts")
+    sent = found.where("coalesce(n, 0) <= 1")
+    path = F.concat_ws("/", F.lit("/ws/dataResource"), "min_uid")
+    requests = sent.select("guid", F.when(F.col("n") == 1, "PUT").otherwise("POST").alias("method"), path.alias("path"), *bodies.columns[1:])
+    body = F.to_json(F.struct(*bodies.columns), {"ignoreNullFields": "false"})
+    _write(requests.select("method", "path", body.alias("body")), out, "requests")
+    return requests
 
 
 # Dataset key requested for the single-dataset sync; matched after lower-casing.
@@ -137,7 +165,7 @@ def sync_single_dataset(spark: SparkSession, root: str, key: str = SINGLE_DATASE
     """Catalog sync limited to one dataset key (case-insensitive request) and its publisher."""
     t = Tables(spark, root)
     datasets = t.dataset.filter(F.col("key") == key.lower())
-    return sync_datasets(spark, t, datasets, shared_dir(spark, "sync"))
+    return sync_datasets(t, datasets, shared_dir(spark, "sync"))
 
 
 def delete_resources_by_dataset(spark: SparkSession, root: str) -> DataFrame:

@@ -9,19 +9,22 @@ points meet the broadcast band table.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occspark.operators.quality import valid_rows
 from occspark.operators.repair import booleans_to_text
 from occspark.operators.routing import restrict_extension
-from occspark.operators.selection import (REGION_SPELLINGS, located_condition,
+from occspark.operators.selection import (ADMIN_AREA, REGION_SPELLINGS, located_condition,
                                           unlocated_condition)
 from occspark.operators.spatial import locate, prepare_boundary
 from occspark.operators.taxa import name_status, split_by_period
 from occspark.session import shared_dir
+from occspark.sinks.files import write_small_file
 from occspark.sinks.stage import materialize
-from occspark.sources.tables import Tables
+from occspark.sources.tables import Tables, table_path
 
 
 def filtered_core(occurrence: DataFrame, boundary: DataFrame,
@@ -87,7 +90,7 @@ def select_located(spark: SparkSession, root: str) -> DataFrame:
     return pick(Tables(spark, root).occurrence).select(*ROW_ID)
 
 
-def select_admin_area(spark: SparkSession, root: str, gid: str = "XN.46_1") -> DataFrame:
+def select_admin_area(spark: SparkSession, root: str, gid: str = ADMIN_AREA) -> DataFrame:
     """Rows tagged with the region's administrative area code."""
     from occspark.operators.selection import select_admin_area as pick
     return pick(Tables(spark, root).occurrence, gid).select(*ROW_ID)
@@ -109,22 +112,42 @@ def select_missing_kingdom(spark: SparkSession, root: str) -> DataFrame:
     return select_missing(Tables(spark, root).occurrence, "kingdom", include_empty=True).select(*ROW_ID)
 
 
+def compare_region_selections(spark: SparkSession, root: str, gid: str = ADMIN_AREA) -> DataFrame:
+    """Per dataset: located rows inside the boundary and tagged with the area code, and those that are only one of the two."""
+    t = Tables(spark, root)
+    located = t.occurrence.where(located_condition()).select("datasetKey", "level1Gid", "decimalLongitude", "decimalLatitude")
+    inside = F.size("_ids") > 0
+    tagged = F.coalesce(F.col("level1Gid") == gid, F.lit(False))
+    return (locate(located, t.boundary, out="_ids", keep_all=True).where(inside | tagged).groupBy("datasetKey")
+            .agg(F.count_if(inside & tagged).alias("n_both"), F.count_if(inside & ~tagged).alias("n_missed"),
+                 F.count_if(tagged & ~inside).alias("n_extra")))
+
+
+def verbatim_boolean_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The boolean columns of the loaded verbatim table that the repair step turns into text.
+
+    Filtering rows changes no type, so the names come from the schema alone."""
+    loaded = spark.read.parquet(table_path(root, "verbatim_loaded"))
+    return spark.createDataFrame([(c,) for c in booleans_to_text(loaded)[1]], "column_name string")
+
+
 def clip_occurrences(spark: SparkSession, root: str, stage_root: str | None = None) -> tuple[DataFrame, list[str]]:
     """Store the filtered core as stage table ``occurrence_filtered``.
 
     All occurrence columns keep their order, ``via`` is appended, and boolean
     columns other than ``has*`` become text.  Returns the stored table and the
-    names of the columns turned to text.
+    names of the columns turned to text, which are also written beside it.
     """
     t = Tables(spark, root)
     core, changed = booleans_to_text(filtered_core(t.occurrence, t.boundary))
     stage_root = stage_root or shared_dir(spark, "stage")
+    write_small_file(spark, f"{stage_root}/occurrence_filtered.booleans.json", json.dumps(changed), replace=True)
     return materialize(core, stage_root, "occurrence_filtered"), changed
 
 
-def clip_download_to_region(spark: SparkSession, root: str) -> DataFrame:
+def clip_download_to_region(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
     """Whole regional clip, stored as a stage table; returns its key and repaired columns."""
-    stored, _ = clip_occurrences(spark, root)
+    stored, _ = clip_occurrences(spark, root, stage_root)
     return stored.select(*ROW_ID, "via", "isInCluster", "repatriated")
 
 

@@ -35,25 +35,17 @@ def header_line(columns: list[str], sep: str) -> str:
     return sep.join(quoted(c) for c in columns)
 
 
-def delimited_line(df: DataFrame, sep: str) -> F.Column:
-    """One row of ``df`` as delimited text."""
-    fields = []
-    for field in df.schema.fields:
-        column = F.col(f"`{field.name}`")
-        kind = field.dataType.typeName()
-        text = F.date_format(column, TIMESTAMP_FORMAT) if kind == "timestamp" else column.cast("string")
-        if kind in ("string", "char", "varchar"):
-            special = text.contains(sep) | text.contains('"') | text.contains("\n") | text.contains("\r") | (text == "")
-            text = F.when(special, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
-        fields.append(F.coalesce(text, F.lit("")))
-    return F.concat_ws(sep, *fields)
+def delimited_line(columns: list[str], sep: str) -> F.Column:
+    """One row as delimited text."""
+    options = _options(sep) | {"nullValue": "", "emptyValue": '""'}
+    return F.to_csv(F.struct(*[F.col(f"`{c}`") for c in columns]), {k: str(v) for k, v in options.items()})
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "\t", order: list[str] | None = None,
                      partitions: int | None = None) -> str:
     """Write ``df`` as UTF-8 delimited text in ``order`` (by default that of its first column)."""
     return write_lines(df, path, order or df.columns[:1], header=header_line(df.columns, sep), partitions=partitions,
-                       line=delimited_line(df, sep))
+                       line=delimited_line(df.columns, sep))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t",

@@ -66,8 +66,7 @@ def write_lines(rows: DataFrame, path: str, order: list[str], header: str | None
         head = rows.sparkSession.createDataFrame([(0,)], "_rank int")
         body = body.unionByName(head, allowMissingColumns=True)
         render = F.when(F.col("_rank") == 0, F.lit(header)).otherwise(render)
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = body.repartitionByRange(n, "_rank", *order).sortWithinPartitions("_rank", *order)
+    ordered = sorted_by_key(body, ["_rank"], order, partitions)
     if prepare is not None:
         ordered = prepare(ordered)
     ordered.select(render.alias("line")).write.mode("errorifexists").text(path)

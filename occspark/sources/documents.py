@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from occspark.operators.indexes import parse_index_lines
+from occspark.sinks.files import qualified
 
 
 def read_index(spark: SparkSession, path: str, kind: str = "code") -> DataFrame:
@@ -37,15 +38,15 @@ def scan_registry(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 
 def scan_sidecars(spark: SparkSession, path: str, download: int) -> DataFrame:
-    """XML documents of one unpacked download as (download, path, datasetKey, content).
+    """Documents of one unpacked download as (download, path, datasetKey, content).
 
-    ``path`` is relative to the download folder; dataset documents take their
-    key from the file name ``dataset/<key>.xml``.
+    ``path`` is relative to the download folder, however that folder is named; dataset
+    documents take their key from the file name ``dataset/<key>.xml``.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.xml").load(path))
-    base = path.rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace("path", r"^file:", ""), "^" + base.replace(".", "[.]"), "")
+    base = qualified(spark, path).rstrip("/") + "/"
+    rel = F.expr(f"substring(path, {len(base) + 1})")
     key = F.regexp_extract(rel, r"^dataset/([^/]+)[.]xml$", 1)
     return files.select(F.lit(download).alias("download"), rel.alias("path"),
                         F.when(key != "", key).alias("datasetKey"), "content")

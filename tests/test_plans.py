@@ -48,7 +48,7 @@ def test_packaged_archives_hold_each_dataset_in_input_order(spark, data_dir):
 
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     work = shared_dir(spark, "test")
-    manifest = package(archive_members(t), f"{work}/archives", work, "zip", partitions=4,
+    manifest = package(archive_members(t.occurrence, t.verbatim, t.multimedia, t.dataset, t.sidecar), f"{work}/archives", work, "zip", partitions=4,
                        block_lines=50).collect()
     occ = t.occurrence
     expected = {}
