@@ -135,3 +135,20 @@ PENDING_DATASETS_RESUME_SQL = ("WITH " + _LATEST.format(stage="catalog_sync") +
 SELECT d.key AS datasetKey, l.last_status FROM dataset d LEFT JOIN latest l ON l.datasetKey = d.key
 WHERE l.last_status IS NULL OR l.last_status <> 'ok'
 """)
+
+BUILD_CATALOG_REQUESTS_SQL = """
+WITH harvest AS (
+  SELECT DISTINCT datasetKey FROM occurrence
+  WHERE regexp_full_match(datasetKey, '[A-Za-z0-9]{8}-[A-Za-z0-9]{4}-[A-Za-z0-9]{4}-[A-Za-z0-9]{4}-[A-Za-z0-9]{12}')),
+matches AS (SELECT guid, count(*) AS n, min(uid) AS uid FROM catalog_resource WHERE guid IS NOT NULL GROUP BY guid)
+SELECT d.key AS guid, CASE WHEN m.n = 1 THEN 'PUT' ELSE 'POST' END AS method,
+       '/ws/dataResource' || coalesce('/' || m.uid, '') AS path,
+       d.title || ' (Northland)' AS name, d.description || ' (Northland)' AS pubDescription, d.homepage AS websiteUrl,
+       d.license AS rights, d.citation.text AS citation, CAST(NULL AS VARCHAR) AS address, CAST(NULL AS VARCHAR) AS networkMembership,
+       CAST([] AS VARCHAR[]) AS hubMembership, CAST([] AS VARCHAR[]) AS taxonomyCoverageHints, CAST([] AS VARCHAR[]) AS attributions,
+       'records' AS resourceType, 'identified' AS status, true AS gbifDataset,
+       ['point occurrence data', 'gbif import'] AS contentTypes,
+       {'protocol': 'DwCA', 'url': 'https://catalog.example.org/split/' || d.key || '.zip', 'termsForUniqueKey': ['gbifID']} AS connectionParameters
+FROM dataset d JOIN harvest h ON h.datasetKey = d.key LEFT JOIN matches m ON m.guid = d.key
+WHERE coalesce(m.n, 0) <= 1
+"""

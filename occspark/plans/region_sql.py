@@ -128,3 +128,54 @@ SELECT_MISSING_LONGITUDE_SQL = "SELECT download, line_no, gbifID FROM occurrence
 SELECT_MISSING_KINGDOM_SQL = """
 SELECT download, line_no, gbifID FROM occurrence WHERE kingdom IS NULL OR kingdom = ''
 """
+
+COMPARE_REGION_SELECTIONS_SQL = f"""
+WITH {_INSIDE_CTES},
+marked AS (
+  SELECT o.datasetKey, i.download IS NOT NULL AS inside, coalesce(o.level1Gid = 'XN.46_1', false) AS tagged
+  FROM occurrence o LEFT JOIN inside i USING (download, line_no)
+  WHERE o.hasCoordinate AND NOT o.hasGeospatialIssues AND o.decimalLongitude IS NOT NULL AND o.decimalLatitude IS NOT NULL)
+SELECT datasetKey, count(*) FILTER (inside AND tagged) AS n_both, count(*) FILTER (inside AND NOT tagged) AS n_missed,
+       count(*) FILTER (tagged AND NOT inside) AS n_extra
+FROM marked WHERE inside OR tagged GROUP BY datasetKey
+"""
+
+VERBATIM_BOOLEAN_COLUMNS_SQL = """
+SELECT column_name FROM (DESCRIBE verbatim_loaded) WHERE column_type = 'BOOLEAN' AND NOT starts_with(column_name, 'has')
+"""
+
+# The columns of the filtered stage table, with its booleans as text.
+EXPORT_FILTERED_OCCURRENCE_SQL = f"""
+WITH {_INSIDE_CTES}, {_FILTERED_CTE}
+SELECT * EXCLUDE (via) REPLACE (CAST(isInCluster AS VARCHAR) AS isInCluster, CAST(repatriated AS VARCHAR) AS repatriated)
+FROM filtered
+"""
+
+EXPORT_FILTERED_VERBATIM_SQL = f"""
+WITH {_INSIDE_CTES}, {_FILTERED_CTE}
+SELECT * FROM verbatim WHERE gbifID IN (SELECT gbifID FROM filtered)
+"""
+
+REGIONAL_PIPELINE_SQL = f"""
+WITH {_INSIDE_CTES}, {_FILTERED_CTE},
+clipped_verbatim AS (SELECT gbifID FROM verbatim WHERE gbifID IN (SELECT gbifID FROM filtered)),
+split AS (SELECT gbifID, datasetKey FROM filtered WHERE coalesce({_VALID}, false)),
+n AS (SELECT
+  (SELECT count(*) FROM occurrence) AS core, (SELECT count(*) FROM filtered) AS clipped,
+  (SELECT count(*) FROM verbatim) AS verbatim, (SELECT count(*) FROM clipped_verbatim) AS clipped_verbatim,
+  (SELECT count(*) FROM split) AS split, (SELECT count(*) FROM multimedia) AS media,
+  (SELECT count(*) FROM clipped_verbatim WHERE gbifID IN (SELECT gbifID FROM split)) AS split_verbatim,
+  (SELECT count(*) FROM multimedia WHERE gbifID IN (SELECT gbifID FROM split)) AS split_media,
+  (SELECT count(DISTINCT datasetKey) FROM split) AS keys,
+  (SELECT count(*) FROM dataset d WHERE key IN (SELECT datasetKey FROM split)
+     AND (SELECT count(*) FROM catalog_resource r WHERE r.guid = d.key) <= 1) AS synced)
+SELECT unnest([
+  {{'stage': 'clip_occurrence', 'n_in': core, 'n_out': clipped}},
+  {{'stage': 'clip_verbatim', 'n_in': verbatim, 'n_out': clipped_verbatim}},
+  {{'stage': 'split_occurrence', 'n_in': clipped, 'n_out': split}},
+  {{'stage': 'split_verbatim', 'n_in': clipped_verbatim, 'n_out': split_verbatim}},
+  {{'stage': 'split_multimedia', 'n_in': media, 'n_out': split_media}},
+  {{'stage': 'package', 'n_in': split + split_verbatim + split_media, 'n_out': split + split_verbatim + split_media}},
+  {{'stage': 'sync', 'n_in': keys, 'n_out': synced}}], recursive := true)
+FROM n
+"""

@@ -108,3 +108,25 @@ lines AS (
   UNION ALL SELECT 'institution', code, array_to_string(list(datasetKey ORDER BY first), '|') FROM inf GROUP BY code)
 SELECT kind, key, key || ':' || value AS line FROM lines
 """
+
+MEDIA_TYPE_SUMMARY_SQL = f"""
+WITH {_INDEX_CTE},
+shares AS (
+  SELECT datasetKey, count(*) FILTER (gbifID IN (SELECT gbifID FROM multimedia)) / count(*) AS share_with_media
+  FROM idx GROUP BY datasetKey)
+SELECT i.datasetKey, m.type, m.format, count(*) AS n_media, any_value(s.share_with_media) AS share_with_media
+FROM multimedia m JOIN idx i USING (gbifID) JOIN shares s ON s.datasetKey = i.datasetKey
+GROUP BY i.datasetKey, m.type, m.format
+"""
+
+REFRESH_SPLIT_FROM_LATER_DOWNLOAD_SQL = f"""
+WITH valid AS (SELECT *, download * 10000000000 + line_no AS place FROM occurrence WHERE {_VALID}),
+last AS (
+  SELECT gbifID, arg_max(datasetKey, place) AS datasetKey, arg_max(download, place) AS download, arg_max(line_no, place) AS line_no,
+         arg_max(datasetKey, place) FILTER (download < 3) AS previous_key, bool_or(download >= 3) AS sent
+  FROM valid GROUP BY gbifID)
+SELECT gbifID, datasetKey, download, line_no, previous_key,
+       CASE WHEN previous_key IS NULL THEN 'added' WHEN NOT sent THEN 'kept'
+            WHEN datasetKey <> previous_key THEN 'moved' ELSE 'updated' END AS change
+FROM last
+"""

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from occspark.sinks.files import path_exists, write_small_file
+from occspark.sinks.files import data_files, path_exists, write_small_file
 
 
 def marker(out: str, batch_id: int) -> str:
@@ -40,3 +40,10 @@ def committed(spark: SparkSession, out: str) -> list[tuple[int, str]]:
     files = spark.read.text(commits, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"/(\d+)$", 1).cast("long").alias("id"), "value")
     return sorted((int(r["id"]), r["value"].strip()) for r in files.collect())
+
+
+def newest(spark: SparkSession, out: str) -> str | None:
+    """The folder of the last committed batch; only its marker is read."""
+    commits = f"{out}/_commits"
+    markers = data_files(spark, commits) if path_exists(spark, commits) else []
+    return spark.read.text(markers[-1], wholetext=True).first()["value"].strip() if markers else None

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from occspark.operators.quality import quarantine, validate_keys
 from occspark.operators.sequence import number_within_key
-from occspark.sinks.commits import commit, committed, is_committed, new_batch_folder
+from occspark.sinks.commits import commit, committed, is_committed, new_batch_folder, newest
 from occspark.sinks.split import tsv_line, write_lines, write_split
 
 ORDER = ["download", "line_no"]
@@ -34,14 +34,14 @@ def _process_batch(out: str, columns: list[str]):
         spark = batch.sparkSession
         if is_committed(spark, out, batch_id):
             return
-        done = committed(spark, out)
+        before = newest(spark, out)
         folder = new_batch_folder(out, batch_id)
         valid, _ = validate_keys(batch)
         rejects = quarantine(batch)
         write_lines(rejects, f"{folder}/occurrence_error", ORDER,
                     line=F.concat_ws("\t", tsv_line(columns), F.col("quote_count").cast("string")))
-        if done:
-            counts = spark.read.parquet(f"{done[-1][1]}/counts")
+        if before:
+            counts = spark.read.parquet(f"{before}/counts")
         else:
             counts = spark.createDataFrame([], "datasetKey string, n bigint")
         new_keys = valid.select("datasetKey").distinct().join(counts, "datasetKey", "left_anti")

@@ -95,3 +95,30 @@ def test_relink_resources(spark, resources):
     assert [f.name for f in cat.relink_resources(overrides, resources, providers, datasets).schema] == [
         "uid", "guid", "action", "reason", "provider_uid", "institution_uid", "collection_uid",
         "refresh_provider"]
+
+
+def test_sync_restarts_and_leaves_conflicts_open(spark, data_dir):
+    import os
+
+    from occspark.plans.catalog import known_datasets, sync_datasets
+    from occspark.session import shared_dir
+    from occspark.sinks.stage import read_stage
+    from occspark.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    out = shared_dir(spark, "test")
+    datasets = known_datasets(t, t.occurrence)
+    first = sync_datasets(t, datasets, out).collect()
+    conflicts = {r["guid"] for r in first if r["action"] == "conflict"}
+    assert {r["action"] for r in first} >= {"create"} and conflicts
+    done = read_stage(spark, out, "sync_ledger").subtract(t.sync_ledger.select("stage", "datasetKey", "attempt", "status", "logged_at"))
+    assert {r["datasetKey"] for r in done.collect()} == {r["guid"] for r in first if r["entity"] == "resource"} - conflicts
+    assert "create" not in {r["action"] for r in sync_datasets(t, datasets, out).collect()}
+
+
+def test_a_value_cleared_in_the_registry_is_cleared_in_the_catalog(spark, keys, resources):
+    plan = spark.createDataFrame([(A, "update", "dr1")], "guid string, action string, uid string")
+    records = spark.createDataFrame([(A, None, None)], "guid string, name string, provider_uid string")
+    now = resources.withColumn("provider_uid", F.lit("dp1"))
+    row = cat.next_snapshot(now, plan, records).where("uid = 'dr1'").first()
+    assert (row["name"], row["provider_uid"]) == (None, "dp1")

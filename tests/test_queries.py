@@ -2,12 +2,20 @@
 
 import pytest
 
-from occspark.plans import archive, archive_sql, catalog, catalog_sql, io, io_sql, region, region_sql
+from occspark.plans import archive, archive_sql, catalog, catalog_sql, harvest, io, io_sql, region, region_sql
 from occspark.plans import split, split_sql, taxa, taxa_sql
 
 from .conftest import duck, rows
 
 CASES = [
+    (harvest.regional_pipeline, region_sql.REGIONAL_PIPELINE_SQL),
+    (io.export_filtered_occurrence, region_sql.EXPORT_FILTERED_OCCURRENCE_SQL),
+    (io.export_filtered_verbatim, region_sql.EXPORT_FILTERED_VERBATIM_SQL),
+    (region.compare_region_selections, region_sql.COMPARE_REGION_SELECTIONS_SQL),
+    (region.verbatim_boolean_columns, region_sql.VERBATIM_BOOLEAN_COLUMNS_SQL),
+    (split.refresh_split_from_later_download, split_sql.REFRESH_SPLIT_FROM_LATER_DOWNLOAD_SQL),
+    (split.media_type_summary, split_sql.MEDIA_TYPE_SUMMARY_SQL),
+    (catalog.build_catalog_requests, catalog_sql.BUILD_CATALOG_REQUESTS_SQL),
     (region.region_dataset_summary, region_sql.REGION_DATASET_SUMMARY_SQL),
     (region.clip_to_boundary, region_sql.CLIP_TO_BOUNDARY_SQL),
     (region.flag_within_region, region_sql.FLAG_WITHIN_REGION_SQL),

@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from occspark.operators.quality import validate_keys
+from occspark.plans.archive import write_attribution_files
 from occspark.plans.split import append_split, refresh_split, split_core, split_folders
 from occspark.session import shared_dir
 from occspark.sinks.delimited import export_delimited, load_delimited
 from occspark.sinks.package import MEMBER_SCHEMA, package
 from occspark.sinks.split import part_files, read_assembled, tsv_line, write_lines
-from occspark.sources.documents import read_index
+from occspark.sinks import package as package_module
+from occspark.sinks.stage import materialize, read_stage
+from occspark.sources.documents import read_index, scan_sidecars
 from occspark.sources.text import import_with_positions, scan_core, scan_extension
 
 K1 = "aaaaaaaa-0000-4000-8000-00000000000a"
@@ -143,6 +146,49 @@ def test_archives_unpack_to_members(spark):
                     assert t.extractfile(f"{key}/meta.xml").read() == b"<meta/>"
 
 
+def test_zip64_archives_open(tmp_path, monkeypatch):
+    monkeypatch.setattr(package_module, "ZIP64_FROM", 1000)
+    fs, members = package_module.filesystem(str(tmp_path))[0], []
+    for n, text in enumerate([b"small", b"large " * 5000, b"after the large one"]):
+        chunk = package_module._Chunk(fs, str(tmp_path), ("k", n, f"{n}.txt", 1, 0, 0), 0, 0, "zip")
+        chunk.add(text, 1)
+        done = chunk.close()
+        members.append({"name": f"{n}.txt", "crc": done["crc"], "ulen": done["ulen"], "clen": done["clen"], "paths": [done["path"]]})
+    with fs.open_output_stream(f"{tmp_path}/a.zip") as out:
+        package_module._write_zip(fs, out, members)
+    with zipfile.ZipFile(tmp_path / "a.zip") as archive:
+        assert archive.testzip() is None
+        assert [archive.read(f"{n}.txt") for n in range(3)] == [b"small", b"large " * 5000, b"after the large one"]
+
+
+def test_stage_tables_are_replaced_and_found_again(spark):
+    root = shared_dir(spark, "test")
+    materialize(spark.range(3), root, "numbers")
+    materialize(spark.range(5), root, "numbers")
+    assert read_stage(spark.newSession(), root, "numbers").count() == 5
+
+
+def test_attribution_files_stand_in_dataset_folders(spark, data_dir):
+    out = shared_dir(spark, "test")
+    texts = {r["datasetKey"]: r for r in write_attribution_files(spark, os.path.join(data_dir, "sf0.001"), out).collect()}
+    for key, row in texts.items():
+        for member in ("citations", "rights"):
+            with open(f"{_local(out)}/{key}/{member}.txt", encoding="utf-8", newline="") as file:
+                assert file.read() == row[member]
+    ledger = {r["datasetKey"]: r["status"] for r in spark.read.parquet(f"{out}/sync_ledger").collect()}
+    assert {k for k, s in ledger.items() if s == "ok"} == set(texts)
+    assert "failed" in ledger.values()
+
+
+def test_sidecars_read_the_same_by_any_name_of_the_folder(spark, tmp_path):
+    (tmp_path / "d" / "dataset").mkdir(parents=True)
+    (tmp_path / "d" / "meta.xml").write_bytes(b"<m/>")
+    (tmp_path / "d" / "dataset" / f"{K1}.xml").write_bytes(b"<d/>")
+    expected = {("meta.xml", None, b"<m/>"), (f"dataset/{K1}.xml", K1, b"<d/>")}
+    for name in (f"{tmp_path}/d", f"file:{tmp_path}/d/", os.path.relpath(tmp_path / "d")):
+        assert {(r["path"], r["datasetKey"], bytes(r["content"])) for r in scan_sidecars(spark, name, 1).collect()} == expected
+
+
 def test_a_folder_of_parts_reads_back_every_row(spark):
     core = spark.createDataFrame([(i, f"k{i}") for i in range(1000)], "gbifID long, datasetKey string")
     path = f"{shared_dir(spark, 'test')}/parts"
