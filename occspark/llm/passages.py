@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from occspark.llm import scan
 from occspark.llm.suffixes import common_prefixes, suffix_array
-from occspark.llm.tables import read_table, stored, text_or_empty
+from occspark.llm.tables import read_table, text_or_empty
+from occspark.sinks.stage import stored
 
 LENGTH = 400
 #: Bytes of text in a shard, about.

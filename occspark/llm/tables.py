@@ -1,4 +1,4 @@
-"""Reading input tables and storing intermediate ones."""
+"""Input tables and columns that several operators need."""
 
 from __future__ import annotations
 
@@ -6,26 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from occspark.session import ensure_checkpoint_dir, shared_dir
-
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back.
-
-    Later steps start from the files, so a lost executor never repeats the work
-    before them, and a table used twice is computed once.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    path = f"{shared_dir(spark, purpose)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text"):
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
