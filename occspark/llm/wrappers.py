@@ -192,24 +192,26 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     the same host are aligned in order, so a host with very many pages costs no more
     in the end than one with many layouts.
     """
-    def aligned(batches):
-        known: dict[str, list] = {}
-        seen: set[tuple[str, str]] = set()
-        for batch in batches:
-            for host, html in zip(batch["host"].to_pylist(), batch[batch.schema.names[1]]):
-                text = html.as_py()
-                now = page_expression(text) if batch.schema.names[1] == "html" else json.loads(text)
-                key = (host, json.dumps(now))
-                if key not in seen:
-                    seen.add(key)
-                    known[host] = align(known[host], now) if host in known else now
-        yield pa.RecordBatch.from_arrays([pa.array(list(known), pa.string()), pa.array([json.dumps(w) for w in known.values()], pa.string()),
-                                          pa.array([article_element(w) for w in known.values()], pa.string())], ["host", "wrapper", "element"])
+    def aligned(parse):
+        def run(batches):
+            known: dict[str, list] = {}
+            seen: set[tuple[str, str]] = set()
+            for batch in batches:
+                for host, text in zip(batch[0].to_pylist(), batch[1]):
+                    now = parse(text.as_py())
+                    key = (host, json.dumps(now))
+                    if key not in seen:
+                        seen.add(key)
+                        known[host] = align(known[host], now) if host in known else now
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(known), pa.string()), pa.array([json.dumps(w) for w in known.values()], pa.string()),
+                 pa.array([article_element(w) for w in known.values()], pa.string())], ["host", "wrapper", "element"])
+        return run
 
     fields = "host string, wrapper string, element string"
-    first = pages.where("html is not null").select("host", "html").mapInArrow(aligned, fields)
+    first = pages.where("html is not null").select("host", "html").mapInArrow(aligned(page_expression), fields)
     different = first.select("host", "wrapper").distinct()
-    return different.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(aligned, fields)
+    return different.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(aligned(json.loads), fields)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
