@@ -108,8 +108,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars
             .join(first.select(F.col("hash").alias("b"), F.col("first").alias("first_b")), "b")
             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("hash")).distinct()
             .withColumn("late", F.lit(True)))
+    # Stored first, so that the join splits a line that very many documents hold.
     repeated = (counted.join(late, "hash", "left").where(F.col("late") | ((F.col("n") > 1) & (2 * F.col("settings") > F.col("n"))))
                 .select("hash", F.when(F.col("late").isNull(), F.col("first")).alias("kept")))
+    repeated = stored(repeated, "repeated-lines")
     gone = (places.select("doc_id", "pos", "hash").join(repeated, "hash")
             .where(F.col("kept").isNull() | (F.struct("doc_id", "pos") != F.col("kept")))
             .groupBy("doc_id").agg(F.collect_set("pos").alias("_gone")))
