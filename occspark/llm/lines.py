@@ -114,12 +114,14 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars
     repeated = stored(repeated, "repeated-lines")
     gone = (places.select("doc_id", "pos", "hash").join(repeated, "hash")
             .where(F.col("kept").isNull() | (F.struct("doc_id", "pos") != F.col("kept")))
-            .groupBy("doc_id").agg(F.collect_set("pos").alias("_gone")))
-    kept = docs.drop("lines_removed").join(gone, "doc_id", "left")
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    return kept.select(*(F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")).alias("text") if c == "text"
-                         else F.col(c) for c in docs.columns if c != "lines_removed"),
-                       F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+            .groupBy("doc_id").agg(F.collect_set("pos").alias("gone")))
+    columns = [c for c in docs.columns if c != "lines_removed"]
+    # Whole rows go along as one column, so their names cannot clash with the ones used here.
+    rows = docs.select("doc_id", F.col("text").alias("whole"), F.struct(*columns).alias("row")).join(gone, "doc_id", "left")
+    left = F.array_join(F.filter(F.split("whole", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("whole")).otherwise(left).alias("text")
+    return rows.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in columns),
+                       F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

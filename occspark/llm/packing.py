@@ -138,9 +138,9 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
                                   "length long, first long, last long, sequence long, offset long")
     ranked = number_within_key(pieces.drop("sequence_id", "offset"), ["length"], order, "_rank")
     return (ranked.join(F.broadcast(table), (ranked["length"] == table["length"])
-                        & F.col("_rank").between(F.col("first"), F.col("last")))
+                        & ranked["_rank"].between(table["first"], table["last"]))
             .select(*(ranked[c] for c in ranked.columns if c != "_rank"),
-                    (F.col("sequence") + F.col("_rank") - F.col("first")).alias("sequence_id"), "offset"))
+                    (table["sequence"] + ranked["_rank"] - table["first"]).alias("sequence_id"), table["offset"]))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Columns that operators add themselves; a table may already have them.
-CLASHING = ["score", "predicted", "severity", "toxic", "items", "lines_removed", "sequence_id", "offset", "host", "rank", "print", "row"]
+CLASHING = ["score", "predicted", "severity", "toxic", "items", "lines_removed", "sequence_id", "offset", "host", "rank", "print", "row",
+            "gone", "whole", "first", "last", "length", "label", "shard"]
 
 
 def prose(seed: int, words: int) -> str:

@@ -138,6 +138,8 @@ def test_odd_and_missing_rows(spark, odd_documents, no_documents):
     for table, expected in ((odd_documents, n), (no_documents, 0)):
         assert simhash.near_duplicates(table).count() == expected
         assert passages.without_repeats(table).count() == expected
-        assert lines.remove_repeated_lines(table).count() == expected
+        cleaned = lines.remove_repeated_lines(table)
+        assert cleaned.count() == expected
+        assert set(cleaned.columns) == {*table.columns, "lines_removed"}
         assert decontamination.with_benchmark_items(table, items).count() == expected
         assert decontamination.with_benchmark_items(table, items.limit(0)).count() == expected
