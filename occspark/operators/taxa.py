@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from occspark.functions.names import canonical_parts
+from occspark.sinks.stage import stored
 
 # The 32 taxon columns of the core, in table order, that make up one taxon row.
 TAXON_COLUMNS = (
@@ -22,6 +23,9 @@ TAXON_COLUMNS = (
     "infragenericEpithet", "specificEpithet", "infraspecificEpithet", "cultivarEpithet",
     "vernacularName", "taxonRemarks", "nomenclaturalCode", "nomenclaturalStatus")
 
+# First places of so many taxa at most are sent to all tasks; more are joined by a shuffle.
+BROADCAST_TAXA = 2_000_000
+
 
 def period_of(date_col: str, cut: str):
     """'before' / 'after' by binary text comparison with the cut, null otherwise."""
@@ -85,10 +89,13 @@ def distinct_taxa(df: DataFrame, order: tuple[str, ...] = ("download", "line_no"
     first row in input order.
 
     The first place of each taxon is found on three narrow columns; only those rows are
-    then fetched whole, so no wide row is sorted or compared.
+    then fetched whole.  The places are broadcast up to a checked number of taxa, so no
+    wide row is shuffled or sorted.
     """
     place = F.struct(*order)
-    first = df.groupBy(key).agg(F.min(place).alias("_first"))
+    first = stored(df.groupBy(key).agg(F.min(place).alias("_first")), "first-places")
+    if first.count() <= BROADCAST_TAXA:
+        first = F.broadcast(first)
     same = df[key].eqNullSafe(F.col("_key"))
     rows = df.withColumn("_place", place).join(first.withColumnRenamed(key, "_key"), same & (F.col("_place") == F.col("_first")))
     return rows.dropDuplicates(["_key"]).select(*columns)

@@ -72,3 +72,28 @@ def test_region_summary_reuses_one_exchange_of_region_rows(spark, sf001):
     plan = _plan(df)
     assert "isFinalPlan=true" in plan
     assert plan.count("ReusedExchange") >= 2
+
+
+def test_taxon_list_shuffles_and_sorts_no_wide_rows(spark, sf001):
+    from occspark.operators.taxa import distinct_taxa
+    plan = _plan(distinct_taxa(Tables(spark, sf001).occurrence))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_tracing_indexes_only_the_records_asked_for(spark, sf001):
+    from occspark.operators.routing import trace_records
+    t = Tables(spark, sf001)
+    traced = trace_records(t.verbatim.select("gbifID"), t.occurrence, t.verbatim.select("gbifID").limit(3))
+    # The core is cut down to the ids before its rows are grouped.
+    plan = traced._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("max_by") < plan.rindex("LeftSemi")
+
+
+def test_extension_meets_the_index_once(spark, sf001):
+    from occspark.operators.routing import id_index
+    from occspark.plans.split import split_extension
+    from occspark.session import shared_dir
+    t = Tables(spark, sf001)
+    routed, n_orphans = split_extension(t.verbatim, id_index(t.occurrence), shared_dir(spark, "test"), "verbatim", ("download", "line_no"))
+    assert "Join" not in _plan(routed)
+    assert routed.count() + n_orphans == t.verbatim.count()
