@@ -13,15 +13,10 @@ from pyspark.sql import functions as F
 
 from occspark.functions.names import canonical_parts
 from occspark.sinks.stage import stored
+from occspark.sources.schemas import TAXON_DDL
 
-# The 32 taxon columns of the core, in table order, that make up one taxon row.
-TAXON_COLUMNS = (
-    "scientificName", "acceptedScientificName", "taxonRank", "taxonomicStatus", "taxonKey",
-    "acceptedTaxonKey", "kingdomKey", "phylumKey", "classKey", "orderKey", "familyKey",
-    "genusKey", "subgenusKey", "speciesKey", "kingdom", "phylum", "class", "order",
-    "family", "subfamily", "genus", "genericName", "subgenus", "species",
-    "infragenericEpithet", "specificEpithet", "infraspecificEpithet", "cultivarEpithet",
-    "vernacularName", "taxonRemarks", "nomenclaturalCode", "nomenclaturalStatus")
+# The taxon columns of the core, in table order, that make up one taxon row.
+TAXON_COLUMNS = tuple(field.split()[0].strip("`") for field in TAXON_DDL.split(", "))
 
 # First places of so many taxa at most are sent to all tasks; more are joined by a shuffle.
 BROADCAST_TAXA = 2_000_000
