@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from occspark.functions.keys import is_valid_key
 from occspark.functions.text import row_quote_count

@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from occspark.operators.quality import valid_rows
 from occspark.operators.routing import id_index
 from occspark.operators.spatial import locate

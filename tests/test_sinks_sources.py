@@ -1,6 +1,5 @@
 """Round trips through files: delimited text, split files, archives, text scans, index lines."""
 
-import io
 import os
 import tarfile
 import tempfile
@@ -9,7 +8,6 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from occspark.operators.quality import validate_keys
 from occspark.plans.archive import write_attribution_files
 from occspark.plans.split import append_split, refresh_split, split_core, split_folders
 from occspark.session import shared_dir
