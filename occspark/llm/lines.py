@@ -1,8 +1,8 @@
 """Repeated lines across documents, exact or within a few edits.
 
-A line that recurs amid different neighbours (a notice, a menu, a licence) is removed
-everywhere but at its first place.  A line that recurs because its whole document was
-copied keeps its neighbours; it is left for the removal of duplicate documents.
+A line that recurs, in other documents or in its own, is removed everywhere but at its
+first place.  Documents whose texts are equal as a whole count as one: all of them lose
+the same lines, and they are left for the removal of duplicate documents.
 
 Lines within ``max_edits`` edits are found by a segment join.  A line is cut into
 ``max_edits + 1`` segments; a second line that close must hold one of them unchanged,
@@ -27,15 +27,15 @@ BROADCAST_HASHES = 500_000
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank: doc_id, pos, line (trimmed), hash and a hash of its two neighbours."""
+    """Each line that is not blank: doc_id, body (a hash of the whole text), pos, line (trimmed), hash and a hash of its two neighbours."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
     hashes = F.transform("lines", lambda line: F.xxhash64(line))
     around = F.arrays_zip(F.col("lines").alias("line"), F.concat(F.array(F.lit(0).cast("long")), "hashes").alias("before"),
                           F.slice("hashes", 2, F.greatest(F.size("hashes"), F.lit(1))).alias("after"))
     half = 0xFFFFFFFF
-    return (docs.where("text is not null").select("doc_id", lines.alias("lines")).withColumn("hashes", hashes)
-            .select("doc_id", F.posexplode(around).alias("pos", "at"))
-            .select("doc_id", "pos", F.col("at.line").alias("line"), F.xxhash64("at.line").alias("hash"),
+    return (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("body"), lines.alias("lines")).withColumn("hashes", hashes)
+            .select("doc_id", "body", F.posexplode(around).alias("pos", "at"))
+            .select("doc_id", "body", "pos", F.col("at.line").alias("line"), F.xxhash64("at.line").alias("hash"),
                     F.shiftleft(F.col("at.before").bitwiseAND(half), 32).bitwiseOR(F.coalesce(F.col("at.after"), F.lit(0)).bitwiseAND(half)).alias("around"))
             .where("line <> ''"))
 
@@ -89,19 +89,19 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars
     """``docs`` without repeated lines, and ``lines_removed``; every row and every other column stays.
 
     Lines are compared with white space runs as one space.  Of equal lines the one with
-    the smallest (doc_id, position) stays, if more than half of all places have neighbours of
-    their own; a line close to an earlier one goes if both neighbours differ.  Blank
-    lines and null texts stay as they are.  Rows that repeat a doc_id lose the same lines.
+    the smallest (doc_id, position) stays; a line close to an earlier one goes if both
+    neighbours differ.  Rows with equal texts lose the same lines, so a line that recurs
+    only in copies of its whole text stays.  Blank lines and null texts stay as they are.
     """
     every = _occurrences(docs.select("doc_id", F.col("text").cast("string").alias("text")))
     own, sought = _keys(F.col("line"), max_edits)
     compared = F.length("line") >= min_chars
-    places = stored(every.select("doc_id", "pos", "hash", "around", F.when(compared, own).alias("own"), F.when(compared, sought).alias("sought")), "lines")
-    counted = (places.groupBy("hash", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "pos")).alias("first"))
-               .groupBy("hash").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("settings"), F.min("first").alias("first")))
+    places = stored(every.select("doc_id", "body", "pos", "hash", "around", F.when(compared, own).alias("own"), F.when(compared, sought).alias("sought")), "lines")
+    place, spot = F.struct("doc_id", "body", "pos"), F.struct("body", "pos")
+    counted = places.groupBy("hash").agg(F.min(place).alias("first"), (F.min(spot) != F.max(spot)).alias("recurs"))
     counted = stored(counted, "line-counts")
     firsts = (places.where("own is not null").join(counted.select("hash", "first"), "hash")
-              .where(F.struct("doc_id", "pos") == F.col("first")).select("hash", "around", "own", "sought").dropDuplicates(["hash"]))
+              .where(place.eqNullSafe(F.col("first"))).select("hash", "around", "own", "sought").dropDuplicates(["hash"]))
     near = near_lines(firsts, every.select("hash", "line"), max_edits)
     first = counted.select("hash", "first")
     late = (near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")
@@ -109,15 +109,15 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars
             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("hash")).distinct()
             .withColumn("late", F.lit(True)))
     # Stored first, so that the join splits a line that very many documents hold.
-    repeated = (counted.join(late, "hash", "left").where(F.col("late") | ((F.col("n") > 1) & (2 * F.col("settings") > F.col("n"))))
-                .select("hash", F.when(F.col("late").isNull(), F.col("first")).alias("kept")))
+    repeated = (counted.join(late, "hash", "left").where(F.col("late") | F.col("recurs"))
+                .select("hash", F.when(F.col("late").isNull(), F.struct("first.body", "first.pos")).alias("kept")))
     repeated = stored(repeated, "repeated-lines")
-    gone = (places.select("doc_id", "pos", "hash").join(repeated, "hash")
-            .where(F.col("kept").isNull() | (F.struct("doc_id", "pos") != F.col("kept")))
-            .groupBy("doc_id").agg(F.collect_set("pos").alias("gone")))
+    gone = (places.select("doc_id", "body", "pos", "hash").join(repeated, "hash").where(F.col("kept").isNull() | (spot != F.col("kept")))
+            .groupBy(F.col("doc_id").alias("gone_id"), F.col("body").alias("gone_body")).agg(F.collect_set("pos").alias("gone")))
     columns = [c for c in docs.columns if c != "lines_removed"]
     # Whole rows go along as one column, so their names cannot clash with the ones used here.
-    rows = docs.select("doc_id", F.col("text").alias("whole"), F.struct(*columns).alias("row")).join(gone, "doc_id", "left")
+    rows = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("body"), F.col("text").alias("whole"), F.struct(*columns).alias("row"))
+    rows = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("body") == F.col("gone_body")), "left")
     left = F.array_join(F.filter(F.split("whole", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), F.col("whole")).otherwise(left).alias("text")
     return rows.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in columns),

@@ -100,6 +100,17 @@ def test_repeated_lines_go_and_copied_documents_stay(documents):
     assert found[8]["text"] == copy
 
 
+def test_each_line_stays_once_whatever_stands_around_it(spark, documents):
+    shared, notice = "\n".join(prose(30 + i, 9) for i in range(4)), prose(40, 9)
+    texts = [f"{shared}\n{prose(1, 9)}", f"{prose(2, 9)}\n{shared}", shared, f"{prose(3, 9)}\n\n{notice}\n\nyes\nyes\nyes",
+             f"{prose(4, 9)}\n\n{notice}\n\n{prose(5, 9)}", *[f"{notice}\n{prose(6, 9)}"] * 5]
+    table = documents(texts).unionByName(documents([f"{prose(7, 9)}\n{prose(7, 9)}"]).selectExpr("null as doc_id", "text", "lang", "source", "n_chars"))
+    found = lines.remove_repeated_lines(table).collect()
+    assert {r["doc_id"]: r["lines_removed"] for r in found} == {1: 0, 2: 4, 3: 4, 4: 2, 5: 1, **dict.fromkeys(range(6, 11), 1), None: 1}
+    left = {line for r in found for line in r["text"].split("\n")}
+    assert left - {""} == {line for text in [*texts, prose(7, 9)] for line in text.split("\n")} - {""}
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_segment_join_finds_every_close_pair(spark, edits):
     from pyspark.sql import functions as F
