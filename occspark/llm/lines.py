@@ -27,17 +27,10 @@ BROADCAST_HASHES = 500_000
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank: doc_id, body (a hash of the whole text), pos, line (trimmed), hash and a hash of its two neighbours."""
+    """Each line that is not blank: doc_id, body (a hash of the whole text), pos, line (trimmed) and hash."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
-    hashes = F.transform("lines", lambda line: F.xxhash64(line))
-    around = F.arrays_zip(F.col("lines").alias("line"), F.concat(F.array(F.lit(0).cast("long")), "hashes").alias("before"),
-                          F.slice("hashes", 2, F.greatest(F.size("hashes"), F.lit(1))).alias("after"))
-    half = 0xFFFFFFFF
-    return (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("body"), lines.alias("lines")).withColumn("hashes", hashes)
-            .select("doc_id", "body", F.posexplode(around).alias("pos", "at"))
-            .select("doc_id", "body", "pos", F.col("at.line").alias("line"), F.xxhash64("at.line").alias("hash"),
-                    F.shiftleft(F.col("at.before").bitwiseAND(half), 32).bitwiseOR(F.coalesce(F.col("at.after"), F.lit(0)).bitwiseAND(half)).alias("around"))
-            .where("line <> ''"))
+    return (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(lines).alias("pos", "line"))
+            .where("line <> ''").withColumn("hash", F.xxhash64("line")))
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -64,16 +57,14 @@ def _keys(line: Column, max_edits: int) -> tuple[Column, Column]:
 
 
 def near_lines(lines: DataFrame, texts: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines within ``max_edits`` edits and amid different neighbours.
+    """Pairs (a, b) of hashes of different lines within ``max_edits`` edits.
 
-    ``lines`` has one row for each different line: hash, around, own and sought (from
+    ``lines`` has one row for each different line: hash, own and sought (from
     :func:`_keys`); ``texts`` has hash and line, in any number of copies.
     """
-    index = lines.select(F.explode("own").alias("key"), F.col("hash").alias("a"), F.col("around").alias("around_a"))
-    probe = lines.select(F.explode("sought").alias("key"), F.col("hash").alias("b"), F.col("around").alias("around_b"))
-    differ = F.col("around_a").bitwiseXOR(F.col("around_b"))
-    found = (index.join(probe, "key").where((F.col("a") != F.col("b")) & (F.shiftrightunsigned(differ, 32) != 0)
-                                            & (differ.bitwiseAND(0xFFFFFFFF) != 0))
+    index = lines.select(F.explode("own").alias("key"), F.col("hash").alias("a"))
+    probe = lines.select(F.explode("sought").alias("key"), F.col("hash").alias("b"))
+    found = (index.join(probe, "key").where(F.col("a") != F.col("b"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     found = stored(found, "line-candidates")
     wanted = found.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
@@ -89,19 +80,18 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars
     """``docs`` without repeated lines, and ``lines_removed``; every row and every other column stays.
 
     Lines are compared with white space runs as one space.  Of equal lines the one with
-    the smallest (doc_id, position) stays; a line close to an earlier one goes if both
-    neighbours differ.  Rows with equal texts lose the same lines, so a line that recurs
+    the smallest (doc_id, position) stays; a line close to an earlier one goes.
+    Rows with equal texts lose the same lines, so a line that recurs
     only in copies of its whole text stays.  Blank lines and null texts stay as they are.
     """
     every = _occurrences(docs.select("doc_id", F.col("text").cast("string").alias("text")))
     own, sought = _keys(F.col("line"), max_edits)
     compared = F.length("line") >= min_chars
-    places = stored(every.select("doc_id", "body", "pos", "hash", "around", F.when(compared, own).alias("own"), F.when(compared, sought).alias("sought")), "lines")
+    places = stored(every.select("doc_id", "body", "pos", "hash", F.when(compared, own).alias("own"), F.when(compared, sought).alias("sought")), "lines")
     place, spot = F.struct("doc_id", "body", "pos"), F.struct("body", "pos")
     counted = places.groupBy("hash").agg(F.min(place).alias("first"), (F.min(spot) != F.max(spot)).alias("recurs"))
     counted = stored(counted, "line-counts")
-    firsts = (places.where("own is not null").join(counted.select("hash", "first"), "hash")
-              .where(place.eqNullSafe(F.col("first"))).select("hash", "around", "own", "sought").dropDuplicates(["hash"]))
+    firsts = places.where("own is not null").select("hash", "own", "sought").dropDuplicates(["hash"])
     near = near_lines(firsts, every.select("hash", "line"), max_edits)
     first = counted.select("hash", "first")
     late = (near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")

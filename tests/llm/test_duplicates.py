@@ -111,6 +111,14 @@ def test_each_line_stays_once_whatever_stands_around_it(spark, documents):
     assert left - {""} == {line for text in [*texts, prose(7, 9)] for line in text.split("\n")} - {""}
 
 
+def test_close_lines_go_beside_equal_neighbours(documents):
+    lead, notice = prose(50, 9), prose(51, 9)
+    other = notice[:20] + "q" + notice[21:]
+    texts = [notice, other, f"{lead}\n{notice}\n{prose(52, 9)}", f"{lead}\n{other}\n{prose(53, 9)}"]
+    found = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(documents(texts)).collect()}
+    assert found == {1: notice, 2: "", 3: f"{lead}\n{prose(52, 9)}", 4: prose(53, 9)}
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_segment_join_finds_every_close_pair(spark, edits):
     from pyspark.sql import functions as F
