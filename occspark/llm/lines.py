@@ -4,26 +4,29 @@ A line that recurs, in other documents or in its own, is removed everywhere but
 first place.  Documents whose texts are equal as a whole count as one: all of them lose
 the same lines, and they are left for the removal of duplicate documents.
 
-Lines within ``max_edits`` edits are found by a segment join.  A line is cut into
-``max_edits + 1`` segments; a second line that close must hold one of them unchanged,
-at a place that the two lengths allow.  Segments and the matching substrings meet in an
-equality join, and the edit distance is worked out for what it finds.  Everything is
-expressed in DataFrame functions.
+Lines within a few edits are found by a segment join; how many edits are allowed grows with
+the length of the line.  A line is cut into one segment more than it may have edits; a second
+line that close must hold one of them unchanged, at a place that the two lengths allow.
+Segments and the matching substrings meet in an equality join, and the edit distance is
+worked out for what it finds.  Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occspark.llm.tables import read_table
 from occspark.sinks.stage import stored
 
-MAX_EDITS = 1
 #: Shorter lines count as repeated only if they are equal.
 MIN_CHARS = 20
 #: Up to so many line hashes are sent to all tasks; more are joined by a shuffle.
 BROADCAST_HASHES = 500_000
+#: No string is so long that more edits are allowed.
+MOST_EDITS = 27
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -33,37 +36,42 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             .where("line <> ''").withColumn("hash", F.xxhash64("line")))
 
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """Where segment ``i`` (from 0) of a line of ``length`` begins (from 1), and how long it is."""
-    short = F.floor(length / parts).cast("int")
-    long_from = parts - length % parts
-    start = short * i + F.greatest(F.lit(i) - long_from, F.lit(0)) + 1
-    return start.cast("int"), (short + F.when(F.lit(i) >= long_from, 1).otherwise(0)).cast("int")
+def allowed_edits(length: Column) -> Column:
+    """One edit from ``MIN_CHARS`` characters on, and one more each time the length doubles."""
+    return F.when(length >= MIN_CHARS, F.length(F.bin(F.floor(length / MIN_CHARS)))).otherwise(0)
+
+
+def _searches(spark: SparkSession) -> DataFrame:
+    """Where to look for segments, by the number of edits: how much shorter the other line is, which part, how far it moved."""
+    edits, shorter, part = F.col("edits"), F.col("shorter"), F.col("part")
+    # Edits before and after the segment bound how far it can have moved.
+    moves = F.sequence(F.greatest(-part, shorter - (edits - part)), F.least(part, shorter + edits - part))
+    return (spark.range(1, MOST_EDITS + 1).select(F.col("id").cast("int").alias("edits"))
+            .withColumn("shorter", F.explode(F.sequence(F.lit(0), edits)))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), edits))).withColumn("move", F.explode(moves)))
 
 
-def _keys(line: Column, max_edits: int) -> tuple[Column, Column]:
-    """Hashes of the segments of a line, and of its substrings that may be a segment of a line as long or shorter."""
-    parts, length = max_edits + 1, F.length(line)
-    own, sought = [], []
-    for shorter in range(max_edits + 1):
-        for i in range(parts):
-            start, size = _segment(length - shorter, i, parts)
-            if not shorter:
-                own.append(F.xxhash64(length, F.lit(i), F.substring(line, start, size)))
-            # Edits before and after the segment bound how far it can have moved.
-            for move in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                sought.append(F.xxhash64(length - shorter, F.lit(i), F.substring(line, start + move, size)))
-    return F.array(*own), F.array(*sought)
+def _keys(lines: DataFrame, searches: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
+    """hash and key: hashes of the substrings of each line that may be a segment of a line as long or shorter."""
+    length, edits = F.length("line"), allowed(F.length("line"))
+    # A somewhat shorter line may be cut into fewer segments.
+    lines = lines.withColumn("edits", F.explode(F.array_distinct(F.array(edits, allowed(length - edits)))))
+    other, part, parts = length - F.col("shorter"), F.col("part"), F.col("edits") + 1
+    size, long_from = F.floor(other / parts).cast("int"), parts - other % parts
+    start = size * part + F.greatest(part - long_from, F.lit(0)) + 1 + F.col("move")
+    segment = F.substring("line", start, size + F.when(part >= long_from, 1).otherwise(0))
+    return (lines.join(F.broadcast(searches), "edits").where(allowed(other) == F.col("edits"))
+            .select("hash", F.xxhash64(other, part, segment).alias("key")))
 
 
-def near_lines(lines: DataFrame, texts: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines within ``max_edits`` edits.
+def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_edits) -> DataFrame:
+    """Pairs (a, b) of hashes of different lines that are as close as ``allowed`` says for the length of the shorter one.
 
-    ``lines`` has one row for each different line: hash, own and sought (from
-    :func:`_keys`); ``texts`` has hash and line, in any number of copies.
+    ``texts`` has hash and line, in any number of copies.
     """
-    index = lines.select(F.explode("own").alias("key"), F.col("hash").alias("a"))
-    probe = lines.select(F.explode("sought").alias("key"), F.col("hash").alias("b"))
+    lines, searches = texts.where(allowed(F.length("line")) > 0).dropDuplicates(["hash"]), _searches(texts.sparkSession)
+    index = _keys(lines, searches.where("shorter = 0 and move = 0"), allowed).withColumnRenamed("hash", "a")
+    probe = _keys(lines, searches, allowed).withColumnRenamed("hash", "b")
     found = (index.join(probe, "key").where(F.col("a") != F.col("b"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     found = stored(found, "line-candidates")
@@ -73,26 +81,24 @@ def near_lines(lines: DataFrame, texts: DataFrame, max_edits: int = MAX_EDITS) -
     known = stored(texts.join(wanted, "hash", "left_semi").dropDuplicates(["hash"]), "candidate-lines")
     return (found.join(known.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
             .join(known.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(F.levenshtein("line_a", "line_b", max_edits) >= 0).select("a", "b"))
+            .withColumn("edits", allowed(F.least(F.length("line_a"), F.length("line_b"))))
+            .where("levenshtein(line_a, line_b, edits) >= 0").select("a", "b"))
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, allowed: Callable[[Column], Column] = allowed_edits) -> DataFrame:
     """``docs`` without repeated lines, and ``lines_removed``; every row and every other column stays.
 
     Lines are compared with white space runs as one space.  Of equal lines the one with
-    the smallest (doc_id, position) stays; a line close to an earlier one goes.
-    Rows with equal texts lose the same lines, so a line that recurs
+    the smallest (doc_id, position) stays; a line close to an earlier
+    one (see :func:`near_lines`) goes.  Rows with equal texts lose the same lines, so a line that recurs
     only in copies of its whole text stays.  Blank lines and null texts stay as they are.
     """
     every = _occurrences(docs.select("doc_id", F.col("text").cast("string").alias("text")))
-    own, sought = _keys(F.col("line"), max_edits)
-    compared = F.length("line") >= min_chars
-    places = stored(every.select("doc_id", "body", "pos", "hash", F.when(compared, own).alias("own"), F.when(compared, sought).alias("sought")), "lines")
+    places = stored(every.select("doc_id", "body", "pos", "hash"), "lines")
     place, spot = F.struct("doc_id", "body", "pos"), F.struct("body", "pos")
     counted = places.groupBy("hash").agg(F.min(place).alias("first"), (F.min(spot) != F.max(spot)).alias("recurs"))
     counted = stored(counted, "line-counts")
-    firsts = places.where("own is not null").select("hash", "own", "sought").dropDuplicates(["hash"])
-    near = near_lines(firsts, every.select("hash", "line"), max_edits)
+    near = near_lines(every.select("hash", "line"), allowed)
     first = counted.select("hash", "first")
     late = (near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")
             .join(first.select(F.col("hash").alias("b"), F.col("first").alias("first_b")), "b")

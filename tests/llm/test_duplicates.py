@@ -133,15 +133,43 @@ def test_segment_join_finds_every_close_pair(spark, edits):
                 at = int(random.integers(0, len(other)))
                 other[at:at + int(random.integers(0, 2))] = ["q"] * int(random.integers(0, 2))
             texts.add("".join(other))
-    table = spark.createDataFrame([(i, t, (i + 1) * (2**32 + 1)) for i, t in enumerate(sorted(texts))], "hash long, line string, around long")
-    own, sought = lines._keys(F.col("line"), edits)
-    found = lines.near_lines(table.withColumns({"own": own, "sought": sought}), table.select("hash", "line"), edits)
+    table = spark.createDataFrame(list(enumerate(sorted(texts))), "hash long, line string")
+    found = lines.near_lines(table, lambda length: F.lit(edits))
     close = table.alias("a").join(table.alias("b"), F.expr(f"a.hash < b.hash and levenshtein(a.line, b.line) <= {edits}")).select("a.hash", "b.hash")
     expected = {tuple(r) for r in close.collect()}
     assert len(expected) > 25
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_longer_lines_may_have_more_edits(spark):
+    # Made-up lines around the lengths at which one more edit is allowed, with letters changed, left out and added.
+    random, rows = np.random.default_rng(7), []
+    for i, length in enumerate([18, 19, 20, 21, 39, 40, 41, 42, 79, 80, 82, 83, 160, 163, 200, 321]):
+        line = prose(200 + i, 80)[:length].replace(" ", "_")
+        rows.append(line)
+        for n in range(1, 8):
+            other = list(line)
+            for at in random.choice(length, n, replace=False):
+                other[at] = random.choice(["", "Q", other[at] + "Q"])
+            rows.append("".join(other))
+    rows = sorted(set(rows))
+
+    def distance(a, b):
+        last = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            now = [i]
+            for j, y in enumerate(b, 1):
+                now.append(min(last[j] + 1, now[-1] + 1, last[j - 1] + (x != y)))
+            last = now
+        return last[-1]
+
+    expected = {(i, j) for i, a in enumerate(rows) for j, b in enumerate(rows) if i < j and abs(len(a) - len(b)) < 7
+                and distance(a, b) <= (min(len(a), len(b)) // 20).bit_length()}
+    found = lines.near_lines(spark.createDataFrame(list(enumerate(rows)), "hash long, line string"))
+    assert len(expected) > 40
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, documents):
     items = [prose(100 + i, 12 + i) for i in range(6)]
     long = prose(5, 4000)
