@@ -44,13 +44,14 @@ def sketch_size(shingles: int, threshold: float) -> int:
 
 @dataclass
 class ItemSketches:
-    """Sketch hashes in order, the item of each, and the items' ids and words."""
+    """Sketch hashes in order, the item of each, the items' ids and words, and how many words the shortest items have."""
 
     hashes: np.ndarray
     item: np.ndarray
     ids: list[int]
     shingles: list[set]
     maybe: np.ndarray
+    short: list[int]
 
 
 def sketch_items(ids: list[int], texts: list[str], threshold: float = THRESHOLD, size: int = SHINGLE_WORDS) -> ItemSketches:
@@ -67,27 +68,36 @@ def sketch_items(ids: list[int], texts: list[str], threshold: float = THRESHOLD,
     order = np.argsort(hashes, kind="stable")
     maybe = np.zeros(1 << 20, bool)
     maybe[hashes >> np.uint64(44)] = True
-    return ItemSketches(hashes[order], owner[order], ids, [word_shingles(t, size) for t in column.to_pylist()], maybe)
+    held = [word_shingles(t, size) for t in column.to_pylist()]
+    short = sorted({len(run) for own in held for run in own} - {size})
+    return ItemSketches(hashes[order], owner[order], ids, held, maybe, short)
 
 
 def contained_items(column: pa.Array, items: ItemSketches, threshold: float = THRESHOLD,
                     size: int = SHINGLE_WORDS) -> list[list[int]]:
-    """For each text the ids of the items of which it holds at least ``threshold`` of the shingles."""
+    """For each text the ids of the items of which it holds at least ``threshold`` of the shingles.
+
+    An item of fewer than ``size`` words is one shingle, which is looked for among the runs of as many words.
+    """
     column = pc.utf8_lower(column.cast(pa.large_string()))
     found: list[list[int]] = [[] for _ in range(len(column))]
     for first, last, raw, at in scan.slices(column):
-        doc, shingle = scan.shingles(scan.Words(raw, at), last - first, size)
+        words = scan.Words(raw, at)
+        doc, shingle = map(np.concatenate, zip(*(scan.shingles(words, last - first, n) for n in (size, *items.short))))
         near = items.maybe[shingle >> np.uint64(44)]
         doc, shingle = doc[near], shingle[near]
         low, high = (np.searchsorted(items.hashes, shingle, side=s) for s in ("left", "right"))
         candidates = {(first + int(d), int(i)) for d, a, b in zip(doc[low < high], low[low < high], high[low < high])
                       for i in items.item[a:b]}
-        held, words = -1, set()
+        held, runs = -1, {}
         for d, i in sorted(candidates):
             if d != held:
-                held, words = d, word_shingles(column[d].as_py(), size)
+                held, runs = d, {}
             own = items.shingles[i]
-            if len(own & words) >= threshold * len(own) - 1e-9:
+            n = len(next(iter(own)))
+            if n not in runs:
+                runs[n] = word_shingles(column[d].as_py(), n)
+            if len(own & runs[n]) >= threshold * len(own) - 1e-9:
                 found[d].append(items.ids[i])
     return found
 
@@ -97,7 +107,7 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
     """Add ``items``: the ids of the benchmark items that each document contains, in order.
 
     Words are runs of letters and digits in lower case.  An item of fewer than five
-    words is found only in a document of just these words, an item without words never.
+    words is found where all of them stand in a row, an item without words never.
     Null texts contain nothing; every column of ``docs`` stays, but for one named items.
     """
     spark = docs.sparkSession

@@ -176,7 +176,15 @@ def test_benchmark_items_are_found_in_long_documents(spark, documents):
     texts = [f"{long[:9000]} {items[0].upper()}, {long[9000:]}", edited(items[1], 12), edited(items[2], 6), items[3] + " " + items[4], long, "so it is", "so it is not", None]
     table = spark.createDataFrame([*enumerate(items), (6, "So it, is!"), (7, None), (8, ""), (None, "x")], "item_id long, text string")
     found = {r["doc_id"]: r["items"] for r in decontamination.with_benchmark_items(documents(texts), table, block=3).collect()}
-    assert found == {1: [0], 2: [1], 3: [], 4: [3, 4], 5: [], 6: [6], 7: [], 8: []}
+    assert found == {1: [0], 2: [1], 3: [], 4: [3, 4], 5: [], 6: [6], 7: [6], 8: []}
+
+
+def test_short_benchmark_items_are_found_in_long_documents(spark, documents):
+    long = prose(5, 4000)
+    texts = [f"{long[:9000]} Who wrote Quux? {long[9000:]}", f"{long} who wrote", "zyx", f"wrote quux who {long}", f"{long} zyx"]
+    table = spark.createDataFrame([(1, "who wrote quux"), (2, "ZYX"), (3, prose(9, 5))], "item_id long, text string")
+    found = {r["doc_id"]: r["items"] for r in decontamination.with_benchmark_items(documents(texts), table).collect()}
+    assert found == {1: [1], 2: [], 3: [2], 4: [], 5: [2]}
 
 
 def test_odd_and_missing_rows(spark, odd_documents, no_documents):
