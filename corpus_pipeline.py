@@ -23,9 +23,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id; rows without an id stay."""
-    others = simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates keep one row, that with the smallest id; one without an id only if no row has one."""
+    # Ids can be missing or repeated, so rows are told apart by a number, which is stored to stay the same.
+    rows = stored(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("_number").alias("doc_id"), "text"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_number"))
+    kept = (rows.select("doc_id", "_number").join(groups.select(F.col("doc_id").alias("_number"), "component_id"), "_number")
+            .groupBy("component_id").agg(best.alias("best")).select("best._number"))
+    return rows.join(kept, "_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,3 +19,12 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, documents, tmp
         assert stage.columns == docs.columns, name
     left = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert set(range(1, 201)) <= left <= {*range(1, 201), 264}
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark, documents):
+    one, two, three = (prose(i, 80) for i in (1, 2, 3))
+    rows = [(7, one), (7, one), (7, two), (None, one), (None, three), (None, three), (9, two), (3, two)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], documents([one]).schema)
+    found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str) == sorted([(7, one), (3, two), (None, three)], key=str)
