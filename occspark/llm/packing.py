@@ -33,7 +33,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def load_tokenizer(path: str, kept: dict = {}):
     """An encoder for a byte-level BPE vocabulary in a tokenizers JSON file; read once in each process.
 
-    A token's id in such a file is its merge rank, which is all that the faster encoder needs.
+    A token's id in such a file is its merge rank, which is all that the faster encoder needs
+    besides the added tokens.
     """
     if path not in kept:
         import tiktoken
@@ -43,9 +44,9 @@ def load_tokenizer(path: str, kept: dict = {}):
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(shifted)}
         with open(path, encoding="utf-8") as file:
             read = json.load(file)
-        special = {t["content"] for t in read["added_tokens"]}
+        special = {t["content"]: t["id"] for t in read["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in read["model"]["vocab"].items() if token not in special}
-        kept[path] = tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        kept[path] = tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
     return kept[path]
 
 
@@ -54,14 +55,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
 
     Columns: doc_id, start (tokens before the piece), length, ids (unsigned 32-bit,
     little-endian), doc_tokens.  Each document ends with ``end_id``, so a null or
-    empty text is one piece of one token.  Repeated rows give repeated pieces.
+    empty text is one piece of one token.  Repeated rows give repeated pieces.  Where a
+    text spells out an added token of the vocabulary, it gets the id of that token.
     """
     def cut(batches):
         encode = load_tokenizer(tokenizer).encode_to_numpy
         for batch in batches:
             rows, ids = [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                tokens = np.append(encode(text.as_py(), disallowed_special=()), np.uint32(end_id)).astype("<u4")
+                tokens = np.append(encode(text.as_py(), allowed_special="all"), np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(tokens), capacity):
                     piece = tokens[start:start + capacity]
                     rows.append((doc, start, len(piece), len(tokens)))

@@ -19,7 +19,6 @@ def vocabulary():
 def test_sequences_hold_every_token_once(spark, documents, odd_documents, vocabulary):
     docs = documents([prose(i, 3 + i * i % 900) for i in range(120)], 100).unionByName(odd_documents.select("doc_id", "text", "lang", "source", "n_chars"))
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     expected = sorted(str([*plain.encode(r["text"] or "", add_special_tokens=False).ids, 1]) for r in docs.collect())
     pieces = packing.token_pieces(docs, vocabulary)
     rows = packing.pack(pieces, ["doc_id", "start"]).collect()
@@ -43,6 +42,14 @@ def test_sequences_hold_every_token_once(spark, documents, odd_documents, vocabu
     assert sorted(sequences) == list(range(len(sequences)))
 
 
+def test_added_tokens_in_a_text_keep_their_ids(documents, vocabulary):
+    texts = ["a<|endoftext|>b", "a  <|endoftext|>\n\n b", "<|endoftext|>" * 2, "<|endoftext|", "<|endoftext|> "]
+    plain = Tokenizer.from_file(vocabulary)
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in packing.token_pieces(documents(texts), vocabulary).collect()}
+    assert found == {i: [*plain.encode(t, add_special_tokens=False).ids, packing.END_ID] for i, t in enumerate(texts, 1)}
+    assert found[1] == [64, 50256, 65, packing.END_ID]
+
+
 def test_histogram_packing_wastes_little():
     random = np.random.default_rng(0)
     lengths, counts = np.unique(np.minimum(random.lognormal(6, 1, 50_000).astype(int) + 1, 2048), return_counts=True)
