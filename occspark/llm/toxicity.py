@@ -120,13 +120,9 @@ def _telling_terms(sample: DataFrame, toxic: int, rows: int, limit: int) -> np.n
                 at = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]])) if len(term) else np.zeros(0, int)
                 marked = np.add.reduceat(label[first:first + n][doc].astype(np.int64), at) if len(at) else at
                 total = np.diff(np.append(at, len(term)))
-                told = marked > 0
-                yield pa.RecordBatch.from_arrays([pa.array(term[at][told].view(np.int64)), pa.array(marked[told]), pa.array(total[told])],
-                                                 ["term", "marked", "total"])
+                yield pa.RecordBatch.from_arrays([pa.array(term[at].view(np.int64)), pa.array(marked), pa.array(total)], ["term", "marked", "total"])
 
     share = toxic / max(rows, 1)
-    # A term that one slice holds only in clean documents is missing from the total; such terms are
-    # frequent in toxic documents by chance only, and get a weight near zero.
     expected = F.col("total") * share
     best = (sample.mapInArrow(counted, "term long, marked long, total long")
             .groupBy("term").agg(F.sum("marked").alias("marked"), F.sum("total").alias("total"))

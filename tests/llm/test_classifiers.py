@@ -54,6 +54,21 @@ def test_severity_tells_toxic_documents_and_grows_with_insults(judged):
     assert np.mean([s for n, s in toxic if n >= 8]) > np.mean([s for n, s in toxic if n <= 3])
 
 
+def test_telling_terms_do_not_depend_on_how_rows_are_batched(spark):
+    # The insult is made up for the test; the other words stand in toxic and clean documents alike.
+    rows = [(f"{prose(i % 7, 20)} common{' blortig' if i % 10 == 0 else ''}", int(i % 10 == 0)) for i in range(200)]
+    sample, setting = spark.createDataFrame(rows, "text string, toxic int").coalesce(1), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, found = spark.conf.get(setting), []
+    try:
+        for size in (1, 1000):
+            spark.conf.set(setting, size)
+            found.append(toxicity._telling_terms(sample, 20, 200, 2048).tolist())
+    finally:
+        spark.conf.set(setting, before)
+    assert found[0] == found[1]
+    assert len(found[0]) == 4  # the insult and its three beginnings
+
+
 def test_thresholds_stay_in_order():
     random = np.random.default_rng(1)
     doc, term = np.repeat(np.arange(500), 2), random.integers(0, 6, 1000)
