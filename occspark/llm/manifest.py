@@ -55,14 +55,14 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
 
 
 def _levels(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
-    """Every level with siblings, from the leaves up, and the root of each tree (tree, node).
+    """Every level with siblings, from the leaves up, and the root of each tree with its height (tree, node, height).
 
     A tree is done when one node is left; the other trees go on.
     """
     levels, roots = [], []
     while True:
         sizes = leaves.groupBy("tree").agg(F.max("place").alias("last"))
-        roots.append(leaves.join(sizes.where("last = 0"), "tree", "left_semi").select("tree", "node"))
+        roots.append(leaves.join(sizes.where("last = 0"), "tree", "left_semi").select("tree", "node", F.lit(len(levels)).alias("height")))
         open_trees = sizes.where("last > 0").select("tree")
         if open_trees.isEmpty():
             return levels, reduce(DataFrame.unionByName, roots)
@@ -78,16 +78,16 @@ STEP = "array<struct<before: string, after: string>>"
 def _paths(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
     """The siblings on the way from each leaf to the top: tree, place, path.
 
-    ``above``: tree and the path that its root has to go itself.
+    ``above``: tree, its height and the path that its root has to go itself.
     """
-    paths = above.select("tree", F.lit(0).cast("long").alias("place"), "path")
-    for level in reversed(levels):
-        nodes = level.withColumn("parent", F.floor(F.col("place") / fanout).cast("long"))
+    def tops(height: int) -> DataFrame:
+        return above.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "path")
+
+    paths = tops(len(levels))
+    for height, level in reversed(list(enumerate(levels))):
         upper = paths.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), "path")
-        lower = (nodes.join(upper, (F.col("tree") == F.col("_tree")) & (F.col("parent") == F.col("_place")))
-                 .select("tree", "place", F.concat(F.array(F.struct("before", "after")), "path").alias("path")))
-        # A tree that is done at a lower level waits at place 0 for its own first level.
-        paths = lower.unionByName(paths.join(level.select("tree").distinct(), "tree", "left_anti"))
+        lower = level.join(upper, (F.col("tree") == F.col("_tree")) & (F.floor(F.col("place") / fanout).cast("long") == F.col("_place")))
+        paths = lower.select("tree", "place", F.concat(F.array(F.struct("before", "after")), "path").alias("path")).unionByName(tops(height))
     return paths
 
 
@@ -122,11 +122,11 @@ def manifest(rows: DataFrame, columns: list[str], order: str, group: str, receiv
     top = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("place"), "node")
     upper, roots = _levels(top, fanout)
     root = (roots.first() or {"node": None})["node"]
-    above = _paths(upper, roots.select("tree", F.array().cast(STEP).alias("path")), fanout)
-    above = stored(above.select((F.col("place") + 1).alias("tree"), "path"), "paths-of-subroots")
+    above = _paths(upper, roots.select("tree", "height", F.array().cast(STEP).alias("path")), fanout)
+    above = stored(above.select((F.col("place") + 1).alias("tree"), "path").join(subroots.select("tree", "height"), "tree"), "paths-of-subroots")
     paths = _paths(levels, above, fanout)
 
-    known = leaves.join(paths, ["tree", "place"]).join(subroots.withColumnRenamed("node", "subroot"), "tree").withColumn("root", F.lit(root).cast("string"))
+    known = leaves.join(paths, ["tree", "place"]).join(subroots.select("tree", F.col("node").alias("subroot")), "tree").withColumn("root", F.lit(root).cast("string"))
     proof = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
     return (known.select(F.col("_order").alias(order), F.col("node").alias("leaf"), "subroot", "root", digest(proof).alias("proof_sha256"),
                          folded(F.col("_found"), F.col("path")).alias("folded_root"))
