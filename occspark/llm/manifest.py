@@ -19,6 +19,9 @@ from occspark.sinks.stage import stored
 
 #: Nodes of a run, whose digests are hashed into one.
 FANOUT = 2
+#: Paths are written after so many levels.
+STORED_LEVELS = 5
+STEP = "array<struct<before: string, after: string>>"
 
 
 def digest(*parts: Column) -> Column:
@@ -35,10 +38,7 @@ def row_digest(columns: list[Column]) -> Column:
 
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
-    """Add what stands before and after each node in its run (``before``, ``after``: digests put together).
-
-    ``nodes``: tree, place (from 0), node.
-    """
+    """Add what stands before and after each node in its run (``before``, ``after``: digests put together)."""
     slot = F.col("place") % fanout
     if fanout == 2:
         numbers = [F.col("place").bitwiseXOR(F.lit(1))]
@@ -51,43 +51,46 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
         # Siblings come in the order of their places, first those after the node, then those before it.
         before.append(F.when(F.col(f"_place{k}") < F.col("place"), F.col(f"_node{k}")).otherwise(""))
         after.append(F.when(F.col(f"_place{k}") > F.col("place"), F.col(f"_node{k}")).otherwise(""))
-    return joined.select("tree", "place", "node", F.concat(*before).alias("before"), F.concat(*after).alias("after"))
+    return joined.select(*nodes.columns, F.concat(*before).alias("before"), F.concat(*after).alias("after"))
 
 
-def _levels(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
-    """Every level with siblings, from the leaves up, and the root of each tree with its height (tree, node, height).
+def _levels(nodes: DataFrame, fanout: int) -> list[DataFrame]:
+    """Every level with siblings, from the leaves up.
 
-    A tree is done when one node is left; the other trees go on.
+    ``nodes``: tree, place (from 0), size (nodes of the tree at this level) and node.  Where the
+    size is one, the node is the root, and the next level has no row of that tree.
     """
-    levels, roots = [], []
-    while True:
-        sizes = leaves.groupBy("tree").agg(F.max("place").alias("last"))
-        roots.append(leaves.join(sizes.where("last = 0"), "tree", "left_semi").select("tree", "node", F.lit(len(levels)).alias("height")))
-        open_trees = sizes.where("last > 0").select("tree")
-        if open_trees.isEmpty():
-            return levels, reduce(DataFrame.unionByName, roots)
-        level = stored(_with_siblings(leaves.join(open_trees, "tree", "left_semi"), fanout), "tree-level")
-        levels.append(level)
+    levels, most = [], nodes.agg(F.max("size")).first()[0] or 1
+    while most:
+        levels.append(stored(_with_siblings(nodes, fanout), "tree-level"))
         # No sibling stands before the first node of a run, so its own digest and those after it are the whole run.
-        leaves = level.where(F.col("place") % fanout == 0).select("tree", (F.col("place") / fanout).cast("long").alias("place"), digest(F.col("node"), F.col("after")).alias("node"))
+        firsts = levels[-1].where((F.col("size") > 1) & (F.col("place") % fanout == 0))
+        nodes = firsts.select("tree", F.floor(F.col("place") / fanout).alias("place"), F.ceil(F.col("size") / fanout).alias("size"),
+                              digest(F.col("node"), F.col("after")).alias("node"))
+        most = -(-most // fanout) if most > 1 else 0
+    return levels
 
 
-STEP = "array<struct<before: string, after: string>>"
+def _roots(levels: list[DataFrame]) -> DataFrame:
+    """The root of each tree: tree, node."""
+    return reduce(DataFrame.unionByName, [level.where("size = 1").select("tree", "node") for level in levels])
 
 
-def _paths(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
+def _paths(levels: list[DataFrame], above: DataFrame | None, fanout: int) -> DataFrame:
     """The siblings on the way from each leaf to the top: tree, place, path.
 
-    ``above``: tree, its height and the path that its root has to go itself.
+    ``above``: tree and the path that its root has to go itself; without it the roots are the top.
     """
-    def tops(height: int) -> DataFrame:
-        return above.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "path")
-
-    paths = tops(len(levels))
+    paths = None
     for height, level in reversed(list(enumerate(levels))):
-        upper = paths.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), "path")
-        lower = level.join(upper, (F.col("tree") == F.col("_tree")) & (F.floor(F.col("place") / fanout).cast("long") == F.col("_place")))
-        paths = lower.select("tree", "place", F.concat(F.array(F.struct("before", "after")), "path").alias("path")).unionByName(tops(height))
+        tops = level.where("size = 1").select("tree", "place")
+        own = tops.withColumn("path", F.array().cast(STEP)) if above is None else tops.join(above, "tree")
+        if paths is not None:
+            upper = paths.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), "path")
+            lower = level.where("size > 1").join(upper, (F.col("tree") == F.col("_tree")) & (F.floor(F.col("place") / fanout) == F.col("_place")))
+            own = own.unionByName(lower.select("tree", "place", F.concat(F.array(F.struct("before", "after")), "path").alias("path")))
+        # Levels near the top are small; writing them now and then keeps plans short.
+        paths = stored(own, "paths") if height % STORED_LEVELS == STORED_LEVELS - 1 else own
     return paths
 
 
@@ -116,17 +119,17 @@ def manifest(rows: DataFrame, columns: list[str], order: str, group: str, receiv
                          row_digest([F.col(received.get(c, c)) for c in columns]).alias("_found"))
     hashed = hashed.join(groups, F.col("_key").eqNullSafe(F.col("_group"))).drop("_key", "_group")
     leaves = stored(number_within_key(hashed, ["tree"], ["_order", "node"], "place").withColumn("place", F.col("place") - 1), "leaves")
+    sizes = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
 
-    levels, subroots = _levels(leaves.select("tree", "place", "node"), fanout)
-    subroots = stored(subroots, "subroots")
-    top = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("place"), "node")
-    upper, roots = _levels(top, fanout)
-    root = (roots.first() or {"node": None})["node"]
-    above = _paths(upper, roots.select("tree", "height", F.array().cast(STEP).alias("path")), fanout)
-    above = stored(above.select((F.col("place") + 1).alias("tree"), "path").join(subroots.select("tree", "height"), "tree"), "paths-of-subroots")
+    levels = _levels(leaves.join(sizes, "tree").select("tree", "place", "size", "node"), fanout)
+    subroots = stored(_roots(levels), "subroots")
+    upper = _levels(subroots.select(F.lit(0).alias("tree"), (F.col("tree") - 1).alias("place"), F.lit(subroots.count()).alias("size"), "node"), fanout)
+    root = (_roots(upper[-1:]).first() or {"node": None})["node"]
+    above = stored(_paths(upper, None, fanout).select((F.col("place") + 1).alias("tree"), "path"), "paths-of-subroots")
     paths = _paths(levels, above, fanout)
 
-    known = leaves.join(paths, ["tree", "place"]).join(subroots.select("tree", F.col("node").alias("subroot")), "tree").withColumn("root", F.lit(root).cast("string"))
+    known = (leaves.join(paths, ["tree", "place"]).join(subroots.select("tree", F.col("node").alias("subroot")), "tree")
+             .withColumn("root", F.lit(root).cast("string")))
     proof = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
     return (known.select(F.col("_order").alias(order), F.col("node").alias("leaf"), "subroot", "root", digest(proof).alias("proof_sha256"),
                          folded(F.col("_found"), F.col("path")).alias("folded_root"))
