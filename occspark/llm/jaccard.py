@@ -157,6 +157,13 @@ def _meetings(profiles: DataFrame) -> DataFrame:
     return rows.repartitionByRange("key", "print").sortWithinPartitions("key", "print").mapInArrow(met, "key long, print long")
 
 
+def _once_per_company(meetings: DataFrame) -> DataFrame:
+    """Keep one of the shingles at which exactly the same sets meet, such as those of a shared passage."""
+    who = [F.bit_xor(F.xxhash64("print", F.lit(k))).alias(f"who{k}") for k in range(2)]
+    company = meetings.groupBy("key").agg(F.count(F.lit(1)).alias("sets"), *who).where("sets > 1")
+    return meetings.join(company.groupBy("sets", "who0", "who1").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def _fits(n_a: np.ndarray, n_b: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of these sizes, with ``apart`` or more shingles that only one of them has, can be similar enough."""
     both = (n_a + n_b - apart) // 2
@@ -225,6 +232,23 @@ def _close_in_tiles(rows: DataFrame, percent: int) -> DataFrame:
     return dealt.mapInArrow(compared, "a long, b long").distinct()
 
 
+def _bounded(pairs: DataFrame, shown: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sizes and bitmaps do not rule them out."""
+    def fitting(batches):
+        for batch in batches:
+            n = np.concatenate([batch["n_a"].to_numpy(), batch["n_b"].to_numpy()])
+            flat = batch["bits_a"].to_pylist() + batch["bits_b"].to_pylist()
+            size = np.array([len(x) for x in flat], np.int64)
+            a, b = np.arange(len(batch)), np.arange(len(batch)) + len(batch)
+            a, b = np.where(n[a] <= n[b], a, b), np.where(n[a] <= n[b], b, a)
+            apart = _bits_apart(np.frombuffer(b"".join(flat), np.uint8), np.cumsum(size) - size, size, a, b)
+            yield batch.select(["a", "b"]).filter(pa.array(_fits(n[a], n[b], apart, percent)))
+
+    for side in "ab":
+        pairs = pairs.join(shown.select(F.col("print").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    return pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(fitting, "a long, b long")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets whose sorted shingles overlap enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
@@ -266,19 +290,20 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     every = stored(_sets(docs, words), "shingle-sets")
     sets = every.where("part is null").select("doc_id", "print", "n")
     profiles = stored(_profiles(docs, _common_levels(every), words, percent), "set-profiles")
-    meetings = stored(_meetings(profiles), "set-meetings")
+    meetings = stored(_once_per_company(stored(_meetings(profiles), "set-meetings")), "set-companies")
+    shown = profiles.groupBy("print").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
 
     # Each set is compared with the one that it meets most often among those that stand first at a shingle.
     first = meetings.groupBy("key").agg(F.min("print").alias("b"), F.max("print").alias("last")).where("b < last").select("key", "b")
     often = meetings.join(first, "key").where("print <> b").groupBy(F.col("print").alias("a"), "b").count()
-    stars = stored(often.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")), "set-stars")
+    stars = often.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    stars = stored(_bounded(stars, shown, percent), "set-stars")
     links = stored(_verified(stars, docs, sets, words, percent), "set-links")
 
     grouped = connected(links)
     named = meetings.join(grouped.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
     named = stored(named, "set-components")
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    shown = profiles.groupBy("print").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
     close = stored(_close_in_tiles(named.join(apart, "key").join(shown, "print"), percent), "set-pairs")
     links = links.unionByName(_verified(close, docs, sets, words, percent))
 
