@@ -6,9 +6,10 @@ compared.  A hashed bitmap of each set bounds the overlap from above, and pairs
 verified by intersecting the sorted arrays.
 
 Groups of close documents are not compared pair by pair.  Every set is first verified against
-one that many of its partners have in common, and what is linked so becomes a component.  Only
-then are the sets that meet, but lie in different components, compared with each other: sorted
-by size, in tiles, each with the tiles of similar sizes.
+one that many of its partners have in common, and what is linked so becomes a component.  Then
+sets that meet, but lie in different components, are compared: sorted by size, in tiles, each
+with the tiles of similar sizes.  As long as that joins many components, only the closest pair of
+each is verified; at last all pairs that remain are.
 """
 
 from __future__ import annotations
@@ -48,12 +49,12 @@ def set_print(shingles: np.ndarray) -> int:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """One bit a shingle, flipped, in the power of two of bits next above the size of the set (64 at least).
+    """One bit a shingle, flipped, in two to four times as many bits as the set has shingles (64 at least).
 
     Each shingle that only one of two sets has changes one bit, so the bits that differ are
     at most as many as those shingles.  Folding a bitmap in half keeps that true.
     """
-    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    bits = max(64, 2 << (len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -124,17 +125,17 @@ def _profiles(docs: DataFrame, level: np.ndarray, words: int, percent: int) -> D
     return docs.select(text_or_empty().alias("text")).mapInArrow(made, "print long, n long, bits binary, rarest array<long>")
 
 
-def _meetings(profiles: DataFrame) -> DataFrame:
-    """(key, print) for every rarest shingle that more than one set has.
+def _meetings(profiles: DataFrame, percent: int) -> DataFrame:
+    """(key, print) for every rarest shingle that another set of similar size has too.
 
     Rows are dealt by range, so a shingle that very many sets have is spread over tasks.  The
     first and last shingle of a task may go on in the next one and are kept in any case.
     """
     def met(batches):
-        held = np.zeros((2, 0), np.int64)
+        held = np.zeros((3, 0), np.int64)
         first = True
         for batch in batches:
-            held = np.concatenate([held, np.stack([batch["key"].to_numpy(), batch["print"].to_numpy()])], 1)
+            held = np.concatenate([held, np.stack([batch[c].to_numpy() for c in ("key", "n", "print")])], 1)
             open_run = np.searchsorted(held[0], held[0, -1]) if held.size else 0
             if open_run:
                 yield kept(held[:, :open_run], first, False)
@@ -143,18 +144,17 @@ def _meetings(profiles: DataFrame) -> DataFrame:
             yield kept(held, first, True)
 
     def kept(rows, first, last):
-        new = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))
-        rows = rows[:, new]
-        same = rows[0, 1:] == rows[0, :-1]
-        keep = np.append(False, same) | np.append(same, False)
+        key, n, name = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))]
+        near = (key[1:] == key[:-1]) & (100 * n[:-1] >= percent * n[1:])
+        keep = np.append(False, near) | np.append(near, False)
         if first:
-            keep |= rows[0] == rows[0, 0]
+            keep |= key == key[0]
         if last:
-            keep |= rows[0] == rows[0, -1]
-        return pa.RecordBatch.from_arrays([pa.array(r[keep]) for r in rows], ["key", "print"])
+            keep |= key == key[-1]
+        return pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(name[keep])], ["key", "print"])
 
-    rows = profiles.select(F.explode("rarest").alias("key"), "print")
-    return rows.repartitionByRange("key", "print").sortWithinPartitions("key", "print").mapInArrow(met, "key long, print long")
+    rows = profiles.select(F.explode("rarest").alias("key"), "n", "print")
+    return rows.repartitionByRange("key", "n", "print").sortWithinPartitions("key", "n", "print").mapInArrow(met, "key long, print long")
 
 
 def _once_per_company(meetings: DataFrame) -> DataFrame:
@@ -184,11 +184,23 @@ def _bits_apart(bits: np.ndarray, start: np.ndarray, size: np.ndarray, a: np.nda
     return apart
 
 
-def _close_in_tiles(rows: DataFrame, percent: int) -> DataFrame:
+PAIR = ["a", "b", "apart", "of_a", "of_b"]
+
+
+def _closest(pairs: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """Of pairs (a, b, bits apart), the closest one of each component."""
+    ends = np.concatenate([component[pairs[0]], component[pairs[1]]])
+    order = np.lexsort((np.tile(pairs[2], 2), ends))
+    first = order[np.append(True, ends[order][1:] != ends[order][:-1])] if len(order) else order
+    return pairs[:, np.unique(first % max(1, pairs.shape[1]))]
+
+
+def _close_in_tiles(rows: DataFrame, shown: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs (a, b) from different components that meet at a shingle and pass the bound.
 
-    ``rows``: key, print, component, n, bits.  The sets at a key are sorted by size and cut into
-    tiles; a tile is compared with itself and with those before it whose sets are large enough.
+    ``rows``: key, print, component, n.  The sets at a key are sorted by size and cut into tiles; a
+    tile is compared with itself and with those before it whose sets are large enough.  With
+    ``closest``, only the pair with the fewest bits apart of each component is returned.
     """
     numbered = number_within_key(rows, ["key"], ["n", "print"], "place").withColumn("tile", F.floor((F.col("place") - 1) / TILE_ROWS)).drop("place")
     tiles = numbered.groupBy("key", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high"))
@@ -197,7 +209,7 @@ def _close_in_tiles(rows: DataFrame, percent: int) -> DataFrame:
     upper = numbered.join(couples, ["key", "tile"]).withColumn("side", F.lit(1))
     lower = numbered.withColumnRenamed("tile", "other").join(couples.where("other < tile"), ["key", "other"]).withColumn("side", F.lit(0))
     columns = ["key", "tile", "other", "n", "print", "side", "component", "bits"]
-    dealt = upper.select(columns).unionByName(lower.select(columns)).repartition("key", "tile", "other").sortWithinPartitions(*columns[:6])
+    dealt = upper.unionByName(lower).join(shown.select("print", "bits"), "print").select(columns).repartition("key", "tile", "other").sortWithinPartitions(*columns[:6])
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         key, tile, other, n, name, side, component = (table[c].to_numpy() for c in columns[:7])
@@ -208,10 +220,14 @@ def _close_in_tiles(rows: DataFrame, percent: int) -> DataFrame:
         found, at, step = [], np.arange(len(run)), 1
         while len(at := at[at + step < len(run)]) and len(at := at[(run[at] == run[at + step]) & (100 * n[at] >= percent * n[at + step])]):
             a = at[(component[at] != component[at + step]) & ((tile[at] == other[at]) | (side[at] != side[at + step]))]
-            found.append(np.stack([a, b := a + step])[:, _fits(n[a], n[a + step], _bits_apart(bits, start, size, a, a + step), percent)])
+            apart = _bits_apart(bits, start, size, a, a + step)
+            found.append(np.stack([a, a + step, apart])[:, _fits(n[a], n[a + step], apart, percent)])
             step += 1
-        a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), int)
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(name[a], name[b])), pa.array(np.maximum(name[a], name[b]))], ["a", "b"])
+            if closest and sum(f.shape[1] for f in found) > 4 * len(run):
+                found = [_closest(np.concatenate(found, 1), component)]
+        a, b, apart = _closest(np.concatenate(found, 1), component) if closest and found else np.concatenate([np.zeros((3, 0), int), *found], 1)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (
+            np.minimum(name[a], name[b]), np.maximum(name[a], name[b]), apart, component[a], component[b])], PAIR)
 
     def compared(batches):
         held, size = [], 0
@@ -229,7 +245,11 @@ def _close_in_tiles(rows: DataFrame, percent: int) -> DataFrame:
         if size:
             yield pairs(pa.Table.from_batches(held))
 
-    return dealt.mapInArrow(compared, "a long, b long").distinct()
+    pairs_found = dealt.mapInArrow(compared, ", ".join(f"{c} long" for c in PAIR))
+    if not closest:
+        return pairs_found.select("a", "b").distinct()
+    ends = pairs_found.select(F.explode(F.array("of_a", "of_b")).alias("component"), F.struct("apart", "a", "b").alias("pair"))
+    return ends.groupBy("component").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct()
 
 
 def _bounded(pairs: DataFrame, shown: DataFrame, percent: int) -> DataFrame:
@@ -290,7 +310,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     every = stored(_sets(docs, words), "shingle-sets")
     sets = every.where("part is null").select("doc_id", "print", "n")
     profiles = stored(_profiles(docs, _common_levels(every), words, percent), "set-profiles")
-    meetings = stored(_once_per_company(stored(_meetings(profiles), "set-meetings")), "set-companies")
+    meetings = stored(_once_per_company(stored(_meetings(profiles, percent), "set-meetings")), "set-companies")
     shown = profiles.groupBy("print").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
 
     # Each set is compared with the one that it meets most often among those that stand first at a shingle.
@@ -300,12 +320,19 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     stars = stored(_bounded(stars, shown, percent), "set-stars")
     links = stored(_verified(stars, docs, sets, words, percent), "set-links")
 
-    grouped = connected(links)
-    named = meetings.join(grouped.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
-    named = stored(named, "set-components")
-    apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    close = stored(_close_in_tiles(named.join(apart, "key").join(shown, "print"), percent), "set-pairs")
-    links = links.unionByName(_verified(close, docs, sets, words, percent))
+    closest = True
+    while True:
+        grouped = connected(links).withColumnRenamed("node", "print")
+        named = meetings.join(grouped, "print", "left").withColumn("component", F.coalesce("component", "print"))
+        named = stored(named, "set-components")
+        apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+        close = _close_in_tiles(named.join(apart, "key").join(shown.select("print", "n"), "print"), shown, percent, closest)
+        close = stored(close, "set-pairs")
+        more = stored(_verified(close, docs, sets, words, percent), "set-links")
+        links = links.unionByName(more)
+        if not closest:
+            break
+        closest = 4 * more.count() > close.count()
 
     sizes = sets.groupBy("print").agg(F.min("doc_id").alias("least"))
     groups = connected(links).withColumnRenamed("node", "print")
