@@ -9,6 +9,9 @@ decimals and lying on a sloped edge are not flipped by binary rounding.
 Edges are grouped into horizontal bands so a point only meets the edges whose
 latitude span covers its own band (see :func:`band_table`).  That keeps the
 per-row cost at a handful of edges for detailed boundaries.
+
+Most points need no edges at all: a grid over the boundaries says which cells
+lie wholly inside one, and which ones an edge runs through (see :func:`cell_table`).
 """
 
 from __future__ import annotations
@@ -19,6 +22,11 @@ from pyspark.sql import functions as F
 # Points closer than this to an edge (in degrees, about 0.1 mm) count as on it.
 EDGE_TOLERANCE = 1e-9
 
+# Rows and columns of the grid over all boundaries.
+GRID_CELLS = 256
+# An edge that comes so near to a cell, as a share of its size, counts as in it: more than rounding can move a point.
+CELL_MARGIN = 1e-6
+
 
 def boundary_edges(boundary: DataFrame, id_col: str = "boundary_id",
                    rings_col: str = "rings") -> DataFrame:
@@ -71,8 +79,9 @@ def band_layout(edges: DataFrame, max_bands: int = 4096) -> dict:
         return {"n_edges": 0}
     n_bands = max(1, min(max_bands, int(row["n"])))
     height = (row["ymax"] - row["ymin"]) / n_bands or 1.0
+    cells = {"cell_width": (row["xmax"] - row["xmin"]) / GRID_CELLS or 1.0, "cell_height": (row["ymax"] - row["ymin"]) / GRID_CELLS or 1.0}
     return {"n_edges": int(row["n"]), "xmin": row["xmin"], "xmax": row["xmax"],
-            "ymin": row["ymin"], "ymax": row["ymax"], "n_bands": n_bands, "height": height}
+            "ymin": row["ymin"], "ymax": row["ymax"], "n_bands": n_bands, "height": height} | cells
 
 
 def band_of(y: Column, layout: dict) -> Column:
@@ -96,3 +105,57 @@ def band_table(edges: DataFrame, layout: dict) -> DataFrame:
                 .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
     return per_band.groupBy("band").agg(
         F.collect_list(F.struct("boundary_id", "edges")).alias("polys"))
+
+
+def _cell_number(value: Column, least: float, size: float) -> Column:
+    """Row or column of the grid; values beyond it belong to the outermost ones."""
+    return F.greatest(F.lit(0), F.least(F.lit(GRID_CELLS - 1), F.floor((value - F.lit(least)) / F.lit(size)).cast("int")))
+
+
+def cell_of(x: Column, y: Column, layout: dict) -> Column:
+    """Grid cell of a point, null outside the extent of the boundaries."""
+    within = x.between(F.lit(layout["xmin"]), F.lit(layout["xmax"])) & y.between(F.lit(layout["ymin"]), F.lit(layout["ymax"]))
+    return F.when(within, _cell_number(y, layout["ymin"], layout["cell_height"]) * GRID_CELLS + _cell_number(x, layout["xmin"], layout["cell_width"]))
+
+
+def _border_cells(edges: DataFrame, layout: dict) -> DataFrame:
+    """(boundary_id, row, columns): cells that an edge runs through or comes near, as sorted columns of each grid row."""
+    width, height = layout["cell_width"], layout["cell_height"]
+    dx, dy = CELL_MARGIN * width + EDGE_TOLERANCE, CELL_MARGIN * height + EDGE_TOLERANCE
+    low, high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    rows = edges.withColumn("row", F.explode(F.sequence(
+        _cell_number(low - dy, layout["ymin"], height), _cell_number(high + dy, layout["ymin"], height))))
+    # The part of the edge within the row, at its lower and its upper end.
+    bottom = F.least(high, F.greatest(low, F.lit(layout["ymin"]) + F.col("row") * height - dy))
+    top = F.greatest(low, F.least(high, F.lit(layout["ymin"]) + (F.col("row") + 1) * height + dy))
+
+    def at(y: Column) -> Column:
+        return F.col("x1") + (y - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+
+    level = F.col("y1") == F.col("y2")
+    left = F.when(level, F.least("x1", "x2")).otherwise(F.least(at(bottom), at(top)))
+    right = F.when(level, F.greatest("x1", "x2")).otherwise(F.greatest(at(bottom), at(top)))
+    columns = F.sequence(_cell_number(left - dx, layout["xmin"], width), _cell_number(right + dx, layout["xmin"], width))
+    return (rows.select("boundary_id", "row", F.explode(columns).alias("column"))
+            .groupBy("boundary_id", "row").agg(F.sort_array(F.collect_set("column")).alias("columns")))
+
+
+def cell_table(edges: DataFrame, bands: DataFrame, layout: dict) -> DataFrame:
+    """One row per grid cell that a boundary touches: ``inside`` and ``border``, lists of boundary ids.
+
+    No edge runs through the cells between two border cells of a row, so they are all inside or
+    all outside, and the centre of the first one tells which.
+    """
+    border = _border_cells(edges, layout)
+    gaps = (border.withColumn("gap", F.explode(F.expr("""
+                filter(transform(columns, (c, i) -> named_struct('first', c + 1, 'last', coalesce(get(columns, i + 1), c + 1) - 1)),
+                       g -> g.last >= g.first)""")))
+            .withColumn("_x", F.lit(layout["xmin"]) + (F.col("gap.first") + 0.5) * layout["cell_width"])
+            .withColumn("_y", F.lit(layout["ymin"]) + (F.col("row") + 0.5) * layout["cell_height"]))
+    tested = (gaps.withColumn("band", band_of(F.col("_y"), layout)).join(bands, "band")
+              .where(F.expr(f"exists(polys, p -> p.boundary_id = boundary_id AND {inside_edges_sql('p.edges', '_x', '_y')})")))
+    cells = (tested.select("boundary_id", "row", F.explode(F.sequence("gap.first", "gap.last")).alias("column"), F.lit(True).alias("whole"))
+             .unionByName(border.select("boundary_id", "row", F.explode("columns").alias("column"), F.lit(False).alias("whole"))))
+    whole, part = F.when(F.col("whole"), F.col("boundary_id")), F.when(~F.col("whole"), F.col("boundary_id"))
+    return (cells.groupBy((F.col("row") * GRID_CELLS + F.col("column")).alias("cell"))
+            .agg(F.collect_list(whole).alias("inside"), F.collect_list(part).alias("border")))

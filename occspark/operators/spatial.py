@@ -1,10 +1,11 @@
 """Spatial joins between occurrence points and region boundaries.
 
-The boundary is turned into a small band table (see
-:mod:`occspark.functions.spatial`) and equi-joined to the points on their
-latitude band.  When the band table is small enough (checked, not assumed) it
-is broadcast, so the occurrence side is never shuffled; a larger one falls
-back to a shuffled join on the band, where AQE splits hot bands.
+The boundary is turned into two small tables (see :mod:`occspark.functions.spatial`).
+Points are first equi-joined to the grid cell they lie in, which settles all but
+those near an edge; only these meet the edges of their latitude band.  When the
+tables are small enough (checked, not assumed) they are broadcast, so the
+occurrence side is never shuffled; larger ones fall back to a shuffled join,
+where AQE splits hot cells and bands.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from occspark.functions.spatial import (band_layout, band_of, band_table,
-                                        boundary_edges, inside_edges_sql)
+                                        boundary_edges, cell_of, cell_table, inside_edges_sql)
+from occspark.sinks.stage import stored
 
-# Largest band table, counted in edge entries, that is broadcast to every task.
+# Largest tables, counted in edges of bands and in cells, that are broadcast to every task.
 BROADCAST_EDGE_ENTRIES = 2_000_000
 
 
@@ -25,6 +27,7 @@ BROADCAST_EDGE_ENTRIES = 2_000_000
 class PreparedBoundary:
     layout: dict
     bands: DataFrame          # (band, polys)
+    cells: DataFrame          # (cell, inside, border)
     broadcast: bool
 
     def bbox_filter(self, x: Column, y: Column) -> Column:
@@ -44,11 +47,14 @@ def prepare_boundary(boundary: DataFrame, max_bands: int = 4096,
     if layout["n_edges"] == 0:
         empty = boundary.sparkSession.createDataFrame(
             [], "band int, polys array<struct<boundary_id:int, edges:array<struct<x1:double,y1:double,x2:double,y2:double>>>>")
-        return PreparedBoundary(layout, empty, True)
-    bands = band_table(edges, layout)
+        return PreparedBoundary(layout, empty, empty, True)
+    bands = stored(band_table(edges, layout), "boundary-bands")
+    cells = stored(cell_table(edges, bands, layout), "boundary-cells")
     entries = bands.select(F.sum(F.aggregate("polys", F.lit(0), lambda a, p: a + F.size(p["edges"]))).alias("n")).first()["n"] or 0
-    use_broadcast = entries <= broadcast_limit
-    return PreparedBoundary(layout, F.broadcast(bands) if use_broadcast else bands, use_broadcast)
+    use_broadcast = entries + cells.count() <= broadcast_limit
+    if use_broadcast:
+        bands, cells = F.broadcast(bands), F.broadcast(cells)
+    return PreparedBoundary(layout, bands, cells, use_broadcast)
 
 
 def locate(df: DataFrame, boundary: DataFrame | PreparedBoundary,
@@ -64,12 +70,17 @@ def locate(df: DataFrame, boundary: DataFrame | PreparedBoundary,
     pts = df if keep_all else df.filter(prep.bbox_filter(xc, yc))
     if prep.layout.get("n_edges", 0) == 0:
         return pts.withColumn(out, F.array().cast("array<int>"))
-    pts = pts.withColumn("_band", F.when(xc.isNotNull(), band_of(yc, prep.layout)))
-    bands = prep.bands.withColumnRenamed("band", "_band").withColumnRenamed("polys", "_polys")
-    joined = pts.join(bands, on="_band", how="left" if keep_all else "inner")
+    how = "left" if keep_all else "inner"
+    cells = prep.cells.select(F.col("cell").alias("_cell"), F.col("inside").alias("_inside"), F.col("border").alias("_border"))
+    pts = pts.withColumn("_cell", cell_of(xc, yc, prep.layout)).join(cells, on="_cell", how=how)
+    # Rows without a band, because no edge is near, find no edges.
+    pts = pts.withColumn("_band", F.when(F.size("_border") > 0, band_of(yc, prep.layout)))
+    bands = prep.bands.select(F.col("band").alias("_band"), F.col("polys").alias("_polys"))
+    joined = pts.join(bands, on="_band", how="left")
     test = inside_edges_sql("p.edges", f"`{x}`", f"`{y}`")
-    ids = F.expr(f"array_sort(transform(filter(coalesce(_polys, array()), p -> {test}), p -> p.boundary_id))")
-    return joined.withColumn(out, ids).drop("_band", "_polys")
+    near = F.expr(f"transform(filter(coalesce(_polys, array()), p -> array_contains(_border, p.boundary_id) AND {test}), p -> p.boundary_id)")
+    ids = F.array_sort(F.concat(F.coalesce("_inside", F.array()), near))
+    return joined.withColumn(out, ids).drop("_band", "_polys", "_cell", "_inside", "_border")
 
 
 def clip_to_boundary(df: DataFrame, boundary: DataFrame | PreparedBoundary, how: str = "inner",

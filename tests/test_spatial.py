@@ -1,8 +1,11 @@
 """Point in polygon: the square (0,0)-(10,10) with the hole (4,4)-(6,6), plus an overlapping strip."""
 
+import math
+import random
 from itertools import product
 
-from occspark.operators.spatial import clip_to_boundary, flag_within, locate
+from occspark.functions.spatial import GRID_CELLS
+from occspark.operators.spatial import clip_to_boundary, flag_within, locate, prepare_boundary
 
 SQUARE = [[(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)], [(4, 4), (6, 4), (6, 6), (4, 6), (4, 4)]]
 STRIP = [[(8, -1), (12, -1), (12, 11), (8, 11), (8, -1)]]
@@ -79,3 +82,36 @@ def test_unclosed_ring_and_empty_boundary(spark):
     assert [r["inside"] for r in flag_within(points(spark, [(5, 5)]), b).collect()] == [True]
     empty = spark.createDataFrame([], SCHEMA)
     assert [r["inside"] for r in flag_within(points(spark, [(5, 5)]), empty).collect()] == [False]
+
+
+def ragged(x, y, radius, vertices, seed):
+    """A closed ring of many short and long edges around a centre."""
+    random.seed(seed)
+    ring = [(x + radius * random.uniform(0.5, 1) * math.cos(2 * math.pi * k / vertices),
+             y + radius * random.uniform(0.5, 1) * math.sin(2 * math.pi * k / vertices)) for k in range(vertices)]
+    return [*ring, ring[0]]
+
+
+def test_ragged_shapes_with_holes_match_testing_every_edge(spark):
+    shapes = [[ragged(0, 0, 10, 300, 1), ragged(0, 0, 3, 40, 2)], [ragged(4, 2, 8, 17, 3)], [ragged(-20, 9, 0.01, 5, 4)]]
+    pts = [(random.uniform(-11, 13), random.uniform(-11, 11)) for _ in range(6000)] + [(random.gauss(-20, 0.01), random.gauss(9, 0.01)) for _ in range(200)]
+    b = boundary(spark, shapes)
+    got = {r["id"]: r["boundary_ids"] for r in locate(points(spark, pts), b).collect()}
+    assert got == {i: [k for k, shape in enumerate(shapes, 1) if brute_inside(x, y, shape)] for i, (x, y) in enumerate(pts)}
+    shuffled = locate(points(spark, pts), prepare_boundary(b, broadcast_limit=0))
+    assert {r["id"]: r["boundary_ids"] for r in shuffled.collect()} == got
+
+
+def test_only_points_near_an_edge_meet_edges(spark):
+    prepared = prepare_boundary(boundary(spark, [SQUARE]))
+    cells = {r["cell"]: r for r in prepared.cells.collect()}
+    border = sum(bool(r["border"]) for r in cells.values())
+    assert border <= 4 * (GRID_CELLS + GRID_CELLS)            # the outline of the square and of its hole, one or two cells wide
+    assert all(bool(r["inside"]) != bool(r["border"]) for r in cells.values())
+    hole = GRID_CELLS // 2 * GRID_CELLS + GRID_CELLS // 2
+    assert hole not in cells and cells[hole // 4 + 40]["inside"] == [1]
+    assert len(cells) - border > 0.7 * GRID_CELLS**2
+    # Without the edges of any band, only points near an edge are lost.
+    prepared.bands = prepared.bands.where("false")
+    pts = [(x + 0.5, y + 0.5) for x, y in product(range(10), range(10))]
+    assert clip_to_boundary(points(spark, pts), prepared).count() == 96
