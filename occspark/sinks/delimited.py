@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from occspark.sinks.files import data_files
 from occspark.sinks.split import write_lines
+from occspark.sources.records import quoted_records, without_header
 
 # Microseconds and the zone are kept, which the default format drops.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -48,28 +48,29 @@ def export_delimited(df: DataFrame, path: str, sep: str = "\t", order: list[str]
                        line=delimited_line(df.columns, sep))
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t",
-                   has_header: bool = True, corrupt: str | None = None) -> list[DataFrame]:
-    """Read files written by :func:`export_delimited`, or any by the same rules, as one frame a scan.
+def parse_records(records: DataFrame, schema: StructType | str, sep: str = "\t", corrupt: str | None = None) -> DataFrame:
+    """Replace the raw text ``value`` of records by the columns of ``schema``.
 
-    Only the first file in name order has a header, so it is a scan of its own.
     Malformed records fail the read unless ``corrupt`` names a column of the schema for them.
     """
     # An unquoted empty field reads as null and "" as '': null is read as a text that no value can hold.
-    options = _options(sep) | {"nullValue": uuid.uuid4().hex, "encoding": "UTF-8", "multiLine": True, "enforceSchema": True}
+    options = _options(sep) | {"nullValue": uuid.uuid4().hex}
     options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt} if corrupt else {"mode": "FAILFAST"}
-    files = data_files(spark, path)
-    reads = [(files[:1], has_header), (files[1:], False)] if has_header else [(files, False)]
-    return [spark.read.schema(schema).options(**options, header=header).csv(some) for some, header in reads if some]
+    ddl = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parsed = F.from_csv("value", F.lit(ddl), {k: str(v) for k, v in options.items()})
+    return records.withColumn("value", parsed).select("value.*", *[c for c in records.columns if c != "value"])
 
 
 def load_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t",
                    has_header: bool = True) -> DataFrame:
-    """:func:`read_delimited` as one frame."""
-    first, *rest = read_delimited(spark, path, schema, sep, has_header)
-    for other in rest:
-        first = first.unionByName(other)
-    return first
+    """Read files written by :func:`export_delimited`, or any by the same rules, each by many tasks.
+
+    Only the first file in name order has a header.
+    """
+    records = quoted_records(spark, path)
+    if has_header:
+        records = without_header(spark, records, path)
+    return parse_records(records.select("value"), schema, sep)
 
 
 def force_null(df: DataFrame, columns: list[str]) -> DataFrame:

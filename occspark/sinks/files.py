@@ -34,6 +34,15 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(p) for p in names if not p.getName().startswith(("_", ".")))
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The first data file in name order that is not empty; only names and sizes are read."""
+    for name in data_files(spark, path):
+        fs, found = _located(spark, name)
+        if fs.getFileStatus(found).getLen():
+            return name
+    return None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, however it was written."""
     fs, found = _located(spark, path)

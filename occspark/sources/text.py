@@ -16,24 +16,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from occspark.session import shared_dir
-from occspark.sinks.delimited import force_null, read_delimited
+from occspark.sinks.delimited import force_null, parse_records
+from occspark.sinks.files import first_data_file
+from occspark.sources.records import quoted_records, with_positions, without_header
 
 # Splits beyond this count are joined back by shuffle instead of broadcast.
 BROADCAST_SPLITS = 1_000_000
 
 
-def with_line_numbers(scans: list[DataFrame], out: str = "pos", header: str | None = None) -> DataFrame:
-    """Number the records of file scans from 1, over all files in name order.
+def with_line_numbers(scan: DataFrame, out: str = "pos", header: str | None = None) -> DataFrame:
+    """Number the lines of a file scan from 1, over all files in name order.
 
-    ``scans`` must come straight from a file reader (it reads ``_metadata``).
+    ``scan`` must come straight from a file reader (it reads ``_metadata``).
     With ``header`` the first record of a file is left out if its ``value`` is that text.
     The tagged records are written once, so both passes see the same tags.
     """
-    spark = scans[0].sparkSession
-    tagged = None
-    for scan in scans:
-        some = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))
-        tagged = some if tagged is None else tagged.unionByName(some)
+    spark = scan.sparkSession
+    tagged = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))
     path = f"{shared_dir(spark, 'lines')}/tagged"
     tagged.withColumn("_tag", F.monotonically_increasing_id()).write.parquet(path)
     tagged = spark.read.parquet(path)
@@ -51,6 +50,10 @@ def with_line_numbers(scans: list[DataFrame], out: str = "pos", header: str | No
             .drop("_file", "_start", "_tag", "_first", "_head", "_offset"))
 
 
+def _header(spark: SparkSession, path: str) -> str:
+    return spark.read.option("lineSep", "\n").text(first_data_file(spark, path)).first()["value"].removesuffix("\r")
+
+
 def _read_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     """The header line, and the lines after it with their positions.
 
@@ -58,9 +61,13 @@ def _read_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     before the LF (CRLF line ends) is dropped."""
     raw = spark.read.option("lineSep", "\n").text(path)
     raw = raw.select(F.regexp_replace("value", "\r\\z", "").alias("value"), "_metadata")
-    first = raw.where("_metadata.file_block_start = 0 and _metadata.file_size > 0").agg(F.min("_metadata.file_path")).first()[0]
-    header = spark.read.option("lineSep", "\n").text(first).first()["value"].removesuffix("\r")
-    return header, with_line_numbers([raw], header=header)
+    header = _header(spark, path)
+    return header, with_line_numbers(raw, header=header)
+
+
+def _numbered_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of quoted text after its header, with their positions."""
+    return with_positions(without_header(spark, quoted_records(spark, path), path)).select("value", "pos")
 
 
 @dataclass
@@ -82,9 +89,9 @@ def scan_core(spark: SparkSession, path: str, dialect: str = "raw") -> CoreScan:
     if dialect not in ("raw", "quoted"):
         raise ValueError(f"unknown dialect {dialect!r}")
     if dialect == "quoted":
-        header = _read_lines(spark, path)[0].split("\t")
+        header = _header(spark, path).split("\t")
         fields = ", ".join(f"`{c}` string" for c in [*header, "_corrupt"])
-        rows = with_line_numbers(read_delimited(spark, path, fields, corrupt="_corrupt"))
+        rows = parse_records(_numbered_records(spark, path), fields, corrupt="_corrupt")
         bad = rows.where("_corrupt is not null").select("pos", F.size(F.split("_corrupt", "\t", -1)).alias("n_fields"),
                                                        F.col("_corrupt").alias("raw_line"))
         n = F.when(F.col("_corrupt").isNull(), len(header)).otherwise(F.size(F.split("_corrupt", "\t", -1)))
@@ -118,5 +125,4 @@ def import_with_positions(spark: SparkSession, path: str, like, columns: list[st
     An unquoted empty field is null; ``""`` is null in the listed columns and the empty
     string elsewhere.  ``pos`` is the record's number after the header line.
     """
-    numbered = with_line_numbers(read_delimited(spark, path, like, sep))
-    return force_null(numbered, columns)
+    return force_null(parse_records(_numbered_records(spark, path), like, sep), columns)

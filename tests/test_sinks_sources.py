@@ -16,6 +16,7 @@ from occspark.sinks.package import MEMBER_SCHEMA, package
 from occspark.sinks.split import part_files, read_assembled, tsv_line, write_lines
 from occspark.sinks import package as package_module
 from occspark.sinks.stage import materialize, read_stage
+from occspark.sources import records
 from occspark.sources.documents import read_index, scan_sidecars
 from occspark.sources.text import import_with_positions, scan_core, scan_extension
 
@@ -45,6 +46,37 @@ def test_delimited_round_trip(spark):
     assert sorted(r["pos"] for r in scan.rows.collect()) == list(range(1, len(rows) + 1))
 
 
+def test_one_quoted_file_is_read_by_many_tasks(spark, monkeypatch):
+    rows = [(i, AWKWARD[i % len(AWKWARD)], "line one\nline \"two\"\n" * (i % 7) + "x" * (i % 40)) for i in range(3000)]
+    rows[1500] = (1500, "a\nlong " * 2000, "spans several blocks")
+    df = spark.createDataFrame(rows, "id long, a string, b string")
+    path = f"{shared_dir(spark, 'test')}/out"
+    export_delimited(df, path, ",", order=["id"], partitions=1)
+    monkeypatch.setattr(records, "BROADCAST_BLOCKS", 0)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        assert len(part_files(_local(path))) == 1
+        found = records.quoted_records(spark, path)
+        assert found.select("_start").distinct().count() > 20
+        shuffled = import_with_positions(spark, path, df.schema, ["a"]).orderBy("pos").collect()
+        monkeypatch.undo()
+        assert import_with_positions(spark, path, df.schema, ["a"]).orderBy("pos").collect() == shuffled
+        assert sorted(map(tuple, load_delimited(spark, path, df.schema, ",").collect())) == sorted(rows, key=lambda r: r[0])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r["pos"], r["id"], r["a"], r["b"]) for r in shuffled] == [(i + 1, i, a or None, b) for i, a, b in rows]
+
+
+def test_a_quote_that_is_never_closed_is_one_malformed_record(spark):
+    path = f"{shared_dir(spark, 'test')}/open.txt"
+    with open(_local(path), "w") as file:  # made up, damaged on purpose
+        file.write('id\ta\n1\tone\n2\t"two\n3\tthree\n')
+    scan = scan_core(spark, path, dialect="quoted")
+    assert [(r["pos"], r["id"]) for r in scan.rows.orderBy("pos").collect()][:1] == [(1, "1")]
+    assert scan.rows.count() == 2
+
+
 def test_split_files(spark):
     cols = "gbifID long, download int, line_no long, datasetKey string, collectionCode string, institutionCode string, note string"
     rows = [(i, 1 + i // 20, i, [K1, K2, K1, "bad", None][i % 5], "c", "i", f'n"{i}\t') for i in range(60)]
