@@ -32,8 +32,13 @@ def code_index(occurrence: DataFrame, code_col: str, order: tuple[str, ...] = OR
     their first row with that code.  Codes are compared exactly."""
     valid = valid_rows(occurrence.select(code_col, key, *order), key)
     coded = valid.filter(F.col(code_col).isNotNull() & (F.col(code_col) != ""))
-    firsts = coded.groupBy(code_col, key).agg(F.min(F.struct(*order)).alias("_first"))
-    grouped = firsts.groupBy(code_col).agg(F.collect_list(F.struct("_first", key)).alias("_items"))
+    firsts = coded.groupBy(code_col, key).agg(F.min(F.struct(*order)).alias("first"))
+    return in_order_of_appearance(firsts, code_col, key)
+
+
+def in_order_of_appearance(firsts: DataFrame, code_col: str, key: str = "datasetKey") -> DataFrame:
+    """(code, n_datasets, datasetKeys) from the first line (``first``) of each code in each dataset."""
+    grouped = firsts.groupBy(code_col).agg(F.collect_list(F.struct("first", key)).alias("_items"))
     return grouped.select(
         code_col,
         F.size("_items").cast("bigint").alias("n_datasets"),

@@ -3,8 +3,8 @@
 Validates dataset keys, quarantines rejects, writes one occurrence file per
 dataset in input order, routes the verbatim and multimedia extensions through
 the record-id index, and writes the id, dataset, collection and institution
-indexes.  Two shuffles carry the work: by ``gbifID`` for routing and by
-range of (dataset, input order) for writing.
+indexes.  Two shuffles carry the work: by range of (dataset, input order) for
+writing, and by ``gbifID`` for routing.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occspark.operators.indexes import code_index, dataset_ids, index_lines, split_summary
+from occspark.operators.indexes import code_index, dataset_ids, in_order_of_appearance, index_lines, split_summary
 from occspark.operators.quality import quarantine, validate_keys
 from occspark.operators.routing import datasets_with_media, id_index, orphan_counts, route
 from occspark.operators.sequence import number_within_key
+from occspark.plans.split_state import CODES, as_index, dataset_counts, first_codes, id_state, store_ids
 from occspark.session import shared_dir
 from occspark.sinks.commits import commit, committed, new_batch_folder
 from occspark.sinks.files import path_exists, write_small_file
-from occspark.sinks.split import tsv_line, write_lines, write_split
+from occspark.sinks.split import tsv_line, write_lines, write_split, written_positions
 from occspark.sinks.stage import stored
 from occspark.sources.tables import Tables
 
@@ -40,14 +41,16 @@ def write_quarantine(occurrence: DataFrame, path: str, with_header: bool = True)
     return write_lines(quarantine(occurrence), path, list(ORDER), header=header, line=line)
 
 
-def write_index_tables(index: DataFrame, ids: DataFrame | None, rows: DataFrame, out: str) -> DataFrame:
+def write_index_tables(index: DataFrame, ids: DataFrame | None, codes: list[DataFrame], out: str) -> DataFrame:
     """Write index files (one text folder per kind) and return their lines.
 
-    Without ``ids`` there is no dataset file: a list of all ids of a dataset is one
-    line, and the row table of a split holds the same as rows.
+    ``codes`` are the collection and the institution index.  Without ``ids`` there is no
+    dataset file: a list of all ids of a dataset is one line, and the row table of a split
+    holds the same as rows.
     """
-    lines = index_lines(index, ids if ids is not None else rows.select("datasetKey").limit(0).withColumn("ids", F.array().cast("array<bigint>")),
-                        code_index(rows, "collectionCode"), code_index(rows, "institutionCode"))
+    if ids is None:
+        ids = index.select("datasetKey").limit(0).withColumn("ids", F.array().cast("array<bigint>"))
+    lines = index_lines(index, ids, *codes)
     lines.select("line", "kind").write.mode("errorifexists").partitionBy("kind").text(f"{out}/index")
     return lines
 
@@ -64,10 +67,6 @@ class SplitOutput:
     summary: dict
 
 
-# Columns the split keeps per valid row, enough to rebuild every index after an append.
-ROW_TABLE_COLUMNS = [*SPLIT_COLUMNS, "collectionCode", "institutionCode"]
-
-
 def split_folders(spark: SparkSession, out: str, member: str) -> list[str]:
     """Where the committed batches of a split keep ``member``, oldest first.
 
@@ -85,38 +84,45 @@ def read_split(spark: SparkSession, out: str) -> DataFrame:
 def _add_batch(spark: SparkSession, occurrence: DataFrame, sidecars: DataFrame | None, out: str) -> SplitOutput:
     """Split ``occurrence`` into a new batch after those that ``out`` has.
 
+    The wide rows are sorted once, to write the files; positions, counts and the id index
+    come from what was written, and from the tables that stand for earlier batches.
+
     The batch goes to a folder of its own and counts once its commit is written, last
     of all.  A run that stops on the way leaves ``out`` as it was, and can be repeated.
     """
-    number = len(committed(spark, out))
-    folder = new_batch_folder(out, number)
-    earlier = read_split(spark, out) if number else None
+    batches = [f for _, f in committed(spark, out)]
+    folder = new_batch_folder(out, len(batches))
+    before = {name: spark.read.parquet(f"{batches[-1]}/{name}") for name in ("datasets", "codes")} if batches else {"datasets": None, "codes": None}
     valid, _ = validate_keys(occurrence)
-    numbered = number_within_key(valid.select("datasetKey", "gbifID", *ORDER, "collectionCode", "institutionCode"), ["datasetKey"], list(ORDER))
-    new_keys = None
-    if earlier is not None:
-        base = stored(earlier.groupBy("datasetKey").agg(F.max("seq").alias("_base")), "positions")
-        new_keys = valid.select("datasetKey").distinct().join(base, "datasetKey", "left_anti")
-        numbered = (numbered.join(F.broadcast(base) if base.count() <= BROADCAST_KEYS else base, "datasetKey", "left")
-                    .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))))
-    numbered.select(*ROW_TABLE_COLUMNS).write.parquet(f"{folder}/rows")
+    new_keys = None if not batches else valid.select("datasetKey").distinct().join(before["datasets"], "datasetKey", "left_anti")
     write_split(valid, f"{folder}/occurrence", occurrence.columns, header_keys=new_keys)
-    write_quarantine(occurrence, f"{folder}/occurrence_error", with_header=not number)
-
-    # Everything below comes from the row table, not from the wide rows.
+    write_quarantine(occurrence, f"{folder}/occurrence_error", with_header=not batches)
+
+    written = written_positions(spark, f"{folder}/occurrence", occurrence.columns, {"gbifID": "bigint", "download": "int", "line_no": "bigint"})
+    if batches:
+        base = before["datasets"].withColumnRenamed("n", "_base")
+        written = (written.join(F.broadcast(base) if base.count() <= BROADCAST_KEYS else base, "datasetKey", "left")
+                   .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))))
+    written.select(*SPLIT_COLUMNS).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    rows = rows if earlier is None else earlier.unionByName(rows)
-    index = id_index(rows)
-    write_index_tables(index, None, rows, folder)
-    rejected = sum(spark.read.text(f).count() for f in [*split_folders(spark, out, "occurrence_error"), f"{folder}/occurrence_error"]) - 1
-    summary = split_summary(rows).first().asDict()
+    dataset_counts(rows, before["datasets"]).write.parquet(f"{folder}/datasets")
+    first_codes(valid, before["codes"]).write.parquet(f"{folder}/codes")
+    ids, codes = store_ids(rows, folder, batches), spark.read.parquet(f"{folder}/codes")
+    write_index_tables(as_index(ids), None, [in_order_of_appearance(codes.where(F.col("kind") == kind).withColumnRenamed("code", column), column)
+                                             for kind, column in CODES.items()], folder)
+
+    rejected = spark.read.text(f"{folder}/occurrence_error").count() - (not batches)
+    if batches:
+        rejected += json.loads(spark.read.text(f"{batches[-1]}/summary.json", wholetext=True).first()["value"])["n_rejected"]
+    summary = spark.read.parquet(f"{folder}/datasets").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_valid"), F.count(F.lit(1)).alias("n_datasets")).first().asDict()
+    summary |= codes.agg(*[F.count_distinct(F.when(F.col("kind") == kind, F.col("code"))).alias(f"n_{kind}s") for kind in CODES]).first().asDict()
     summary |= {"n_rejected": rejected, "n_rows": summary["n_valid"] + rejected}
     _write_report(spark, folder, "summary", summary)
     occurrence.select("download").distinct().write.parquet(f"{folder}/downloads")
     if sidecars is not None:
-        store_sidecars(spark, sidecars, folder, split_folders(spark, out, "sidecars"), later=number > 0)
-    commit(spark, out, number, folder)
-    return SplitOutput(out, rows.select(*SPLIT_COLUMNS), index, summary)
+        sidecars.write.parquet(f"{folder}/sidecars")
+    commit(spark, out, len(batches), folder)
+    return SplitOutput(out, read_split(spark, out).select(*SPLIT_COLUMNS), as_index(id_state(spark, [*batches, folder])), summary)
 
 
 def split_core(spark: SparkSession, occurrence: DataFrame, out: str | None = None,
@@ -126,7 +132,8 @@ def split_core(spark: SparkSession, occurrence: DataFrame, out: str | None = Non
     Writes one occurrence file per dataset, the quarantine, the indexes, a summary, the
     sidecars if given, and the row table that later appends continue from.
     """
-    return _add_batch(spark, occurrence, sidecars, out or shared_dir(spark, "split"))
+    out = out or shared_dir(spark, "split")
+    return _add_batch(spark, occurrence, None if sidecars is None else new_sidecars(spark, sidecars, out), out)
 
 
 def append_split(spark: SparkSession, later: DataFrame, later_sidecars: DataFrame | None,
@@ -135,33 +142,40 @@ def append_split(spark: SparkSession, later: DataFrame, later_sidecars: DataFram
 
     Downloads that the split already holds are skipped, so running the append twice
     changes nothing.  Positions continue after each dataset's last line, only datasets
-    new to the split get a header, the newest batch holds the indexes of all rows,
-    existing sidecars are kept and each new download's ``metadata.xml`` is stored as
-    ``metadata.<download>.xml``.
+    new to the split get a header, existing sidecars are kept and each new download's
+    ``metadata.xml`` is stored as ``metadata.<download>.xml``, also if it has no rows.
+
+    Rows of earlier downloads are not read.  The newest batch holds the code indexes of all
+    rows, and the lines of the id index that it changes (:func:`read_id_index` has all).
     """
     # One number for each download that was ever added.
     held = [r["download"] for r in spark.read.parquet(*split_folders(spark, out, "downloads")).distinct().collect()]
     later = later.where(~F.col("download").isin(held))
-    if not later.isEmpty():
-        if later_sidecars is not None:
-            later_sidecars = later_sidecars.where(~F.col("download").isin(held))
+    if later_sidecars is not None:
+        later_sidecars = new_sidecars(spark, later_sidecars, out)
+    if not later.isEmpty() or later_sidecars is not None and not later_sidecars.isEmpty():
         _add_batch(spark, later, later_sidecars, out)
     return read_split(spark, out).select(*SPLIT_COLUMNS)
 
 
-def store_sidecars(spark: SparkSession, sidecars: DataFrame, folder: str, earlier: list[str], later: bool) -> None:
-    """Add sidecar documents to a batch, keeping those that ``earlier`` ones stored.
+def new_sidecars(spark: SparkSession, sidecars: DataFrame, out: str) -> DataFrame:
+    """The sidecar documents that the split in ``out`` lacks, one for each path.
+
+    The ``metadata.xml`` of a download that came after the first ones becomes ``metadata.<download>.xml``."""
+    first = [r["download"] for r in spark.read.parquet(split_folders(spark, out, "downloads")[0]).collect()] if committed(spark, out) else None
+    if first is not None:
+        own = F.concat(F.lit("metadata."), F.col("download").cast("string"), F.lit(".xml"))
+        sidecars = (sidecars.where(~F.col("download").isin(first))
+                    .withColumn("path", F.when(F.col("path") == "metadata.xml", own).otherwise(F.col("path"))))
+        if earlier := split_folders(spark, out, "sidecars"):
+            sidecars = sidecars.join(spark.read.parquet(*earlier).select("path"), "path", "left_anti")
+    docs = sidecars.groupBy("path").agg(F.min_by(F.struct("download", "datasetKey", "content"), "download").alias("d"))
+    return docs.select("path", "d.download", "d.datasetKey", "d.content")
+
 
-    A later download's ``metadata.xml`` becomes ``metadata.<download>.xml``;
-    other paths are added only when the split lacks them."""
-    renamed = sidecars.withColumn(
-        "path", F.when((F.col("path") == "metadata.xml") & F.lit(later),
-                       F.concat(F.lit("metadata."), F.col("download").cast("string"), F.lit(".xml")))
-        .otherwise(F.col("path")))
-    if earlier:
-        renamed = renamed.join(spark.read.parquet(*earlier).select("path"), "path", "left_anti")
-    docs = renamed.groupBy("path").agg(F.min_by(F.struct("download", "datasetKey", "content"), "download").alias("d"))
-    docs.select("path", "d.download", "d.datasetKey", "d.content").write.mode("errorifexists").parquet(f"{folder}/sidecars")
+def read_id_index(spark: SparkSession, out: str) -> DataFrame:
+    """gbifID, datasetKey and n_keys of every record of a split."""
+    return as_index(id_state(spark, [f for _, f in committed(spark, out)]))
 
 
 def refresh_split(spark: SparkSession, current: DataFrame, later: DataFrame, out: str) -> DataFrame:
@@ -220,7 +234,7 @@ def summarize_split(spark: SparkSession, root: str) -> DataFrame:
 def write_index_files(spark: SparkSession, root: str) -> DataFrame:
     """Render and write the id, dataset, collection and institution index files."""
     occ = Tables(spark, root).occurrence
-    return write_index_tables(id_index(occ), dataset_ids(occ), occ, shared_dir(spark, "index"))
+    return write_index_tables(id_index(occ), dataset_ids(occ), [code_index(occ, c) for c in CODES.values()], shared_dir(spark, "index"))
 
 
 def refresh_split_from_later_download(spark: SparkSession, root: str, later_from: int = 3, out: str | None = None) -> DataFrame:

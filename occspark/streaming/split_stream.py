@@ -38,7 +38,8 @@ def _process_batch(out: str, columns: list[str]):
         folder = new_batch_folder(out, batch_id)
         valid, _ = validate_keys(batch)
         rejects = quarantine(batch)
-        write_lines(rejects, f"{folder}/occurrence_error", ORDER,
+        header = None if before else "\t".join([*columns, "quote_count"])
+        write_lines(rejects, f"{folder}/occurrence_error", ORDER, header=header,
                     line=F.concat_ws("\t", tsv_line(columns), F.col("quote_count").cast("string")))
         if before:
             counts = spark.read.parquet(f"{before}/counts")

@@ -1,5 +1,6 @@
 """Round trips through files: delimited text, split files, archives, text scans, index lines."""
 
+import json
 import os
 import tarfile
 import tempfile
@@ -8,9 +9,15 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from occspark.operators.indexes import code_index, split_summary
+from occspark.operators.routing import id_index
+from occspark.plans import split as split_plan
+from occspark.plans import split_state
 from occspark.plans.archive import write_attribution_files
-from occspark.plans.split import append_split, refresh_split, split_core, split_folders
+from occspark.plans.split import append_split, read_id_index, refresh_split, split_core, split_folders
 from occspark.session import shared_dir
+from occspark.sinks.buckets import write_bucketed
+from occspark.sinks.commits import committed
 from occspark.sinks.delimited import export_delimited, load_delimited
 from occspark.sinks.package import MEMBER_SCHEMA, package
 from occspark.sinks.split import part_files, read_assembled, tsv_line, write_lines
@@ -113,26 +120,71 @@ def test_append_equals_one_split_after_any_stop(spark, monkeypatch):
     rows = [(i, 1 + i // 20, i, [K1, K2, "bad"][i % 3] if i < 40 else [K1, K1.upper(), None][i % 3], "c", "i") for i in range(60)]
     rows += [(100, 4, 1, "only rejects", "c", "i")]
     core = spark.createDataFrame(rows, cols)
-    side = spark.createDataFrame([(d, "metadata.xml", None, bytes([d])) for d in (1, 3, 4)] + [(3, f"dataset/{K1}.xml", K1, b"x")],
+    side = spark.createDataFrame([(d, "metadata.xml", None, bytes([d])) for d in (1, 3, 4, 5)] + [(3, f"dataset/{K1}.xml", K1, b"x")],
                                  "download int, path string, datasetKey string, content binary")
     whole, out = shared_dir(spark, "test"), shared_dir(spark, "test")
     split_core(spark, core, whole)
     split_core(spark, core.where("download < 3"), out, side.where("download < 3"))
-    for step in ("write_split", "write_quarantine", "write_index_tables", "store_sidecars", "commit"):
+    for step in ("write_split", "write_quarantine", "write_index_tables", "store_ids", "commit"):
         with monkeypatch.context() as patched:
             def stop(*args, **named):
                 raise KeyboardInterrupt
             patched.setattr(f"occspark.plans.split.{step}", stop)
             with pytest.raises(KeyboardInterrupt):
                 append_split(spark, core.where("download = 3"), side.where("download = 3"), out)
-    for download in (3, 3, 4, 4):
+    for download in (3, 3, 4, 4, 5, 5):  # the last has a document, but no rows
         again = append_split(spark, core.where(F.col("download") == download), side.where(F.col("download") == download), out)
     expected = sorted(map(tuple, spark.read.parquet(*split_folders(spark, whole, "rows")).select(again.columns).collect()))
     assert sorted(map(tuple, again.collect())) == expected
     assert _files(spark, out) == _files(spark, whole)
     assert _files(spark, out, "occurrence_error") == _files(spark, whole, "occurrence_error")
     kept = {r["path"]: bytes(r["content"]) for r in spark.read.parquet(*split_folders(spark, out, "sidecars")).collect()}
-    assert kept == {"metadata.xml": b"\x01", "metadata.3.xml": b"\x03", "metadata.4.xml": b"\x04", f"dataset/{K1}.xml": b"x"}
+    assert kept == {"metadata.xml": b"\x01", "metadata.3.xml": b"\x03", "metadata.4.xml": b"\x04", "metadata.5.xml": b"\x05", f"dataset/{K1}.xml": b"x"}
+
+
+def test_many_appends_keep_the_indexes_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(split_state, "MERGE_AFTER", 2)
+    cols = "gbifID long, download int, line_no long, datasetKey string, collectionCode string, institutionCode string"
+    rows = [((7 * i) % 50, 1 + i // 15, i, [K1, K2, "bad"][i % 3], ["a", "b:c", "", None][(i + i // 15) % 4], "i" * (i // 40)) for i in range(105)]
+    core = spark.createDataFrame(rows, cols)
+    out = shared_dir(spark, "test")
+    split_core(spark, core.where("download = 1"), out)
+    for download in range(2, 8):
+        with monkeypatch.context() as patched:
+            patched.setattr(split_plan, "id_index", None)
+            append_split(spark, core.where(F.col("download") == download), None, out)
+    assert sorted(map(tuple, read_id_index(spark, out).collect())) == sorted(map(tuple, id_index(core).collect()))
+    batches = [f for _, f in committed(spark, out)]
+    assert [os.path.exists(f"{_local(f)}/ids") for f in batches] == [True, False, False, True, False, False, True]
+    for kind, column in split_state.CODES.items():
+        lines = {r["value"] for r in spark.read.text(f"{batches[-1]}/index/kind={kind}").collect()}
+        assert lines == {f"{r[column]}:{'|'.join(r['datasetKeys'])}" for r in code_index(core, column).collect()}
+    whole = split_core(spark, core).summary
+    assert whole == json.load(open(f"{_local(batches[-1])}/summary.json")) == split_summary(core).first().asDict()
+
+
+def test_wide_rows_are_sorted_once(spark, monkeypatch):
+    core = spark.createDataFrame([(i, 1, i, K1, "c", "i", "wide") for i in range(50)],
+                                 "gbifID long, download int, line_no long, datasetKey string, collectionCode string, institutionCode string, note string")
+    sorts = []
+    sort = type(core).repartitionByRange
+    monkeypatch.setattr(type(core), "repartitionByRange", lambda self, *a: sorts.append(self) or sort(self, *a))
+    assert split_core(spark, core).rows.count() == 50
+    assert len([s for s in sorts if not s.where("_rank = 1").isEmpty()]) == 1   # the other one sorts rejected rows
+
+
+def test_a_stored_index_is_not_shuffled_again(spark):
+    index = write_bucketed(spark.range(1000).selectExpr("id as gbifID", "'k' as datasetKey"), f"{shared_dir(spark, 'test')}/index", "gbifID")
+    extension = spark.range(3000).selectExpr("id % 1500 as gbifID")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for _ in range(2):
+            joined = extension.join(index, "gbifID")
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == 1 and joined.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_refresh_moves_and_updates_records(spark):
