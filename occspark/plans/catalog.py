@@ -12,8 +12,7 @@ from occspark.operators import catalog as cat
 from occspark.operators.ledger import ledger_events, pending_resume, pending_retry
 from occspark.operators.quality import harvest_keys
 from occspark.session import shared_dir
-from occspark.sinks.files import path_exists
-from occspark.sinks.stage import materialize, read_stage
+from occspark.sinks.stage import materialize_all, read_stage, stage_names
 from occspark.sources.tables import Tables
 
 # Study area named in catalog texts, and where the split archives are published.
@@ -101,10 +100,10 @@ def sync_datasets(t: Tables, datasets: DataFrame, out: str) -> DataFrame:
     and get no ledger row, so a resume meets them again.
     """
     spark = t.spark
-    run = f"{out}/run-{uuid.uuid4().hex[:12]}"
+    run, kept = f"{out}/run-{uuid.uuid4().hex[:12]}", stage_names(spark, out)
 
     def current(name: str) -> DataFrame:
-        return read_stage(spark, out, name) if path_exists(spark, f"{out}/{name}.current") else getattr(t, name)
+        return read_stage(spark, out, name) if name in kept else getattr(t, name)
 
     providers, resources, ledger = (current(n) for n in ("catalog_provider", "catalog_resource", "sync_ledger"))
     orgs = t.organization.select(F.col("key").alias("guid"))
@@ -117,9 +116,10 @@ def sync_datasets(t: Tables, datasets: DataFrame, out: str) -> DataFrame:
     res_plan = spark.read.parquet(f"{run}/resource_plan")
     synced = res_plan.filter(F.col("action") != "conflict").select(F.col("guid").alias("datasetKey"))
     events = ledger.unionByName(ledger_events(synced, ledger, "catalog_sync", "ok"), allowMissingColumns=True)
-    materialize(cat.next_snapshot(providers, prov_plan, _provider_records(t)), out, "catalog_provider")
-    materialize(cat.next_snapshot(resources, res_plan, _resource_records(t, res_plan)), out, "catalog_resource")
-    materialize(events, out, "sync_ledger")
+    # The ledger says what the catalog holds, so all three change together.
+    materialize_all({"catalog_provider": cat.next_snapshot(providers, prov_plan, _provider_records(t)),
+                     "catalog_resource": cat.next_snapshot(resources, res_plan, _resource_records(t, res_plan)),
+                     "sync_ledger": events}, out)
     return (prov_plan.select(F.lit("provider").alias("entity"), "guid", "action", "uid",
                              F.lit(None).cast("string").alias("provider_uid"))
             .unionByName(res_plan.select(F.lit("resource").alias("entity"), "guid", "action", "uid",

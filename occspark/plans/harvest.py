@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occspark.operators.quality import harvest_keys, valid_rows
-from occspark.operators.routing import restrict_extension
-from occspark.plans.archive import package_archives
+from occspark.plans.archive import package_archives, routed_extensions
 from occspark.plans.catalog import known_datasets, sync_datasets
 from occspark.plans.region import clip_occurrences, restrict_verbatim
 from occspark.plans.split import split_core
@@ -30,8 +29,9 @@ def regional_pipeline(spark: SparkSession, root: str, out: str | None = None) ->
     core = clip_occurrences(spark, root, f"{out}/stages")[0].drop("via")
     verbatim = restrict_verbatim(spark, root, core, f"{out}/stages")
     split = split_core(spark, core, f"{out}/split", t.sidecar)
-    routed = [restrict_extension(e.select("gbifID"), split.rows).count() for e in (verbatim, t.multimedia)]
-    manifest = package_archives(t, f"{out}/package", "zip", core, verbatim)
+    extensions = routed_extensions(core, verbatim, t.multimedia)
+    routed = [e.count() for e in extensions]
+    manifest = package_archives(t, f"{out}/package", "zip", core, extensions)
     packed = manifest.where(F.col("member").isin(*DATA_MEMBERS)).agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
 
     keys, known = harvest_keys(core), known_datasets(t, core)

@@ -21,6 +21,7 @@ from occspark.operators.routing import datasets_with_media, id_index, orphan_cou
 from occspark.operators.sequence import number_within_key
 from occspark.plans.split_state import CODES, as_index, dataset_counts, first_codes, id_state, store_ids
 from occspark.session import shared_dir
+from occspark.sinks.buckets import write_bucketed
 from occspark.sinks.commits import commit, committed, new_batch_folder
 from occspark.sinks.files import path_exists, write_small_file
 from occspark.sinks.split import tsv_line, write_lines, write_split, written_positions
@@ -293,7 +294,8 @@ def media_type_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def find_extension_orphans(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return orphan_counts({"verbatim": t.verbatim, "multimedia": t.multimedia}, id_index(t.occurrence))
+    index = write_bucketed(id_index(t.occurrence).select("gbifID"), f"{shared_dir(spark, 'id-index')}/ids", "gbifID")
+    return orphan_counts({"verbatim": t.verbatim, "multimedia": t.multimedia}, index)
 
 
 def list_datasets_with_media(spark: SparkSession, root: str) -> DataFrame:

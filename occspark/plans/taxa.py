@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from occspark.functions.names import canonical_parts
 from occspark.functions.text import quote_nonnumeric
 from occspark.operators.quality import valid_rows
 from occspark.operators.repair import booleans_to_text as bools_to_text
@@ -83,16 +82,18 @@ def canonicalize_scientific_names(spark: SparkSession, root: str) -> DataFrame:
 
     Reports the rows read and the names changed next to the export."""
     occ = Tables(spark, root).occurrence
-    named = canonicalize_names(occ)
-    out = shared_dir(spark, "names")
-    # names are parsed after the sort, in their own projection, once per written row
+    named, out = canonicalize_names(occ), shared_dir(spark, "names")
+    report = Observation("names")
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        # Names are parsed after the sort, once per written row, and counted as they pass; the header row has rank 0.
+        parsed, row = canonicalize_names(rows.withColumn("_sent", F.col("scientificName"))), F.col("_rank") > 0
+        changed = ~F.col("scientificName").eqNullSafe(F.col("_sent"))
+        return parsed.observe(report, F.count_if(row).alias("rows_read"), F.count_if(row & changed).alias("names_changed"))
+
     write_lines(occ, f"{out}/occurrence", ["download", "line_no"], header="\t".join(named.columns),
-                line=quoted_line(named, named.columns), prepare=canonicalize_names)
-    canonical, _ = canonical_parts(F.col("scientificName"), F.col("taxonRank"))
-    report = occ.agg(F.count(F.lit(1)).alias("rows_read"),
-                     F.count_if(~canonical.eqNullSafe(F.col("scientificName"))).alias("names_changed")
-                     ).first().asDict()
-    write_small_file(spark, f"{out}/_report.json", json.dumps(report))
+                line=quoted_line(named, named.columns), prepare=prepare)
+    write_small_file(spark, f"{out}/_report.json", json.dumps(report.get))
     return named.select("download", "line_no", "scientificName", "scientificNameAuthorship")
 
 

@@ -42,8 +42,16 @@ def committed(spark: SparkSession, out: str) -> list[tuple[int, str]]:
     return sorted((int(r["id"]), r["value"].strip()) for r in files.collect())
 
 
-def newest(spark: SparkSession, out: str) -> str | None:
-    """The folder of the last committed batch; only its marker is read."""
+def last_commit(spark: SparkSession, out: str) -> tuple[int, str] | None:
+    """Number and text of the last commit; only its marker is read."""
     commits = f"{out}/_commits"
     markers = data_files(spark, commits) if path_exists(spark, commits) else []
-    return spark.read.text(markers[-1], wholetext=True).first()["value"].strip() if markers else None
+    if not markers:
+        return None
+    return int(markers[-1].rpartition("/")[2]), spark.read.text(markers[-1], wholetext=True).first()["value"].strip()
+
+
+def newest(spark: SparkSession, out: str) -> str | None:
+    """The folder of the last committed batch."""
+    last = last_commit(spark, out)
+    return last[1] if last else None

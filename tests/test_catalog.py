@@ -122,3 +122,29 @@ def test_a_value_cleared_in_the_registry_is_cleared_in_the_catalog(spark, keys,
     now = resources.withColumn("provider_uid", F.lit("dp1"))
     row = cat.next_snapshot(now, plan, records).where("uid = 'dr1'").first()
     assert (row["name"], row["provider_uid"]) == (None, "dp1")
+
+
+def test_a_stopped_sync_leaves_all_snapshots_as_they_were(spark, data_dir, monkeypatch):
+    import os
+
+    from occspark.plans.catalog import known_datasets, sync_datasets
+    from occspark.session import shared_dir
+    from occspark.sinks.stage import read_stage, stage_names
+    from occspark.sources.tables import Tables
+
+    t, out = Tables(spark, os.path.join(data_dir, "sf0.001")), shared_dir(spark, "test")
+    datasets = known_datasets(t, t.occurrence)
+    sync_datasets(t, datasets.limit(3), out)
+    names = ("catalog_provider", "catalog_resource", "sync_ledger")
+    assert stage_names(spark, out) == set(names)
+    before = [sorted(map(str, read_stage(spark, out, n).collect())) for n in names]
+
+    def stop(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr("occspark.sinks.stage.commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            sync_datasets(t, datasets, out)
+    assert [sorted(map(str, read_stage(spark, out, n).collect())) for n in names] == before
+    sync_datasets(t, datasets, out)
+    assert all(len(read_stage(spark, out, n).collect()) >= len(b) for n, b in zip(names, before))

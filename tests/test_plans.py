@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from occspark.operators.quality import valid_rows
 from occspark.operators.routing import id_index
 from occspark.operators.spatial import locate
@@ -38,7 +40,7 @@ def test_packaged_archives_hold_each_dataset_in_input_order(spark, data_dir):
     import zipfile
 
     from occspark.operators.quality import valid_rows
-    from occspark.plans.archive import archive_members
+    from occspark.plans.archive import archive_members, routed_extensions
     from occspark.session import shared_dir
     from occspark.sinks.package import package
     from occspark.sinks.split import tsv_line
@@ -46,7 +48,8 @@ def test_packaged_archives_hold_each_dataset_in_input_order(spark, data_dir):
 
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     work = shared_dir(spark, "test")
-    manifest = package(archive_members(t.occurrence, t.verbatim, t.multimedia, t.dataset, t.sidecar), f"{work}/archives", work, "zip", partitions=4,
+    routed = routed_extensions(t.occurrence, t.verbatim, t.multimedia)
+    manifest = package(archive_members(t.occurrence, *routed, t.dataset, t.sidecar), f"{work}/archives", work, "zip", partitions=4,
                        block_lines=50).collect()
     occ = t.occurrence
     expected = {}
@@ -95,3 +98,15 @@ def test_extension_meets_the_index_once(spark, sf001):
     routed, n_orphans = split_extension(t.verbatim, id_index(t.occurrence), shared_dir(spark, "test"), "verbatim", ("download", "line_no"))
     assert "Join" not in _plan(routed)
     assert routed.count() + n_orphans == t.verbatim.count()
+
+
+def test_name_report_is_observed_while_names_are_written(spark, sf001, monkeypatch):
+    import json
+
+    from occspark.plans import taxa
+    reports = []
+    monkeypatch.setattr(taxa, "write_small_file", lambda spark, path, text: reports.append(json.loads(text)))
+    names = taxa.canonicalize_scientific_names(spark, sf001)
+    sent = Tables(spark, sf001).occurrence.select("download", "line_no", F.col("scientificName").alias("sent"))
+    changed = names.dropDuplicates(["download", "line_no"]).join(sent, ["download", "line_no"]).where("not (scientificName <=> sent)").count()
+    assert reports == [{"rows_read": sent.count(), "names_changed": changed}]
