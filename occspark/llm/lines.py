@@ -8,12 +8,15 @@ Lines within a few edits are found by a segment join; how many edits are allowed
 the length of the line.  A line is cut into one segment more than it may have edits; a second
 line that close must hold one of them unchanged, at a place that the two lengths allow.
 Segments and the matching substrings meet in an equality join, and the edit distance is
-worked out for what it finds.  Everything is expressed in DataFrame functions.
+worked out for what it finds.  A line has many more substrings than segments, so those that no
+segment equals are left out before the join, by a bitmap of fixed size.  Everything is
+expressed in DataFrame functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ from occspark.sinks.stage import stored
 MIN_CHARS = 20
 #: Up to so many line hashes are sent to all tasks; more are joined by a shuffle.
 BROADCAST_HASHES = 500_000
+#: Bits that mark the segments of all lines, in words of 64 and blocks of 512 words.  With very many
+#: segments most bits are set: then more substrings reach the join, but none is ever lost.
+BITS = 1 << 27
 #: No string is so long that more edits are allowed.
 MOST_EDITS = 27
 
@@ -51,46 +57,101 @@ def _searches(spark: SparkSession) -> DataFrame:
             .withColumn("part", F.explode(F.sequence(F.lit(0), edits))).withColumn("move", F.explode(moves)))
 
 
-def _keys(lines: DataFrame, searches: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
-    """hash and key: hashes of the substrings of each line that may be a segment of a line as long or shorter."""
-    length, edits = F.length("line"), allowed(F.length("line"))
+def _segment_key(length: Column, edits: Column, part: Column, move: Column) -> Column:
+    """Hash of the substring of ``wide`` that equals segment ``part`` of a line of ``length``, moved by ``move``.
+
+    ``wide`` is the line in UTF-32, where the place of a character is known without counting.
+    """
+    parts = edits + 1
+    size, long_from = F.floor(length / parts).cast("int"), parts - length % parts
+    start = size * part + F.greatest(part - long_from, F.lit(0)) + move
+    size = size + F.when(part >= long_from, 1).otherwise(0)
+    return F.xxhash64(length, part, F.substring(F.col("wide"), 4 * start + 1, 4 * size))
+
+
+def _segments(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
+    """key and hash: the segments of each line."""
+    lines = lines.select("hash", F.encode("line", "UTF-32").alias("wide"), F.length("line").alias("length")).withColumn("edits", allowed(F.col("length")))
+    parts = lines.where("edits > 0").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("edits"))))
+    return parts.select(_segment_key(F.col("length"), F.col("edits"), F.col("part"), F.lit(0)).alias("key"), "hash")
+
+
+def _substrings(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
+    """key and hash: substrings of each line that may be a segment of a line as long or shorter, its own segments left out."""
+    length, edits = F.col("length"), allowed(F.col("length"))
+    lines = lines.select("hash", F.encode("line", "UTF-32").alias("wide"), F.length("line").alias("length")).where(edits > 0)
     # A somewhat shorter line may be cut into fewer segments.
     lines = lines.withColumn("edits", F.explode(F.array_distinct(F.array(edits, allowed(length - edits)))))
-    other, part, parts = length - F.col("shorter"), F.col("part"), F.col("edits") + 1
-    size, long_from = F.floor(other / parts).cast("int"), parts - other % parts
-    start = size * part + F.greatest(part - long_from, F.lit(0)) + 1 + F.col("move")
-    segment = F.substring("line", start, size + F.when(part >= long_from, 1).otherwise(0))
+    searches = _searches(lines.sparkSession).where("shorter > 0 or move <> 0")
+    other = length - F.col("shorter")
     return (lines.join(F.broadcast(searches), "edits").where(allowed(other) == F.col("edits"))
-            .select("hash", F.xxhash64(other, part, segment).alias("key")))
+            .select(_segment_key(other, F.col("edits"), F.col("part"), F.col("move")).alias("key"), "hash"))
+
+
+_WORD, _BIT = f"(key & {BITS - 1}) >> 6", "cast(key & 63 as int)"
+
 
+def _only_marked(keys: DataFrame, marks: DataFrame) -> DataFrame:
+    """Those of ``keys`` whose bit is set by a key of ``marks``, and some others."""
+    words = keys.sparkSession.range(BITS >> 6).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = words.unionByName(marks.select(F.expr(_WORD).alias("word"), F.expr(f"shiftleft(1L, {_BIT})").alias("bits")))
+    blocks = (words.groupBy("word").agg(F.bit_or("bits").alias("bits")).groupBy(F.expr("word >> 9").alias("block"))
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"]).alias("words")))
+    return (keys.withColumn("block", F.expr(f"({_WORD}) >> 9")).join(F.broadcast(blocks), "block")
+            .where(F.expr(f"getbit(get(words, cast(({_WORD}) & 511 as int)), {_BIT}) = 1")).select("key", "hash"))
 
-def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_edits) -> DataFrame:
+
+def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_edits,
+               fetch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Pairs (a, b) of hashes of different lines that are as close as ``allowed`` says for the length of the shorter one.
 
-    ``texts`` has hash and line, in any number of copies.
+    ``texts`` has hash and line, in any number of copies.  ``fetch`` may return the rows of
+    ``texts`` with the hashes that it is given, if there is a quicker way to find them.
     """
-    lines, searches = texts.where(allowed(F.length("line")) > 0).dropDuplicates(["hash"]), _searches(texts.sparkSession)
-    index = _keys(lines, searches.where("shorter = 0 and move = 0"), allowed).withColumnRenamed("hash", "a")
-    probe = _keys(lines, searches, allowed).withColumnRenamed("hash", "b")
-    found = (index.join(probe, "key").where(F.col("a") != F.col("b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    found = stored(found, "line-candidates")
-    wanted = found.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    if wanted.count() <= BROADCAST_HASHES:
-        wanted = F.broadcast(wanted)
-    known = stored(texts.join(wanted, "hash", "left_semi").dropDuplicates(["hash"]), "candidate-lines")
+    segments = stored(_segments(texts, allowed).distinct(), "line-segments")
+    probes = _only_marked(_substrings(texts, allowed), segments).distinct().withColumnRenamed("hash", "b")
+    index = segments.withColumnRenamed("hash", "a")
+    # Segments that two lines have at the same place, and those that moved.
+    found = (index.join(segments.withColumnRenamed("hash", "b"), "key").where("a < b").select("a", "b")
+             .unionByName(index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))))
+    found = stored(found.distinct(), "line-candidates")
+    wanted = stored(found.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), "candidate-hashes")
+    known = fetch(wanted) if fetch else texts.join(_bounded(wanted), "hash", "left_semi")
+    known = stored(known.dropDuplicates(["hash"]), "candidate-lines")
     return (found.join(known.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
             .join(known.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
             .withColumn("edits", allowed(F.least(F.length("line_a"), F.length("line_b"))))
             .where("levenshtein(line_a, line_b, edits) >= 0").select("a", "b"))
 
 
+def _bounded(hashes: DataFrame) -> DataFrame:
+    """``hashes``, marked for broadcast if they are few."""
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
+
+
+def close_to_kept(pairs: DataFrame) -> DataFrame:
+    """Of lines in pairs (early, late), those (hash) that are close to an earlier line that stays.
+
+    A line without an earlier close one stays, and what is close to it goes; lines that were
+    close only to such as go now are looked at again.
+    """
+    gone = []
+    while not pairs.isEmpty():
+        kept = pairs.select(F.col("early").alias("hash")).distinct().join(pairs.select(F.col("late").alias("hash")), "hash", "left_anti")
+        now = stored(pairs.join(kept, pairs["early"] == kept["hash"], "left_semi").select(F.col("late").alias("hash")).distinct(), "close-lines")
+        gone.append(now)
+        for end in ("early", "late"):
+            pairs = pairs.join(now, pairs[end] == now["hash"], "left_anti")
+        pairs = stored(pairs, "open-pairs")
+    return reduce(DataFrame.unionByName, gone) if gone else pairs.select(F.col("late").alias("hash"))
+
+
 def remove_repeated_lines(docs: DataFrame, allowed: Callable[[Column], Column] = allowed_edits) -> DataFrame:
     """``docs`` without repeated lines, and ``lines_removed``; every row and every other column stays.
 
     Lines are compared with white space runs as one space.  Of equal lines the one with
-    the smallest (doc_id, position) stays; a line close to an earlier
-    one (see :func:`near_lines`) goes.  Rows with equal texts lose the same lines, so a line that recurs
+    the smallest (doc_id, position) stays; a line close to an earlier one that stays
+    (see :func:`near_lines`) goes.  Rows with equal texts lose the same lines, so a line that recurs
     only in copies of its whole text stays.  Blank lines and null texts stay as they are.
     """
     every = _occurrences(docs.select("doc_id", F.col("text").cast("string").alias("text")))
@@ -98,12 +159,21 @@ def remove_repeated_lines(docs: DataFrame, allowed: Callable[[Column], Column] =
     place, spot = F.struct("doc_id", "body", "pos"), F.struct("body", "pos")
     counted = places.groupBy("hash").agg(F.min(place).alias("first"), (F.min(spot) != F.max(spot)).alias("recurs"))
     counted = stored(counted, "line-counts")
-    near = near_lines(every.select("hash", "line"), allowed)
     first = counted.select("hash", "first")
-    late = (near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")
-            .join(first.select(F.col("hash").alias("b"), F.col("first").alias("first_b")), "b")
-            .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("hash")).distinct()
-            .withColumn("late", F.lit(True)))
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        # Only the texts where these lines stand first are taken apart again.
+        owners = stored(first.join(_bounded(wanted), "hash").select(F.col("first.doc_id").alias("owner"), F.col("first.body").alias("owned")).distinct(), "line-owners")
+        texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+        texts = texts.join(_bounded(owners), F.col("doc_id").eqNullSafe(F.col("owner")) & (F.xxhash64("text") == F.col("owned")), "left_semi")
+        return _occurrences(texts).select("hash", "line").join(_bounded(wanted), "hash", "left_semi")
+
+    near = near_lines(every.select("hash", "line"), allowed, fetch)
+    ordered = (near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")
+               .join(first.select(F.col("hash").alias("b"), F.col("first").alias("first_b")), "b")
+               .select(F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("a").alias("early"), F.col("b").alias("late")))
+                       .otherwise(F.struct(F.col("b").alias("early"), F.col("a").alias("late"))).alias("pair")).select("pair.*"))
+    late = close_to_kept(stored(ordered, "close-pairs")).withColumn("late", F.lit(True))
     # Stored first, so that the join splits a line that very many documents hold.
     repeated = (counted.join(late, "hash", "left").where(F.col("late") | F.col("recurs"))
                 .select("hash", F.when(F.col("late").isNull(), F.struct("first.body", "first.pos")).alias("kept")))
@@ -114,7 +184,9 @@ def remove_repeated_lines(docs: DataFrame, allowed: Callable[[Column], Column] =
     # Whole rows go along as one column, so their names cannot clash with the ones used here.
     rows = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("body"), F.col("text").alias("whole"), F.struct(*columns).alias("row"))
     rows = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("body") == F.col("gone_body")), "left")
-    left = F.array_join(F.filter(F.split("whole", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    places = F.sequence(F.lit(0), F.size(F.split("whole", "\n")) - 1)
+    left = F.expr("array_join(transform(staying, i -> get(parts, i)), '\n')")
+    rows = rows.withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("whole", "\n"))).withColumn("staying", F.array_except(places, "gone"))
     text = F.when(F.col("gone").isNull(), F.col("whole")).otherwise(left).alias("text")
     return rows.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in columns),
                        F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))

@@ -141,6 +141,21 @@ def test_segment_join_finds_every_close_pair(spark, edits):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_a_line_goes_only_if_a_close_one_stays(documents):
+    first = prose(70, 5)[:30].replace(" ", "_")
+    chain = [first]
+    for k in range(5):
+        chain.append(chain[-1][:4 * k] + "Q" + chain[-1][4 * k + 1:])
+    left = lines.remove_repeated_lines(documents(["\n".join(chain)])).collect()[0]["text"].split("\n")
+    assert left == chain[::2]
+
+
+def test_many_repeated_lines_in_long_documents(documents):
+    text = "\n".join(f"{i * i} {i}" for i in range(60_000))
+    found = {r["doc_id"]: (len(r["text"]), r["lines_removed"]) for r in lines.remove_repeated_lines(documents([text, text + "\nend"])).collect()}
+    assert found == {1: (len(text), 0), 2: (3, 60_000)}
+
+
 def test_longer_lines_may_have_more_edits(spark):
     # Made-up lines around the lengths at which one more edit is allowed, with letters changed, left out and added.
     random, rows = np.random.default_rng(7), []
