@@ -28,7 +28,7 @@ from occspark.sinks.stage import stored
 MIN_CHARS = 20
 #: Up to so many line hashes are sent to all tasks; more are joined by a shuffle.
 BROADCAST_HASHES = 500_000
-#: Bits that mark the segments of all lines, in words of 64 and blocks of 512 words.  With very many
+#: Bits that mark the segments of all lines, in blocks of 512 words of 64.  With very many
 #: segments most bits are set: then more substrings reach the join, but none is ever lost.
 BITS = 1 << 27
 #: No string is so long that more edits are allowed.
@@ -37,14 +37,18 @@ MOST_EDITS = 27
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Each line that is not blank: doc_id, body (a hash of the whole text), pos, line (trimmed) and hash."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
+    # A single space may stay as it is, so only other runs of white space are replaced.
+    lines = F.split(F.regexp_replace("text", r"[^\S\n ][^\S\n]*| [^\S\n]+", " "), "\n")
     return (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(lines).alias("pos", "line"))
-            .where("line <> ''").withColumn("hash", F.xxhash64("line")))
+            .withColumn("line", F.trim("line")).where("line <> ''").withColumn("hash", F.xxhash64("line")))
 
 
 def allowed_edits(length: Column) -> Column:
     """One edit from ``MIN_CHARS`` characters on, and one more each time the length doubles."""
-    return F.when(length >= MIN_CHARS, F.length(F.bin(F.floor(length / MIN_CHARS)))).otherwise(0)
+    edits = F.when(length < MIN_CHARS, 0)
+    for n in range(1, MOST_EDITS):
+        edits = edits.when(length < MIN_CHARS << n, n)
+    return edits.otherwise(MOST_EDITS)
 
 
 def _searches(spark: SparkSession) -> DataFrame:
@@ -63,7 +67,8 @@ def _segment_key(length: Column, edits: Column, part: Column, move: Column) -> C
     ``wide`` is the line in UTF-32, where the place of a character is known without counting.
     """
     parts = edits + 1
-    size, long_from = F.floor(length / parts).cast("int"), parts - length % parts
+    long_from = parts - length % parts
+    size = ((length - length % parts) / parts).cast("int")
     start = size * part + F.greatest(part - long_from, F.lit(0)) + move
     size = size + F.when(part >= long_from, 1).otherwise(0)
     return F.xxhash64(length, part, F.substring(F.col("wide"), 4 * start + 1, 4 * size))
@@ -88,17 +93,20 @@ def _substrings(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFr
             .select(_segment_key(other, F.col("edits"), F.col("part"), F.col("move")).alias("key"), "hash"))
 
 
-_WORD, _BIT = f"(key & {BITS - 1}) >> 6", "cast(key & 63 as int)"
+# Two bits stand for a key, both in the block that its upper bits name.
+_BLOCK = f"(key >>> 40) & {(BITS >> 15) - 1}"
+_PLACES = ("cast(key & 32767 as int)", "cast((key >>> 16) & 32767 as int)")
 
 
 def _only_marked(keys: DataFrame, marks: DataFrame) -> DataFrame:
-    """Those of ``keys`` whose bit is set by a key of ``marks``, and some others."""
-    words = keys.sparkSession.range(BITS >> 6).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
-    words = words.unionByName(marks.select(F.expr(_WORD).alias("word"), F.expr(f"shiftleft(1L, {_BIT})").alias("bits")))
-    blocks = (words.groupBy("word").agg(F.bit_or("bits").alias("bits")).groupBy(F.expr("word >> 9").alias("block"))
+    """Those of ``keys`` whose bits are set by keys of ``marks``, and a few others."""
+    words = keys.sparkSession.range(BITS >> 6).select(F.expr("id >> 9").alias("block"), F.expr("cast(id & 511 as int)").alias("word"), F.lit(0).cast("long").alias("bits"))
+    for place in _PLACES:
+        words = words.unionByName(marks.select(F.expr(_BLOCK).alias("block"), F.expr(f"{place} >> 6").alias("word"), F.expr(f"shiftleft(1L, {place} & 63)").alias("bits")))
+    blocks = (words.groupBy("block", "word").agg(F.bit_or("bits").alias("bits")).groupBy("block")
               .agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"]).alias("words")))
-    return (keys.withColumn("block", F.expr(f"({_WORD}) >> 9")).join(F.broadcast(blocks), "block")
-            .where(F.expr(f"getbit(get(words, cast(({_WORD}) & 511 as int)), {_BIT}) = 1")).select("key", "hash"))
+    marked = " and ".join(f"getbit(get(words, {place} >> 6), {place} & 63) = 1" for place in _PLACES)
+    return keys.withColumn("block", F.expr(_BLOCK)).join(F.broadcast(blocks), "block").where(marked).select("key", "hash")
 
 
 def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_edits,
@@ -117,11 +125,13 @@ def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_e
     found = stored(found.distinct(), "line-candidates")
     wanted = stored(found.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), "candidate-hashes")
     known = fetch(wanted) if fetch else texts.join(_bounded(wanted), "hash", "left_semi")
-    known = stored(known.dropDuplicates(["hash"]), "candidate-lines")
-    return (found.join(known.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(known.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
-            .withColumn("edits", allowed(F.least(F.length("line_a"), F.length("line_b"))))
-            .where("levenshtein(line_a, line_b, edits) >= 0").select("a", "b"))
+    # Which characters stand in a line an odd number of times: an edit changes two of these bits at most.
+    odd = F.expr("aggregate(split(line, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) & 63))")
+    known = stored(known.dropDuplicates(["hash"]).withColumn("odd", odd), "candidate-lines")
+    for end in "ab":
+        found = found.join(known.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}"), F.col("odd").alias(f"odd_{end}")), end)
+    return (found.withColumn("edits", allowed(F.least(F.length("line_a"), F.length("line_b"))))
+            .where("bit_count(odd_a ^ odd_b) <= 2 * edits and levenshtein(line_a, line_b, edits) >= 0").select("a", "b"))
 
 
 def _bounded(hashes: DataFrame) -> DataFrame:
@@ -186,7 +196,7 @@ def remove_repeated_lines(docs: DataFrame, allowed: Callable[[Column], Column] =
     rows = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("body") == F.col("gone_body")), "left")
     places = F.sequence(F.lit(0), F.size(F.split("whole", "\n")) - 1)
     left = F.expr("array_join(transform(staying, i -> get(parts, i)), '\n')")
-    rows = rows.withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("whole", "\n"))).withColumn("staying", F.array_except(places, "gone"))
+    rows = rows.withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("whole", "\n"))).withColumn("staying", F.when(F.col("gone").isNotNull(), F.array_except(places, "gone")))
     text = F.when(F.col("gone").isNull(), F.col("whole")).otherwise(left).alias("text")
     return rows.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in columns),
                        F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
