@@ -50,6 +50,22 @@ def load_tokenizer(path: str, kept: dict = {}):
     return kept[path]
 
 
+def encode(text: str, path: str, kept: dict = {}) -> np.ndarray:
+    """The token ids of a text.
+
+    The faster encoder gives up on a run of about a million blanks; such a text goes to the
+    library that the vocabulary file is made for.
+    """
+    try:
+        return load_tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        if path not in kept:
+            kept[path] = Tokenizer.from_file(path)
+        return np.array(kept[path].encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The token ids of every document, in pieces of ``capacity`` and one of what remains.
 
@@ -59,11 +75,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     text spells out an added token of the vocabulary, it gets the id of that token.
     """
     def cut(batches):
-        encode = load_tokenizer(tokenizer).encode_to_numpy
         for batch in batches:
             rows, ids = [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                tokens = np.append(encode(text.as_py(), allowed_special="all"), np.uint32(end_id)).astype("<u4")
+                tokens = np.append(encode(text.as_py(), tokenizer), np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(tokens), capacity):
                     piece = tokens[start:start + capacity]
                     rows.append((doc, start, len(piece), len(tokens)))

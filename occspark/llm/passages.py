@@ -238,10 +238,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Texts are taken as UTF-8 bytes and a null text as empty.  A byte is removed if it
     lies in any ``length`` bytes that also start elsewhere in the corpus, overlaps and
-    the same text included.  Repeated rows are copies of each other.
+    the same text included.  Repeated rows are copies of each other.  Rows without a
+    doc_id take part like others, and different texts under one doc_id are separate documents.
     """
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    spans = repeated_spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+    # Ids can be missing or repeated, so a row is known by a hash of its id and text.
+    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    spans = (repeated_spans(texts.select(F.col("row").alias("doc_id"), "text"), length)
+             .groupBy(F.col("doc_id").alias("row")).agg(F.collect_list(F.struct("start", "stop")).alias("found")))
 
     def removed(batches):
         for batch in batches:
@@ -260,7 +263,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("kept", pa.binary())])
-    return texts.join(spans, "doc_id", "left").mapInArrow(removed, "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
+    return texts.join(spans, "row", "left").select("doc_id", "text", "found").mapInArrow(removed, "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

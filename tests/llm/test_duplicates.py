@@ -90,6 +90,14 @@ def test_repeated_passages_match_brute_force(related, monkeypatch, shard_bytes):
         assert sum(s["stop"] - s["start"] for s in row["spans"]) == gone.sum()
 
 
+def test_passages_of_rows_without_or_with_repeated_ids(spark):
+    shared, own = prose(300, 90), [prose(301 + i, 120) for i in range(5)]
+    rows = [(None, f"{own[0]} {shared}"), (None, own[1]), (1, f"{shared} {own[2]}"), (1, own[3]), (2, own[4]), (2, own[4])]
+    found = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    assert kept == sorted([(0, own[0] + " "), (0, own[1]), (1, " " + own[2]), (1, own[3]), (2, ""), (2, "")])
+
+
 def test_repeated_lines_go_and_copied_documents_stay(documents):
     notice = "All rights in this made up notice are reserved, 2019."
     texts = [f"{prose(i, 9)}\n{notice}\n{prose(i + 50, 9)}" for i in range(5)] + [f"{prose(9, 9)}\n{notice.replace('2019', '2018')}\n\n{prose(8, 9)}"]

@@ -66,3 +66,9 @@ def test_histogram_packing_wastes_little():
 
 def test_no_documents(no_documents, vocabulary):
     assert packing.pack_documents(no_documents, vocabulary).count() == 0
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_very_long_runs_of_blanks(vocabulary, blank):
+    text = f"from{blank * 2_000_000}to <|endoftext|>"
+    assert packing.encode(text, vocabulary).tolist() == Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
