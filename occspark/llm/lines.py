@@ -45,10 +45,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 def allowed_edits(length: Column) -> Column:
     """One edit from ``MIN_CHARS`` characters on, and one more each time the length doubles."""
-    edits = F.when(length < MIN_CHARS, 0)
-    for n in range(1, MOST_EDITS):
-        edits = edits.when(length < MIN_CHARS << n, n)
-    return edits.otherwise(MOST_EDITS)
+    return F.when(length >= MIN_CHARS, F.length(F.bin((length - length % MIN_CHARS) / MIN_CHARS))).otherwise(0)
 
 
 def _searches(spark: SparkSession) -> DataFrame:
@@ -83,19 +80,18 @@ def _segments(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFram
 
 def _substrings(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
     """key and hash: substrings of each line that may be a segment of a line as long or shorter, its own segments left out."""
-    length, edits = F.col("length"), allowed(F.col("length"))
-    lines = lines.select("hash", F.encode("line", "UTF-32").alias("wide"), F.length("line").alias("length")).where(edits > 0)
-    # A somewhat shorter line may be cut into fewer segments.
-    lines = lines.withColumn("edits", F.explode(F.array_distinct(F.array(edits, allowed(length - edits)))))
+    lines = lines.select("hash", F.encode("line", "UTF-32").alias("wide"), F.length("line").alias("length")).where(allowed(F.col("length")) > 0)
+    # Edits are worked out once for each length that the other line may have, not for each substring.
+    lines = (lines.withColumn("shorter", F.explode(F.sequence(F.lit(0), allowed(F.col("length")))))
+             .withColumn("length", F.col("length") - F.col("shorter")).withColumn("edits", allowed(F.col("length"))))
     searches = _searches(lines.sparkSession).where("shorter > 0 or move <> 0")
-    other = length - F.col("shorter")
-    return (lines.join(F.broadcast(searches), "edits").where(allowed(other) == F.col("edits"))
-            .select(_segment_key(other, F.col("edits"), F.col("part"), F.col("move")).alias("key"), "hash"))
+    return (lines.join(F.broadcast(searches), ["edits", "shorter"])
+            .select(_segment_key(F.col("length"), F.col("edits"), F.col("part"), F.col("move")).alias("key"), "hash"))
 
 
-# Two bits stand for a key, both in the block that its upper bits name.
-_BLOCK = f"(key >>> 40) & {(BITS >> 15) - 1}"
-_PLACES = ("cast(key & 32767 as int)", "cast((key >>> 16) & 32767 as int)")
+# Three bits stand for a key, all in the block that its upper bits name.
+_BLOCK = f"(key >>> 48) & {(BITS >> 15) - 1}"
+_PLACES = [f"cast((key >>> {shift}) & 32767 as int)" for shift in (0, 16, 32)]
 
 
 def _only_marked(keys: DataFrame, marks: DataFrame) -> DataFrame:
