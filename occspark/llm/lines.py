@@ -96,10 +96,10 @@ _PLACES = [f"cast((key >>> {shift}) & 32767 as int)" for shift in (0, 16, 32)]
 
 def _only_marked(keys: DataFrame, marks: DataFrame) -> DataFrame:
     """Those of ``keys`` whose bits are set by keys of ``marks``, and a few others."""
-    words = keys.sparkSession.range(BITS >> 6).select(F.expr("id >> 9").alias("block"), F.expr("cast(id & 511 as int)").alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = keys.sparkSession.range(BITS >> 6).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
     for place in _PLACES:
-        words = words.unionByName(marks.select(F.expr(_BLOCK).alias("block"), F.expr(f"{place} >> 6").alias("word"), F.expr(f"shiftleft(1L, {place} & 63)").alias("bits")))
-    blocks = (words.groupBy("block", "word").agg(F.bit_or("bits").alias("bits")).groupBy("block")
+        words = words.unionByName(marks.select(F.expr(f"(({_BLOCK}) << 9) + ({place} >> 6)").alias("word"), F.expr(f"shiftleft(1L, {place} & 63)").alias("bits")))
+    blocks = (words.groupBy("word").agg(F.bit_or("bits").alias("bits")).groupBy(F.expr("word >> 9").alias("block"))
               .agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"]).alias("words")))
     marked = " and ".join(f"getbit(get(words, {place} >> 6), {place} & 63) = 1" for place in _PLACES)
     return keys.withColumn("block", F.expr(_BLOCK)).join(F.broadcast(blocks), "block").where(marked).select("key", "hash")
