@@ -159,3 +159,28 @@ def cell_table(edges: DataFrame, bands: DataFrame, layout: dict) -> DataFrame:
     whole, part = F.when(F.col("whole"), F.col("boundary_id")), F.when(~F.col("whole"), F.col("boundary_id"))
     return (cells.groupBy((F.col("row") * GRID_CELLS + F.col("column")).alias("cell"))
             .agg(F.collect_list(whole).alias("inside"), F.collect_list(part).alias("border")))
+
+
+def read_degrees(text: Column, letters: str, most: int) -> Column:
+    """Degrees from text: decimal, or degrees and minutes, also with seconds; null if it is not such a position.
+
+    ``letters`` are those of the positive and the negative direction, which may stand at the end
+    in place of a leading minus.  Only the last number may have decimals, after a point or a comma.
+    """
+    last = r"(\d+(?:[.,]\d+)?)"
+    forms = [rf"{last}", rf"(\d+) *\u00b0 *{last} *'", rf"(\d+) *\u00b0 *(\d+) *' *{last} *\""]
+    value = None
+    for form in forms:
+        whole = rf"(?i)\A *(?:- *{form}|{form} *[{letters}]?) *\z"
+        count = form.count("(") - form.count("(?:")
+        # The numbers stand in the groups of either alternative; the other ones are empty.
+        parts = [F.replace(F.concat(F.regexp_extract(text, whole, i + 1), F.regexp_extract(text, whole, count + i + 1)), F.lit(","), F.lit(".")).try_cast("double")
+                 for i in range(count)]
+        degrees = sum((p / 60**i for i, p in enumerate(parts[1:], 1)), parts[0])
+        small = F.lit(True)
+        for p in parts[1:]:
+            small = small & (p < 60)
+        found = F.when(text.rlike(whole) & small, degrees)
+        value = found if value is None else F.coalesce(value, found)
+    negative = text.rlike(rf"(?i)\A *-|{letters[1]} *\z")
+    return F.when(value <= most, F.when(negative, -value).otherwise(value))

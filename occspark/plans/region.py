@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from occspark.functions.spatial import read_degrees
 from occspark.operators.quality import valid_rows
 from occspark.operators.repair import booleans_to_text
 from occspark.operators.routing import restrict_extension
@@ -209,3 +210,17 @@ def compare_taxa_before_after_year(spark: SparkSession, root: str, cut: str = "2
     stored.filter(F.col("period") == "before").createOrReplaceTempView("occurrence_before")
     stored.filter(F.col("period") == "after").createOrReplaceTempView("occurrence_after")
     return name_status(stored).select("scientificName", "n_before", "n_after", "status")
+
+
+def coordinate_agreement(spark: SparkSession, root: str, within: float = 0.01) -> DataFrame:
+    """Per dataset, how often the publisher's own coordinates lie within some degrees of the interpreted ones."""
+    t, line = Tables(spark, root), ["gbifID", "download"]
+    occ = valid_rows(t.occurrence.select(*line, "line_no", "datasetKey", "decimalLatitude", "decimalLongitude"))
+    last = occ.groupBy(*line).agg(F.max_by(F.struct("datasetKey", F.col("decimalLatitude").alias("y"), F.col("decimalLongitude").alias("x")), "line_no").alias("o"))
+    own = spark.read.parquet(table_path(root, "verbatim_location")).select(
+        *line, read_degrees(F.col("verbatimLatitude"), "NS", 90).alias("own_y"), read_degrees(F.col("verbatimLongitude"), "EW", 180).alias("own_x"))
+    # Rounding in binary must not part what is exactly that far apart.
+    near = (F.abs(F.col("own_y") - F.col("o.y")) <= within + 1e-9) & (F.abs(F.col("own_x") - F.col("o.x")) <= within + 1e-9)
+    compared = F.col("own_y").isNotNull() & F.col("own_x").isNotNull() & F.col("o.y").isNotNull() & F.col("o.x").isNotNull()
+    counts = own.join(last, line).groupBy("o.datasetKey").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(compared).alias("n_compared"), F.count_if(near).alias("n_agree"))
+    return counts.withColumn("share_agree", F.when(F.col("n_compared") > 0, F.col("n_agree") / F.col("n_compared")))

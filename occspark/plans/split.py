@@ -301,3 +301,17 @@ def find_extension_orphans(spark: SparkSession, root: str) -> DataFrame:
 def list_datasets_with_media(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return datasets_with_media(route(t.multimedia.select("gbifID"), id_index(t.occurrence)))
+
+
+def contested_record_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Record ids that several datasets claim: each claim's first and last line, and the publisher to tell."""
+    t = Tables(spark, root)
+    claims = (validate_keys(t.occurrence.select("gbifID", "datasetKey", *ORDER))[0].repartition("gbifID").groupBy("gbifID", "datasetKey")
+              .agg(F.min(F.struct(*ORDER)).alias("first"), F.max(F.struct(*ORDER)).alias("last")))
+    claim = F.struct("datasetKey", "first", "last")
+    contested = claims.groupBy("gbifID").agg(F.collect_list(claim).alias("claims")).where(F.size("claims") > 1)  # at most one for each dataset
+    contested = contested.select("gbifID", F.explode("claims").alias("c")).select("gbifID", "c.*")
+    publishers = (t.dataset.select(F.col("key").alias("datasetKey"), F.col("publishingOrganizationKey").alias("key"))
+                  .join(t.organization.select("key", F.col("title").alias("publisher"), "email"), "key", "left").drop("key"))
+    return contested.join(publishers, "datasetKey", "left").select(
+        "gbifID", "datasetKey", *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ORDER], "publisher", "email")

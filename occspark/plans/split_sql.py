@@ -130,3 +130,15 @@ SELECT gbifID, datasetKey, download, line_no, previous_key,
             WHEN datasetKey <> previous_key THEN 'moved' ELSE 'updated' END AS change
 FROM last
 """
+
+CONTESTED_RECORD_IDS_SQL = f"""
+WITH valid AS (
+  SELECT gbifID, datasetKey, download, line_no FROM occurrence
+  WHERE {_VALID}),
+claims AS (
+  SELECT gbifID, datasetKey, min((download, line_no)) AS f, max((download, line_no)) AS l FROM valid GROUP BY ALL)
+SELECT c.gbifID, c.datasetKey, c.f[1] AS first_download, c.f[2] AS first_line_no, c.l[1] AS last_download, c.l[2] AS last_line_no,
+       o.title AS publisher, o.email
+FROM claims c LEFT JOIN dataset d ON d.key = c.datasetKey LEFT JOIN organization o ON o.key = d.publishingOrganizationKey
+WHERE c.gbifID IN (SELECT gbifID FROM claims GROUP BY gbifID HAVING count(*) > 1)
+"""

@@ -77,3 +77,15 @@ def test_crc32_combine():
         crc = crc32_combine(crc, zlib.crc32(p), len(p))
         whole += p
     assert crc == zlib.crc32(whole)
+
+
+def test_positions_in_the_publishers_own_writing(spark):
+    from occspark.functions.spatial import read_degrees
+    # Made-up spellings of latitudes; None where the text is not a position.
+    cases = {"44.5": 44.5, " 44,5 ": 44.5, "-44.5": -44.5, "44.5 s": -44.5, "44.5N": 44.5, "-44.5S": None, "44\u00b012.50'N": 44 + 12.5 / 60,
+             "44\u00b0 12' 36,0\" S": -(44 + 12 / 60 + 36 / 3600), "-44\u00b012'": -44.2, "44\u00b060'N": None, "44.5\u00b012'N": None, "44\u00b0": None,
+             "91": None, "90": 90.0, "44.5E": None, "": None, "unknown": None, None: None, "4 4": None, "44.": None, "44\u00b012.5'30\"N": None}
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "i int, t string")
+    found = [r["v"] for r in rows.select("i", read_degrees(F.col("t"), "NS", 90).alias("v")).orderBy("i").collect()]
+    for text, value, expected in zip(cases, found, cases.values()):
+        assert (value is None) == (expected is None) and (value is None or abs(value - expected) < 1e-9), text

@@ -110,3 +110,33 @@ def test_name_report_is_observed_while_names_are_written(spark, sf001, monkeypat
     sent = Tables(spark, sf001).occurrence.select("download", "line_no", F.col("scientificName").alias("sent"))
     changed = names.dropDuplicates(["download", "line_no"]).join(sent, ["download", "line_no"]).where("not (scientificName <=> sent)").count()
     assert reports == [{"rows_read": sent.count(), "names_changed": changed}]
+
+
+def test_coordinate_agreement_matches_a_plain_count(spark, data_dir):
+    import re
+
+    from occspark.plans.region import coordinate_agreement
+    root = os.path.join(data_dir, "sf0.001")
+    last = {}
+    for r in valid_rows(Tables(spark, root).occurrence).select("gbifID", "download", "line_no", "datasetKey", "decimalLatitude", "decimalLongitude").collect():
+        if last.get((r["gbifID"], r["download"]), r)["line_no"] <= r["line_no"]:
+            last[r["gbifID"], r["download"]] = r
+
+    def degrees(text, letters, most):
+        found = re.fullmatch(rf""" *(-?) *(\d+)(?:([.,]\d+)|° *(\d+)(?:([.,]\d+)? *'|' *(\d+)([.,]\d+)?"))? *([{letters}]?) *""", text or "", re.I | re.A)
+        if not found or found[1] and found[8]:
+            return None
+        whole, part, minutes, m_part, seconds, s_part = (float((x or "0").replace(",", ".")) for x in found.groups()[1:7])
+        value = whole + part + (minutes + m_part) / 60 + (seconds + s_part) / 3600
+        return None if value > most or minutes >= 60 or seconds >= 60 else -value if found[1] or found[8].upper() == letters[1] else value
+
+    counts = {}
+    for r in spark.read.parquet(f"{root}/verbatim_location.parquet").collect():
+        if o := last.get((r["gbifID"], r["download"])):
+            pairs = [(degrees(r["verbatimLatitude"], "NS", 90), o["decimalLatitude"]), (degrees(r["verbatimLongitude"], "EW", 180), o["decimalLongitude"])]
+            compared = all(None not in p for p in pairs)
+            total = counts.setdefault(o["datasetKey"], [0, 0, 0])
+            total[0] += 1
+            total[1] += compared
+            total[2] += compared and all(abs(a - b) <= 0.01 + 1e-9 for a, b in pairs)
+    assert {r["datasetKey"]: [r["n_rows"], r["n_compared"], r["n_agree"]] for r in coordinate_agreement(spark, root).collect()} == counts

@@ -15,6 +15,7 @@ CASES = [
     (region.verbatim_boolean_columns, region_sql.VERBATIM_BOOLEAN_COLUMNS_SQL),
     (split.refresh_split_from_later_download, split_sql.REFRESH_SPLIT_FROM_LATER_DOWNLOAD_SQL),
     (split.media_type_summary, split_sql.MEDIA_TYPE_SUMMARY_SQL),
+    (split.contested_record_ids, split_sql.CONTESTED_RECORD_IDS_SQL),
     (catalog.build_catalog_requests, catalog_sql.BUILD_CATALOG_REQUESTS_SQL),
     (region.region_dataset_summary, region_sql.REGION_DATASET_SUMMARY_SQL),
     (region.clip_to_boundary, region_sql.CLIP_TO_BOUNDARY_SQL),
