@@ -42,5 +42,29 @@ def test_alignment_makes_optional_and_repeated_groups():
     one = wrappers.page_expression("<div><h1>a</h1><p>b</p></div>")
     many = wrappers.page_expression("<div><h1>a</h1><p>b</p><p>c</p><p>d</p><table><tr><td>e</td></tr></table></div>")
     wrapper = wrappers.align(one, many)
-    assert [[["p", False, False], ["#", False, False]], True, True] in wrapper
+    assert [[["p", False, False], ["#", False, False, wrappers.Texts()]], True, True] in wrapper
     assert ["table", True, False] in wrapper and ["h1", False, False] in wrapper
+
+
+def test_text_that_all_pages_of_a_host_share_is_left_out(spark):
+    """No element has a telling name here, so only the texts themselves tell the layout from the article."""
+    body = """<div class="x1"><div class="topbar"><a href="/">Start</a> <a href="/w">Work</a></div><div class="x2"><h1>NAME</h1>TEXT</div>
+<div class="x3">Made in our kitchen</div></div><div class="x4"><ul><li>One</li><li>Two</li><li>Three</li></ul></div>"""
+    rows, expected = [], {}
+    for i in range(12):
+        texts = [f"Paragraph {k} of page {i}, longer than the words around it." for k in range(1 + i % 3)]
+        rows.append((i, "http://c.test/", page(texts, body.replace("NAME", f"Name {i}"))))
+        expected[i] = " ".join([f"Name {i}", *texts])
+    # Copies of one page, and pages that differ in a word, have no layout to tell apart.
+    for i in range(12, 24):
+        texts = ["The same long paragraph.", "Another one that stays.", f"Version {i}." if i % 2 else "Version."]
+        rows.append((i, f"http://{'d' if i % 2 else 'e'}.test/", page(texts, "<div class='x2'>TEXT</div>")))
+        expected[i] = " ".join(texts)
+    found = wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == expected
+
+
+def test_labels_of_paragraphs_and_adverts_inside_a_line():
+    html = """<article><p class="related-work">Related work.</p><p class="ad hoc">Made ad hoc.</p><p class="ad">Buy this<p>A line
+with <span class="ad">an <b>offer</b> <span>now</span></span>an end.</p><div class="related-posts">More</div></article>"""
+    assert wrappers.article_text(html, "article") == "Related work. Made ad hoc. A line with an end."
