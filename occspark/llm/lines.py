@@ -37,8 +37,9 @@ MOST_EDITS = 27
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Each line that is not blank: doc_id, body (a hash of the whole text), pos, line (trimmed) and hash."""
-    # A single space may stay as it is, so only other runs of white space are replaced.
-    lines = F.split(F.regexp_replace("text", r"[^\S\n ][^\S\n]*| [^\S\n]+", " "), "\n")
+    # A single space may stay as it is, so only other runs of white space are replaced, and most texts have none.
+    blanks = reduce(Column.__or__, (F.contains("text", F.lit(blank)) for blank in ("  ", "\t", "\r", "\f", "\v")))
+    lines = F.split(F.when(blanks, F.regexp_replace("text", r"[^\S\n]+", " ")).otherwise(F.col("text")), "\n")
     return (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(lines).alias("pos", "line"))
             .withColumn("line", F.trim("line")).where("line <> ''").withColumn("hash", F.xxhash64("line")))
 
@@ -89,20 +90,30 @@ def _substrings(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFr
             .select(_segment_key(F.col("length"), F.col("edits"), F.col("part"), F.col("move")).alias("key"), "hash"))
 
 
-# Three bits stand for a key, all in the block that its upper bits name.
-_BLOCK = f"(key >>> 48) & {(BITS >> 15) - 1}"
-_PLACES = [f"cast((key >>> {shift}) & 32767 as int)" for shift in (0, 16, 32)]
+# Three bits of one word stand for a key.  Words are kept in blocks, so that a task looks up one of few rows.
+_WORD = f"(key >>> 32) & {(BITS >> 6) - 1}"
+_MARK = "shiftleft(1L, cast(key & 63 as int)) | shiftleft(1L, cast((key >>> 6) & 63 as int)) | shiftleft(1L, cast((key >>> 12) & 63 as int))"
 
 
 def _only_marked(keys: DataFrame, marks: DataFrame) -> DataFrame:
     """Those of ``keys`` whose bits are set by keys of ``marks``, and a few others."""
     words = keys.sparkSession.range(BITS >> 6).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
-    for place in _PLACES:
-        words = words.unionByName(marks.select(F.expr(f"(({_BLOCK}) << 9) + ({place} >> 6)").alias("word"), F.expr(f"shiftleft(1L, {place} & 63)").alias("bits")))
+    words = words.unionByName(marks.select(F.expr(_WORD).alias("word"), F.expr(_MARK).alias("bits")))
     blocks = (words.groupBy("word").agg(F.bit_or("bits").alias("bits")).groupBy(F.expr("word >> 9").alias("block"))
               .agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"]).alias("words")))
-    marked = " and ".join(f"getbit(get(words, {place} >> 6), {place} & 63) = 1" for place in _PLACES)
-    return keys.withColumn("block", F.expr(_BLOCK)).join(F.broadcast(blocks), "block").where(marked).select("key", "hash")
+    marked = f"get(words, cast((key >>> 32) & 511 as int)) & ({_MARK}) = ({_MARK})"
+    return keys.withColumn("block", F.expr(f"({_WORD}) >> 9")).join(F.broadcast(blocks), "block").where(marked).select("key", "hash")
+
+
+def _without_beginning(lines: Column) -> Column:
+    """``lines`` (a struct of a and b) reversed, without most of what both begin with."""
+    def shorter(now: Column, size: Column) -> Column:
+        rest = F.struct(F.substring(now["a"], size + 1, F.length(now["a"])).alias("a"), F.substring(now["b"], size + 1, F.length(now["b"])).alias("b"))
+        return F.when(F.left(now["a"], size) == F.left(now["b"], size), rest).otherwise(now)
+
+    # Equal pieces are taken off, each half as long as the one before.
+    halves = F.transform(F.sequence(F.greatest(F.length(F.bin(F.length(lines["a"]))) - 1, F.lit(4)), F.lit(4), F.lit(-1)), lambda i: F.pow(F.lit(2), i).cast("int"))
+    return F.aggregate(halves, lines, shorter, lambda left: F.struct(F.reverse(left["a"]).alias("a"), F.reverse(left["b"]).alias("b")))
 
 
 def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_edits,
@@ -121,13 +132,27 @@ def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_e
     found = stored(found.distinct(), "line-candidates")
     wanted = stored(found.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), "candidate-hashes")
     known = fetch(wanted) if fetch else texts.join(_bounded(wanted), "hash", "left_semi")
-    # Which characters stand in a line an odd number of times: an edit changes two of these bits at most.
-    odd = F.expr("aggregate(split(line, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) & 63))")
-    known = stored(known.dropDuplicates(["hash"]).withColumn("odd", odd), "candidate-lines")
+    # Which words, by 256 hash values, stand in a line an odd number of times: an edit changes three of these bits at most.
+    # Of characters, two change at most.
+    chars = F.expr("aggregate(split(line, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) & 63))").alias("chars")
+    words = "transform(split(line, ' '), word -> xxhash64(word))"
+    odd = [F.expr(f"aggregate({words}, 0L, (bits, h) -> if((h >>> 6) & 3 = {i}, bits ^ shiftleft(1L, cast(h & 63 as int)), bits))").alias(f"odd{i}") for i in range(4)]
+    known = stored(known.dropDuplicates(["hash"]).select("hash", "line", F.length("line").alias("length"), chars, *odd), "candidate-lines")
+    # Most pairs are told apart by these bits; only the others fetch their lines.
+    for end in "ab":
+        found = found.join(known.select(F.col("hash").alias(end), F.struct("length", "chars", *(f"odd{i}" for i in range(4))).alias(f"marks_{end}")), end)
+    differ = " + ".join(f"bit_count(marks_a.odd{i} ^ marks_b.odd{i})" for i in range(4))
+    found = (found.withColumn("edits", allowed(F.least("marks_a.length", "marks_b.length")))
+             .where(f"abs(marks_a.length - marks_b.length) <= edits and bit_count(marks_a.chars ^ marks_b.chars) <= 2 * edits and {differ} <= 3 * edits").select("a", "b", "edits"))
+    found = stored(found, "likely-pairs")
     for end in "ab":
-        found = found.join(known.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}"), F.col("odd").alias(f"odd_{end}")), end)
-    return (found.withColumn("edits", allowed(F.least(F.length("line_a"), F.length("line_b"))))
-            .where("bit_count(odd_a ^ odd_b) <= 2 * edits and levenshtein(line_a, line_b, edits) >= 0").select("a", "b"))
+        found = found.join(known.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}")), end)
+    # The time for a distance grows with the square of the length, so only what lies between equal ends is compared.
+    middle = F.array(F.struct(F.col("line_a").alias("a"), F.col("line_b").alias("b")))
+    for _ in range(2):
+        middle = F.transform(middle, _without_beginning)
+    near = F.transform(middle, lambda m: F.call_function("levenshtein", m["a"], m["b"], F.col("edits")) >= 0)[0]
+    return found.where(near).select("a", "b")
 
 
 def _bounded(hashes: DataFrame) -> DataFrame:
@@ -188,9 +213,10 @@ def remove_repeated_lines(docs: DataFrame, allowed: Callable[[Column], Column] =
             .groupBy(F.col("doc_id").alias("gone_id"), F.col("body").alias("gone_body")).agg(F.collect_set("pos").alias("gone")))
     columns = [c for c in docs.columns if c != "lines_removed"]
     # Whole rows go along as one column, so their names cannot clash with the ones used here.
-    rows = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("body"), F.col("text").alias("whole"), F.struct(*columns).alias("row"))
+    rows = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("body"), F.col("text").alias("whole"),
+                       F.struct(*(c for c in columns if c != "text")).alias("row"))
     rows = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("body") == F.col("gone_body")), "left")
-    places = F.sequence(F.lit(0), F.size(F.split("whole", "\n")) - 1)
+    places = F.sequence(F.lit(0), F.size("parts") - 1)
     left = F.expr("array_join(transform(staying, i -> get(parts, i)), '\n')")
     rows = rows.withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("whole", "\n"))).withColumn("staying", F.when(F.col("gone").isNotNull(), F.array_except(places, "gone")))
     text = F.when(F.col("gone").isNull(), F.col("whole")).otherwise(left).alias("text")
