@@ -24,6 +24,7 @@ from occspark.sinks.split import part_files, read_assembled, tsv_line, write_lin
 from occspark.sinks import package as package_module
 from occspark.sinks.stage import materialize, read_stage
 from occspark.sources import records
+from occspark.sources.archives import load_dataset_archives, scan_archives
 from occspark.sources.documents import read_index, scan_sidecars
 from occspark.sources.text import import_with_positions, scan_core, scan_extension
 
@@ -228,6 +229,16 @@ def test_archives_unpack_to_members(spark):
                     assert t.extractfile(f"{key}/meta.xml").read() == b"<meta/>"
 
 
+def test_many_archives_are_read_by_few_tasks(spark, tmp_path):
+    for n in range(20):
+        with zipfile.ZipFile(tmp_path / f"k{n}.zip", "w") as archive:
+            archive.writestr("occurrence.txt", f"line_no\tgbifID\tdownload\n1\t{n}\t3\n")
+            archive.writestr("verbatim.txt", f"gbifID\n{n}\n{n}\n")
+    (tmp_path / "notes.txt").write_text("no archive")
+    assert scan_archives(spark, str(tmp_path)).rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(tuple(r) for r in load_dataset_archives(spark, str(tmp_path)).collect()) == sorted((f"k{n}", n, 3, 1, 2, 0) for n in range(20))
+
+
 def test_zip64_archives_open(tmp_path, monkeypatch):
     monkeypatch.setattr(package_module, "ZIP64_FROM", 1000)
     fs, members = package_module.filesystem(str(tmp_path))[0], []
