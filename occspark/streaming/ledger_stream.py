@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from occspark.sinks.commits import commit, committed, is_committed, new_batch_folder
+from occspark.streaming.split_stream import parquet_stream
 
 
 def ledger_status_stream(events: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def ledger_status_stream(events: DataFrame) -> DataFrame:
 
 
 def start_ledger_status(spark: SparkSession, source: str, schema: StructType, out: str,
-                        checkpoint: str, available_now: bool = True):
-    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+                        checkpoint: str, available_now: bool = True, files_per_batch: int | None = 1):
+    events = parquet_stream(spark, source, schema, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if is_committed(batch.sparkSession, out, batch_id):

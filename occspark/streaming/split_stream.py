@@ -62,11 +62,20 @@ def _process_batch(out: str, columns: list[str]):
     return run
 
 
+def parquet_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """Parquet files arriving in ``source``, so many in a batch, or all that have arrived."""
+    reader = spark.readStream.schema(schema)
+    return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(source)
+
+
 def start_stream_split(spark: SparkSession, source: str, schema: StructType, out: str,
-                       checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
-    """Start the streaming split of Parquet files arriving in ``source`` into ``out``."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+                       checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True):
+    """Start the streaming split of Parquet files arriving in ``source`` into ``out``.
+
+    A batch puts its rows in order, and follows what came before.  Without ``files_per_batch`` it takes
+    all files that have arrived, so a large download may come in many files written at a time.
+    """
+    stream = parquet_stream(spark, source, schema, files_per_batch)
     writer = (stream.writeStream.foreachBatch(_process_batch(out, [f.name for f in schema.fields]))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -37,6 +37,16 @@ def test_stream_split_restart_equals_batch(spark):
     assert got == sorted(expected)
 
 
+def test_a_download_may_arrive_in_many_files(spark):
+    core = spark.range(40).selectExpr("id as gbifID", "cast(1 + id div 20 as int) as download", "100 - id as line_no", f"'{K1}' as datasetKey")
+    work = shared_dir(spark, "test")
+    for download in (1, 2):
+        core.where(F.col("download") == download).repartition(5).write.mode("append").parquet(f"{work}/source")
+        start_stream_split(spark, f"{work}/source", core.schema, f"{work}/out", f"{work}/ckpt", files_per_batch=None).awaitTermination(600)
+    got = [r["gbifID"] for r in split_rows(spark, f"{work}/out").orderBy("seq").collect()]
+    assert got == [*range(19, -1, -1), *range(39, 19, -1)]
+
+
 def test_ledger_stream_matches_batch(spark):
     import datetime as dt
     t = [dt.datetime(2025, 1, d) for d in range(1, 5)]
