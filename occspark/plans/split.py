@@ -194,8 +194,10 @@ def refresh_split(spark: SparkSession, current: DataFrame, later: DataFrame, out
                     F.when(F.col("before").isNull(), "added").when(~F.col("sent"), "kept")
                     .when(F.col("now.datasetKey") != F.col("before.datasetKey"), "moved").otherwise("updated").alias("change")))
     last = stored(last, "latest-records")
-    rows = both.drop("_later").join(last.select("gbifID", *ORDER), ["gbifID", *ORDER], "left_semi").dropDuplicates(["gbifID"])
-    write_split(rows, f"{out}/occurrence", current.columns)
+    # No line of a record comes after its last one, so "not before" finds it, and the wide rows are shuffled by the id alone.
+    rows = (both.drop("_later").join(last.select("gbifID", place.alias("_last")), "gbifID")
+            .where(place >= F.col("_last")).drop("_last").dropDuplicates(["gbifID"]))
+    write_split(rows, f"{out}/occurrence", current.columns, header_keys=last)
     write_quarantine(later, f"{out}/occurrence_error")
     return last
 

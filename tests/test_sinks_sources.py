@@ -201,6 +201,20 @@ def test_refresh_moves_and_updates_records(spark):
     assert len(read_assembled(os.path.join(_local(out), "occurrence_error"))) == 2
 
 
+def test_a_refresh_shuffles_wide_rows_once_by_id(spark, monkeypatch):
+    core = spark.range(60).selectExpr("id % 50 as gbifID", "1 as download", "id as line_no", f"'{K1}' as datasetKey", "'wide' as note")
+    written, write = [], split_plan.write_split
+    monkeypatch.setattr(split_plan, "write_split", lambda rows, *a, **k: written.append(rows) or write(rows, *a, **k))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert refresh_split(spark, core, core.limit(0), shared_dir(spark, "test")).count() == 50
+        plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2   # the rows and the ids of their last lines
+
+
 def test_archives_unpack_to_members(spark):
     members = []
     for key, n in ((K1, 50), (K2, 3)):
