@@ -243,6 +243,13 @@ def test_archives_unpack_to_members(spark):
                     assert t.extractfile(f"{key}/meta.xml").read() == b"<meta/>"
 
 
+def test_small_archives_are_written_by_many_tasks(spark):
+    members = [(f"k{n}", 0, "occurrence.txt", 1, 1, 0, b"line\n", 1) for n in range(40)]
+    work = shared_dir(spark, "test")
+    assert package(spark.createDataFrame(members, MEMBER_SCHEMA), f"{work}/archives", work).count() == 40
+    assert len([n for n in os.listdir(f"{_local(work)}/manifest") if n.startswith("part-")]) > 1
+
+
 def test_many_archives_are_read_by_few_tasks(spark, tmp_path):
     for n in range(20):
         with zipfile.ZipFile(tmp_path / f"k{n}.zip", "w") as archive:
