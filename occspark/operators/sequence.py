@@ -17,6 +17,14 @@ from occspark.session import shared_dir
 
 # Blocks (key, partition) beyond this count are joined by shuffle instead of broadcast.
 BROADCAST_BLOCKS = 1_000_000
+# Wide rows that one task sorts and writes at most.
+TASK_ROWS = 100_000
+
+
+def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int | None:
+    """How many tasks should sort wide ``rows``, or None if the session's number is enough."""
+    needed = -(-(rows.count() if n_rows is None else n_rows) // TASK_ROWS)
+    return needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def sorted_by_key(df: DataFrame, key_cols: list[str], order_cols: list[str],

@@ -9,6 +9,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from occspark.operators import sequence
 from occspark.operators.indexes import code_index, split_summary
 from occspark.operators.routing import id_index
 from occspark.plans import split as split_plan
@@ -368,3 +369,11 @@ def test_declared_schemas_match_the_tables(spark, data_dir):
         for name in SCHEMAS:
             declared = getattr(Tables(spark, root), name)
             assert declared.schema == spark.read.parquet(f"{root}/{name}.parquet").schema, (sf, name)
+
+
+def test_more_lines_are_written_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 20)
+    rows = spark.range(600).select(F.col("id").alias("gbifID"), F.lit(K1).alias("datasetKey"))
+    path = write_lines(rows, f"{shared_dir(spark, 'test')}/core.txt", ["gbifID"], header="gbifID\tdatasetKey", line=tsv_line(rows.columns))
+    assert len(part_files(_local(path))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted((r["pos"], int(r["gbifID"])) for r in scan_core(spark, path).rows.collect()) == [(n + 1, n) for n in range(600)]
