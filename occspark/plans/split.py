@@ -24,7 +24,7 @@ from occspark.session import shared_dir
 from occspark.sinks.buckets import write_bucketed
 from occspark.sinks.commits import commit, committed, new_batch_folder
 from occspark.sinks.files import path_exists, write_small_file
-from occspark.sinks.split import tsv_line, write_lines, write_split, written_positions
+from occspark.sinks.split import tsv_line, write_lines, write_split
 from occspark.sinks.stage import stored
 from occspark.sources.tables import Tables
 
@@ -85,8 +85,9 @@ def read_split(spark: SparkSession, out: str) -> DataFrame:
 def _add_batch(spark: SparkSession, occurrence: DataFrame, sidecars: DataFrame | None, out: str) -> SplitOutput:
     """Split ``occurrence`` into a new batch after those that ``out`` has.
 
-    The wide rows are sorted once, to write the files; positions, counts and the id index
-    come from what was written, and from the tables that stand for earlier batches.
+    The wide rows are sorted once, to write the files.  Positions are numbered on a few columns
+    in the same order; counts and the id index come from them, and from the tables that stand
+    for earlier batches.
 
     The batch goes to a folder of its own and counts once its commit is written, last
     of all.  A run that stops on the way leaves ``out`` as it was, and can be repeated.
@@ -96,16 +97,17 @@ def _add_batch(spark: SparkSession, occurrence: DataFrame, sidecars: DataFrame |
     before = {name: spark.read.parquet(f"{batches[-1]}/{name}") for name in ("datasets", "codes")} if batches else {"datasets": None, "codes": None}
     valid, _ = validate_keys(occurrence)
     new_keys = None if not batches else valid.select("datasetKey").distinct().join(before["datasets"], "datasetKey", "left_anti")
-    write_split(valid, f"{folder}/occurrence", occurrence.columns, header_keys=new_keys)
-    write_quarantine(occurrence, f"{folder}/occurrence_error", with_header=not batches)
-
-    written = written_positions(spark, f"{folder}/occurrence", occurrence.columns, {"gbifID": "bigint", "download": "int", "line_no": "bigint"})
+    # With the id, lines that share a place are in one order in the files and in the row table.
+    order = (*ORDER, "gbifID")
+    numbered = number_within_key(valid.select("datasetKey", "gbifID", *ORDER), ["datasetKey"], list(order))
     if batches:
         base = before["datasets"].withColumnRenamed("n", "_base")
-        written = (written.join(F.broadcast(base) if base.count() <= BROADCAST_KEYS else base, "datasetKey", "left")
-                   .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))))
-    written.select(*SPLIT_COLUMNS).write.parquet(f"{folder}/rows")
+        numbered = (numbered.join(F.broadcast(base) if base.count() <= BROADCAST_KEYS else base, "datasetKey", "left")
+                    .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))))
+    numbered.select(*SPLIT_COLUMNS).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
+    write_split(valid, f"{folder}/occurrence", occurrence.columns, order=order, header_keys=new_keys, n_rows=rows.count())
+    write_quarantine(occurrence, f"{folder}/occurrence_error", with_header=not batches)
     dataset_counts(rows, before["datasets"]).write.parquet(f"{folder}/datasets")
     first_codes(valid, before["codes"]).write.parquet(f"{folder}/codes")
     ids, codes = store_ids(rows, folder, batches), spark.read.parquet(f"{folder}/codes")
@@ -197,7 +199,7 @@ def refresh_split(spark: SparkSession, current: DataFrame, later: DataFrame, out
     # No line of a record comes after its last one, so "not before" finds it, and the wide rows are shuffled by the id alone.
     rows = (both.drop("_later").join(last.select("gbifID", place.alias("_last")), "gbifID")
             .where(place >= F.col("_last")).drop("_last").dropDuplicates(["gbifID"]))
-    write_split(rows, f"{out}/occurrence", current.columns, header_keys=last)
+    write_split(rows, f"{out}/occurrence", current.columns, header_keys=last, n_rows=last.count())
     write_quarantine(later, f"{out}/occurrence_error")
     return last
 

@@ -377,3 +377,39 @@ def test_more_lines_are_written_by_more_tasks(spark, monkeypatch):
     path = write_lines(rows, f"{shared_dir(spark, 'test')}/core.txt", ["gbifID"], header="gbifID\tdatasetKey", line=tsv_line(rows.columns))
     assert len(part_files(_local(path))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sorted((r["pos"], int(r["gbifID"])) for r in scan_core(spark, path).rows.collect()) == [(n + 1, n) for n in range(600)]
+
+
+def _most_tasks(spark, group, job):
+    """Run ``job``; return the most tasks that a stage of it had."""
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        job()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def _many_datasets(spark, download):
+    key = F.concat(F.lit("aaaaaaaa-aaaa-aaaa-aaaa-"), F.lpad((F.col("id") % 60).cast("string"), 12, "0"))
+    return spark.range(240).select(F.col("id").alias("gbifID"), F.lit(download).alias("download"), F.floor(F.col("id") / 120).alias("line_no"),
+                                   key.alias("datasetKey"), F.lit("c").alias("collectionCode"), F.lit("i").alias("institutionCode"))
+
+
+def _positions_in_files(spark, out):
+    """(dataset, position, gbifID) of each line of the files of a split."""
+    found = {}
+    for folder in split_folders(spark, out, "occurrence"):
+        for sub in sorted(os.listdir(_local(folder))):
+            if sub.startswith("datasetKey="):
+                found.setdefault(sub[11:], []).extend(read_assembled(os.path.join(_local(folder), sub)))
+    return sorted((key, n, int(line.split("\t")[0])) for key, lines in found.items() for n, line in enumerate(lines[1:], 1))
+
+
+def test_split_work_does_not_grow_with_its_folders(spark):
+    out = shared_dir(spark, "test")
+    assert _most_tasks(spark, "split", lambda: split_core(spark, _many_datasets(spark, 1), out)) < 60
+    # Two lines of a dataset share each place.
+    assert sorted((r["datasetKey"], r["seq"], r["gbifID"]) for r in split_plan.read_split(spark, out).collect()) == _positions_in_files(spark, out)
