@@ -413,3 +413,10 @@ def test_split_work_does_not_grow_with_its_folders(spark):
     assert _most_tasks(spark, "split", lambda: split_core(spark, _many_datasets(spark, 1), out)) < 60
     # Two lines of a dataset share each place.
     assert sorted((r["datasetKey"], r["seq"], r["gbifID"]) for r in split_plan.read_split(spark, out).collect()) == _positions_in_files(spark, out)
+
+
+def test_append_work_does_not_grow_with_its_folders(spark):
+    out = shared_dir(spark, "test")
+    split_core(spark, _many_datasets(spark, 1), out)
+    assert _most_tasks(spark, "append", lambda: append_split(spark, _many_datasets(spark, 2), None, out)) < 60
+    assert sorted((r["datasetKey"], r["seq"], r["gbifID"]) for r in split_plan.read_split(spark, out).collect()) == _positions_in_files(spark, out)
