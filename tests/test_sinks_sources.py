@@ -6,6 +6,7 @@ import tarfile
 import tempfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,6 +252,22 @@ def test_small_archives_are_written_by_many_tasks(spark):
     assert len([n for n in os.listdir(f"{_local(work)}/manifest") if n.startswith("part-")]) > 1
 
 
+def test_a_task_joins_many_archives(tmp_path):
+    fs, chunks = package_module.filesystem(str(tmp_path))[0], []
+    for key in ("a", "b"):
+        for block in range(2):
+            chunk = package_module._Chunk(fs, str(tmp_path), (key, 0, "occurrence.txt", 1, block, 0), 0, 0, "zip")
+            chunk.add(f"{key}{block}\n".encode(), 1)
+            chunks.append(chunk.close())
+    batches = [pa.RecordBatch.from_pylist(part, package_module._CHUNKS) for part in (chunks[:3], chunks[3:])]
+    done = [row for batch in package_module._assemble(str(tmp_path), str(tmp_path), "zip")(batches) for row in batch.to_pylist()]
+    assert [(r["datasetKey"], r["n_rows"], r["n_bytes"]) for r in done] == [("a", 2, 6), ("b", 2, 6)]
+    for key in ("a", "b"):
+        with zipfile.ZipFile(tmp_path / f"{key}.zip") as archive:
+            assert archive.testzip() is None
+            assert archive.read("occurrence.txt").decode() == f"{key}0\n{key}1\n"
+
+
 def test_many_archives_are_read_by_few_tasks(spark, tmp_path):
     for n in range(20):
         with zipfile.ZipFile(tmp_path / f"k{n}.zip", "w") as archive:
