@@ -99,7 +99,8 @@ def _add_batch(spark: SparkSession, occurrence: DataFrame, sidecars: DataFrame |
     new_keys = None if not batches else valid.select("datasetKey").distinct().join(before["datasets"], "datasetKey", "left_anti")
     # With the id, lines that share a place are in one order in the files and in the row table.
     order = (*ORDER, "gbifID")
-    numbered = number_within_key(valid.select("datasetKey", "gbifID", *ORDER), ["datasetKey"], list(order))
+    places = valid.select("datasetKey", "gbifID", *ORDER).orderBy("datasetKey", *order)
+    numbered = number_within_key(places, ["datasetKey"], list(order), sorted_input=places)
     if batches:
         base = before["datasets"].withColumnRenamed("n", "_base")
         numbered = (numbered.join(F.broadcast(base) if base.count() <= BROADCAST_KEYS else base, "datasetKey", "left")
