@@ -396,6 +396,14 @@ def test_more_lines_are_written_by_more_tasks(spark, monkeypatch):
     assert sorted((r["pos"], int(r["gbifID"])) for r in scan_core(spark, path).rows.collect()) == [(n + 1, n) for n in range(600)]
 
 
+def test_no_task_sorts_most_of_the_extension_lines(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 20)
+    lines = spark.range(600).select("id", F.concat_ws("\t", "id", F.lit("text")).alias("line"))
+    path = write_lines(lines, f"{shared_dir(spark, 'test')}/verbatim.txt", ["id"], header="gbifID\ttext")
+    assert max(len(open(part, encoding="utf-8").readlines()) for part in part_files(_local(path))) < 60
+    assert sorted((r["pos"], r["raw_line"]) for r in scan_extension(spark, path).rows.collect()) == [(n + 1, f"{n}\ttext") for n in range(600)]
+
+
 def _most_tasks(spark, group, job):
     """Run ``job``; return the most tasks that a stage of it had."""
     sc = spark.sparkContext
