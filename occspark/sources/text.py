@@ -36,7 +36,8 @@ def with_line_numbers(scan: DataFrame, out: str = "pos", header: str | None = No
     path = f"{shared_dir(spark, 'lines')}/tagged"
     tagged.withColumn("_tag", F.monotonically_increasing_id()).write.parquet(path)
     tagged = spark.read.parquet(path)
-    is_head = F.lit(False) if header is None else (F.col("_start") == 0) & (F.min_by("value", "_tag") == header)
+    # Only numbers are aggregated: with a text among them, a task would sort all the lines of its splits.
+    is_head = F.lit(False) if header is None else (F.col("_start") == 0) & F.min("_tag").eqNullSafe(F.min(F.when(F.col("value") == header, F.col("_tag"))))
     blocks = (tagged.groupBy("_file", "_start")
               .agg(F.min("_tag").alias("_first"), F.count(F.lit(1)).alias("_n"), is_head.cast("int").alias("_head")))
     # One row for each split of a file, so a single task sorts them.

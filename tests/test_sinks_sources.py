@@ -404,6 +404,12 @@ def test_no_task_sorts_most_of_the_extension_lines(spark, monkeypatch):
     assert sorted((r["pos"], r["raw_line"]) for r in scan_extension(spark, path).rows.collect()) == [(n + 1, f"{n}\ttext") for n in range(600)]
 
 
+def test_numbering_lines_sorts_no_text(spark):
+    scan = scan_extension(spark, _write("gbifID\ttext\n1\ta\n2\tb\n", "verbatim.txt"))
+    assert "SortAggregate" not in scan.rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["pos"], r["raw_line"]) for r in scan.rows.collect()) == [(1, "1\ta"), (2, "2\tb")]
+
+
 def _most_tasks(spark, group, job):
     """Run ``job``; return the most tasks that a stage of it had."""
     sc = spark.sparkContext
