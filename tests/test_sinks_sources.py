@@ -451,3 +451,12 @@ def test_append_work_does_not_grow_with_its_folders(spark):
     split_core(spark, _many_datasets(spark, 1), out)
     assert _most_tasks(spark, "append", lambda: append_split(spark, _many_datasets(spark, 2), None, out)) < 60
     assert sorted((r["datasetKey"], r["seq"], r["gbifID"]) for r in split_plan.read_split(spark, out).collect()) == _positions_in_files(spark, out)
+
+
+def test_a_dataset_folder_gets_one_file_from_each_task(spark):
+    out = shared_dir(spark, "test")
+    split_core(spark, _many_datasets(spark, 1), out)
+    for folder in split_folders(spark, out, "occurrence"):
+        held = [os.path.join(_local(folder), sub) for sub in os.listdir(_local(folder)) if sub.startswith("datasetKey=")]
+        assert len(held) == 60
+        assert all(sorted(os.listdir(sub)) == [os.path.basename(part) for part in part_files(sub)] for sub in held)
