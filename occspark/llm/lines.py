@@ -9,8 +9,9 @@ the length of the line.  A line is cut into one segment more than it may have ed
 line that close must hold one of them unchanged, at a place that the two lengths allow.
 Segments and the matching substrings meet in an equality join, and the edit distance is
 worked out for what it finds.  A line has many more substrings than segments, so those that no
-segment equals are left out before the join, by a bitmap of fixed size.  Everything is
-expressed in DataFrame functions.
+segment equals are left out before the join, by a bitmap of bounded size.  Where very many lines
+meet at a segment, those close to the first one are taken out before the others are compared.
+Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ from occspark.sinks.stage import stored
 MIN_CHARS = 20
 #: Up to so many line hashes are sent to all tasks; more are joined by a shuffle.
 BROADCAST_HASHES = 500_000
-#: Bits that mark the segments of all lines, in blocks of 512 words of 64.  With very many
-#: segments most bits are set: then more substrings reach the join, but none is ever lost.
-BITS = 1 << 27
+#: The bitmap that marks the segments of all lines has a word of 64 bits for every four of them, up to so
+#: many words.  Beyond that more substrings reach the join, but none is ever lost.
+MOST_WORDS = 1 << 22
 #: No string is so long that more edits are allowed.
 MOST_EDITS = 27
+#: From so many lines at a segment on, by the mean over lines, those close to the first one are taken out first, in so many rounds at most.
+CROWDED, LEADER_ROUNDS = 8, 3
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -91,18 +94,19 @@ def _substrings(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFr
 
 
 # Three bits of one word stand for a key.  Words are kept in blocks, so that a task looks up one of few rows.
-_WORD = f"(key >>> 32) & {(BITS >> 6) - 1}"
 _MARK = "shiftleft(1L, cast(key & 63 as int)) | shiftleft(1L, cast((key >>> 6) & 63 as int)) | shiftleft(1L, cast((key >>> 12) & 63 as int))"
 
 
 def _only_marked(keys: DataFrame, marks: DataFrame) -> DataFrame:
     """Those of ``keys`` whose bits are set by keys of ``marks``, and a few others."""
-    words = keys.sparkSession.range(BITS >> 6).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
-    words = words.unionByName(marks.select(F.expr(_WORD).alias("word"), F.expr(_MARK).alias("bits")))
+    size = min(MOST_WORDS, max(512, 1 << (marks.count() // 4).bit_length()))
+    word = f"(key >>> 32) & {size - 1}"
+    words = keys.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = words.unionByName(marks.select(F.expr(word).alias("word"), F.expr(_MARK).alias("bits")))
     blocks = (words.groupBy("word").agg(F.bit_or("bits").alias("bits")).groupBy(F.expr("word >> 9").alias("block"))
               .agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"]).alias("words")))
     marked = f"get(words, cast((key >>> 32) & 511 as int)) & ({_MARK}) = ({_MARK})"
-    return keys.withColumn("block", F.expr(f"({_WORD}) >> 9")).join(F.broadcast(blocks), "block").where(marked).select("key", "hash")
+    return keys.withColumn("block", F.expr(f"({word}) >> 9")).join(F.broadcast(blocks), "block").where(marked).select("key", "hash")
 
 
 def _without_beginning(lines: Column) -> Column:
@@ -116,35 +120,45 @@ def _without_beginning(lines: Column) -> Column:
     return F.aggregate(halves, lines, shorter, lambda left: F.struct(F.reverse(left["a"]).alias("a"), F.reverse(left["b"]).alias("b")))
 
 
-def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_edits,
-               fetch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines that are as close as ``allowed`` says for the length of the shorter one.
+def _marked_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with length and bits that tell which characters, and which pairs of neighbours, stand there an odd number of times.
 
-    ``texts`` has hash and line, in any number of copies.  ``fetch`` may return the rows of
-    ``texts`` with the hashes that it is given, if there is a quicker way to find them.
+    An edit changes two of the bits of characters at most, and four of the bits of pairs.
     """
-    segments = stored(_segments(texts, allowed).distinct(), "line-segments")
-    probes = _only_marked(_substrings(texts, allowed), segments).distinct().withColumnRenamed("hash", "b")
-    index = segments.withColumnRenamed("hash", "a")
-    # Segments that two lines have at the same place, and those that moved.
-    found = (index.join(segments.withColumnRenamed("hash", "b"), "key").where("a < b").select("a", "b")
-             .unionByName(index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))))
-    found = stored(found.distinct(), "line-candidates")
-    wanted = stored(found.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), "candidate-hashes")
+    lines = lines.select("hash", "line", F.length("line").alias("length"), F.split("line", "").alias("each"))
+    lines = lines.withColumn("next", F.expr("transform(slice(each, 1, length - 1), (c, i) -> xxhash64(c, get(each, i + 1)))"))
+    chars = F.expr("aggregate(each, 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) & 63))").alias("chars")
+    pairs = [F.expr(f"aggregate(next, 0L, (bits, h) -> if((h >>> 6) & 3 = {i}, bits ^ shiftleft(1L, cast(h & 63 as int)), bits))").alias(f"pairs{i}") for i in range(4)]
+    return lines.select("hash", "line", "length", chars, *pairs)
+
+
+def _places(texts: DataFrame, allowed: Callable[[Column], Column], fetch: Callable[[DataFrame], DataFrame] | None) -> tuple[DataFrame, DataFrame]:
+    """Segments at which lines meet (key, moved, and hash and marks of the line), and those lines (hash, line and marks)."""
+    segments = stored(_segments(texts, allowed), "line-segments")
+    moved = stored(_only_marked(_substrings(texts, allowed), segments), "moved-segments")
+    every = segments.withColumn("moved", F.lit(False)).unionByName(moved.withColumn("moved", F.lit(True)))
+    # Most segments stand in one line only.
+    met = (every.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.min("moved").alias("moved"))
+           .where("low < high and not moved").select("key"))
+    places = stored(every.join(_bounded(stored(met, "shared-segments")), "key").distinct(), "segment-places")
+    wanted = stored(places.select("hash").distinct(), "candidate-hashes")
     known = fetch(wanted) if fetch else texts.join(_bounded(wanted), "hash", "left_semi")
-    # Which words, by 256 hash values, stand in a line an odd number of times: an edit changes three of these bits at most.
-    # Of characters, two change at most.
-    chars = F.expr("aggregate(split(line, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) & 63))").alias("chars")
-    words = "transform(split(line, ' '), word -> xxhash64(word))"
-    odd = [F.expr(f"aggregate({words}, 0L, (bits, h) -> if((h >>> 6) & 3 = {i}, bits ^ shiftleft(1L, cast(h & 63 as int)), bits))").alias(f"odd{i}") for i in range(4)]
-    known = stored(known.dropDuplicates(["hash"]).select("hash", "line", F.length("line").alias("length"), chars, *odd), "candidate-lines")
-    # Most pairs are told apart by these bits; only the others fetch their lines.
-    for end in "ab":
-        found = found.join(known.select(F.col("hash").alias(end), F.struct("length", "chars", *(f"odd{i}" for i in range(4))).alias(f"marks_{end}")), end)
-    differ = " + ".join(f"bit_count(marks_a.odd{i} ^ marks_b.odd{i})" for i in range(4))
-    found = (found.withColumn("edits", allowed(F.least("marks_a.length", "marks_b.length")))
-             .where(f"abs(marks_a.length - marks_b.length) <= edits and bit_count(marks_a.chars ^ marks_b.chars) <= 2 * edits and {differ} <= 3 * edits").select("a", "b", "edits"))
-    found = stored(found, "likely-pairs")
+    known = stored(_marked_lines(known.dropDuplicates(["hash"])).withColumn("edits", allowed(F.col("length"))), "candidate-lines")
+    return stored(places.join(known.drop("line"), "hash"), "marked-places"), known
+
+
+def _close_pairs(some: DataFrame, others: DataFrame, which: str, known: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a line of ``some`` and one of ``others`` that meet at a segment, fulfil ``which`` and are close.
+
+    ``which`` is a condition on their places ``x`` and ``y``.
+    """
+    # Lines are told apart by their marks before they become a pair; only pairs that are left fetch their lines.
+    edits = "if(x.length < y.length, x.edits, y.edits)"
+    differ = " + ".join(f"bit_count(x.pairs{i} ^ y.pairs{i})" for i in range(4))
+    likely = f"abs(x.length - y.length) <= {edits} and {differ} <= 4 * {edits} and bit_count(x.chars ^ y.chars) <= 2 * {edits}"
+    x, y = (rows.select("key", F.struct(*(c for c in rows.columns if c != "key")).alias(name)) for rows, name in ((some, "x"), (others, "y")))
+    found = x.join(y, (x["key"] == y["key"]) & F.expr(f"({which}) and {likely}"))
+    found = stored(found.select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b"), F.expr(edits).alias("edits")).distinct(), "likely-pairs")
     for end in "ab":
         found = found.join(known.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}")), end)
     # The time for a distance grows with the square of the length, so only what lies between equal ends is compared.
@@ -155,6 +169,45 @@ def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_e
     return found.where(near).select("a", "b")
 
 
+def _all_close_pairs(places: DataFrame, known: DataFrame) -> DataFrame:
+    """All close pairs (a, b) among lines that meet, each once."""
+    pairs = _close_pairs(places.where("not moved"), places, "x.hash < y.hash or y.moved and x.hash <> y.hash", known)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def near_lines(texts: DataFrame, allowed: Callable[[Column], Column] = allowed_edits,
+               fetch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Pairs (a, b) of hashes of different lines that are as close as ``allowed`` says for the length of the shorter one.
+
+    ``texts`` has hash and line, in any number of copies.  ``fetch`` may return the rows of
+    ``texts`` with the hashes that it is given, if there is a quicker way to find them.
+    """
+    return _all_close_pairs(*_places(texts, allowed, fetch))
+
+
+def _close_to_leaders(places: DataFrame, known: DataFrame, first: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Lines (hash) that are close to one that leads its company, and the places of lines that are still open.
+
+    A line that comes first at all its segments has no earlier close one and stays, so what is close
+    to it goes, without comparing those lines with each other.  This is repeated while many lines meet at a segment.
+    """
+    gone = []
+    for _ in range(LEADER_ROUNDS):
+        sizes = places.groupBy("key").count().agg(F.sum("count"), F.sum(F.col("count") * F.col("count"))).first()
+        if not sizes[0] or sizes[1] <= CROWDED * sizes[0]:
+            break
+        if "first" not in places.columns:
+            places = stored(places.join(first, "hash"), "ordered-places")
+        leads = places.groupBy("key").agg(F.min_by("hash", "first").alias("lead"))
+        led = places.join(leads, "key").groupBy("hash").agg(F.max(F.col("lead") != F.col("hash")).alias("led"))
+        leaders = stored(led.where("not led").select("hash"), "leading-lines")
+        late = _close_pairs(places.join(_bounded(leaders), "hash"), places, "x.hash <> y.hash and not (x.moved and y.moved)", known)
+        late = stored(late.select(F.col("b").alias("hash")).distinct(), "led-lines")
+        gone.append(late)
+        places = stored(places.join(_bounded(leaders.unionByName(late)), "hash", "left_anti"), "open-places")
+    return gone, places
+
+
 def _bounded(hashes: DataFrame) -> DataFrame:
     """``hashes``, marked for broadcast if they are few."""
     return F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
@@ -182,7 +235,7 @@ def remove_repeated_lines(docs: DataFrame, allowed: Callable[[Column], Column] =
 
     Lines are compared with white space runs as one space.  Of equal lines the one with
     the smallest (doc_id, position) stays; a line close to an earlier one that stays
-    (see :func:`near_lines`) goes.  Rows with equal texts lose the same lines, so a line that recurs
+    (within ``allowed`` edits) goes.  Rows with equal texts lose the same lines, so a line that recurs
     only in copies of its whole text stays.  Blank lines and null texts stay as they are.
     """
     every = _occurrences(docs.select("doc_id", F.col("text").cast("string").alias("text")))
@@ -199,12 +252,14 @@ def remove_repeated_lines(docs: DataFrame, allowed: Callable[[Column], Column] =
         texts = texts.join(_bounded(owners), F.col("doc_id").eqNullSafe(F.col("owner")) & (F.xxhash64("text") == F.col("owned")), "left_semi")
         return _occurrences(texts).select("hash", "line").join(_bounded(wanted), "hash", "left_semi")
 
-    near = near_lines(every.select("hash", "line"), allowed, fetch)
+    meeting, known = _places(every.select("hash", "line"), allowed, fetch)
+    led, meeting = _close_to_leaders(meeting, known, first)
+    near = _all_close_pairs(meeting, known)
     ordered = (near.join(first.select(F.col("hash").alias("a"), F.col("first").alias("first_a")), "a")
                .join(first.select(F.col("hash").alias("b"), F.col("first").alias("first_b")), "b")
                .select(F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("a").alias("early"), F.col("b").alias("late")))
                        .otherwise(F.struct(F.col("b").alias("early"), F.col("a").alias("late"))).alias("pair")).select("pair.*"))
-    late = close_to_kept(stored(ordered, "close-pairs")).withColumn("late", F.lit(True))
+    late = reduce(DataFrame.unionByName, led, close_to_kept(stored(ordered, "close-pairs"))).withColumn("late", F.lit(True))
     # Stored first, so that the join splits a line that very many documents hold.
     repeated = (counted.join(late, "hash", "left").where(F.col("late") | F.col("recurs"))
                 .select("hash", F.when(F.col("late").isNull(), F.struct("first.body", "first.pos")).alias("kept")))

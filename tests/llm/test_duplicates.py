@@ -158,6 +158,40 @@ def test_a_line_goes_only_if_a_close_one_stays(documents):
     assert left == chain[::2]
 
 
+def test_versions_of_a_line_are_compared_with_the_first_one(documents, monkeypatch):
+    notice, compared = prose(71, 12)[:50], []
+    versions = [notice] + [notice[:i] + letter + notice[i + 1:] for i in range(50) for letter in "QXZ"]
+
+    def counted(table, purpose, store=lines.stored):
+        rows = store(table, purpose)
+        if purpose == "likely-pairs":
+            compared.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(lines, "stored", counted)
+    left = {r["doc_id"] for r in lines.remove_repeated_lines(documents(versions)).collect() if r["text"]}
+    assert left == {1}
+    assert sum(compared) <= len(versions)
+
+
+def test_first_versions_leave_the_same_lines(documents, monkeypatch):
+    random, texts = np.random.default_rng(4), []
+    for i in range(8):
+        line = prose(300 + i, 7)
+        for n in random.integers(0, 4, 12):
+            other = list(line)
+            for at in random.choice(len(line), n, replace=False):
+                other[at] = "Q"
+            texts.append("".join(other))
+    texts = documents([texts[i] for i in random.permutation(len(texts))])
+
+    def left(crowded):
+        monkeypatch.setattr(lines, "CROWDED", crowded)
+        return {(r["doc_id"], r["text"]) for r in lines.remove_repeated_lines(texts).collect()}
+
+    assert left(0) == left(1 << 40)
+
+
 def test_many_repeated_lines_in_long_documents(documents):
     text = "\n".join(f"{i * i} {i}" for i in range(60_000))
     found = {r["doc_id"]: (len(r["text"]), r["lines_removed"]) for r in lines.remove_repeated_lines(documents([text, text + "\nend"])).collect()}
