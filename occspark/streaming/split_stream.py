stream_split_new_downloads: read a batch five times instead of ten

Symptom: Splitting newly arrived files read each of their rows ten times.
Evidence: The event log shows that every pass over a batch reads its files anew with all columns: for new dataset keys, counts, rejected rows, positions and files.
Fix: Rejected rows are stored first, and positions are written before the files, so that counts and new datasets come from the stored positions.
Effect: at 1 GB of input CPU 1282 -> 1141 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 5.40 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5333 -> 4017 s, shuffle 18.04 -> 18.00 GB, spill 12.95 -> 14.03 GB, read 52.62 -> 32.34 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 1023 -> 1023 MB; with hot keys, at 1 GB of input CPU 1220 -> 1176 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 5.39 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -23,6 +23,7 @@ from occspark.operators.quality import quarantine, validate_keys
 from occspark.operators.sequence import number_within_key
 from occspark.sinks.commits import commit, committed, is_committed, new_batch_folder, newest
 from occspark.sinks.split import tsv_line, write_lines, write_split
+from occspark.sinks.stage import stored
 
 ORDER = ["download", "line_no"]
 # Per-dataset position tables up to this many rows are broadcast; larger ones are shuffled.
@@ -37,7 +38,8 @@ def _process_batch(out: str, columns: list[str]):
         before = newest(spark, out)
         folder = new_batch_folder(out, batch_id)
         valid, _ = validate_keys(batch)
-        rejects = quarantine(batch)
+        # Each pass over a batch reads its files again with all columns, so what is counted or sorted is stored first.
+        rejects = stored(quarantine(batch), "rejected")
         header = None if before else "\t".join([*columns, "quote_count"])
         write_lines(rejects, f"{folder}/occurrence_error", ORDER, header=header,
                     line=F.concat_ws("\t", tsv_line(columns), F.col("quote_count").cast("string")))
@@ -45,8 +47,6 @@ def _process_batch(out: str, columns: list[str]):
             counts = spark.read.parquet(f"{before}/counts")
         else:
             counts = spark.createDataFrame([], "datasetKey string, n bigint")
-        new_keys = valid.select("datasetKey").distinct().join(counts, "datasetKey", "left_anti")
-        write_split(valid, f"{folder}/occurrence", columns, header_keys=new_keys)
         numbered = number_within_key(valid.select("datasetKey", "gbifID", *ORDER), ["datasetKey"], ORDER)
         base = counts.withColumnRenamed("n", "_base")
         # one row per dataset seen so far: broadcast only while that stays small
@@ -54,10 +54,13 @@ def _process_batch(out: str, columns: list[str]):
         numbered = (numbered.join(base, "datasetKey", "left")
                     .withColumn("seq", F.col("seq") + F.coalesce("_base", F.lit(0))).drop("_base"))
         numbered.write.parquet(f"{folder}/rows")
-        stored = spark.read.parquet(f"{folder}/rows")
-        latest = stored.groupBy("datasetKey").agg(F.max("seq").alias("n"))
-        counts.join(latest.select("datasetKey"), "datasetKey", "left_anti").unionByName(latest) \
+        latest = stored(spark.read.parquet(f"{folder}/rows").groupBy("datasetKey")
+                        .agg(F.max("seq").alias("n"), F.count(F.lit(1)).alias("added")), "dataset-counts")
+        counts.join(latest.select("datasetKey"), "datasetKey", "left_anti").unionByName(latest.select("datasetKey", "n")) \
             .write.parquet(f"{folder}/counts")
+        # A dataset is new if all its lines so far came with this batch.
+        write_split(valid, f"{folder}/occurrence", columns, header_keys=latest.where("n = added"),
+                    n_rows=latest.agg(F.coalesce(F.sum("added"), F.lit(0))).first()[0])
         commit(spark, out, batch_id, folder)
     return run
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from occspark.operators.ledger import latest_status
 from occspark.session import shared_dir
 from occspark.streaming.ledger_stream import current_view, start_ledger_status
-from occspark.streaming.split_stream import split_rows, start_stream_split
+from occspark.streaming.split_stream import _process_batch, split_rows, start_stream_split
 
 K1 = "aaaaaaaa-0000-4000-8000-00000000000a"
 K2 = "bbbbbbbb-0000-4000-8000-00000000000b"
@@ -37,6 +37,22 @@ def test_stream_split_restart_equals_batch(spark):
     assert got == sorted(expected)
 
 
+def test_a_batch_is_read_few_times(spark):
+    rows = [(1, 1, 1, K1), (1, 1, 1, K1), (None, 1, 2, K2), (3, 1, 3, None), (4, 1, 4, "bad"), (5, 1, 5, K1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+    core = spark.createDataFrame(rows, "gbifID long, download int, line_no long, datasetKey string")
+    out = shared_dir(spark, "test")
+    _process_batch(out, core.columns)(core.mapInArrow(count, core.schema), 0)
+    # Once for the rejected rows, and twice for each sort: the positions and the files.
+    assert read.value == 5 * len(rows)
+    assert sorted(tuple(r) for r in split_rows(spark, out).collect()) == [(K1, 1, 1, 1, 1), (K1, 2, 1, 1, 1), (K1, 3, 5, 1, 5), (K2, 1, None, 1, 2)]
+
+
 def test_a_download_may_arrive_in_many_files(spark):
     core = spark.range(40).selectExpr("id as gbifID", "cast(1 + id div 20 as int) as download", "100 - id as line_no", f"'{K1}' as datasetKey")
     work = shared_dir(spark, "test")
